@@ -33,7 +33,7 @@ def duties(roster: DataFrame, shifts: DataFrame) -> DataFrame:
     length = F.expr(f"pmod(end_second - start_second, {DAY_SECONDS})")
     times = SHIFTS.members(shifts).drop(SHIFTS.key).withColumn("seconds", length)
     planned = roster.select("doctor_id", "clinic_id", "shift_date", "shift_id").dropna()
-    return planned.distinct().join(times, "shift_id")
+    return splittable_join(planned.distinct(), times, ["shift_id"])
 
 
 def _latest_duties(extracts: Extracts) -> DataFrame:

@@ -19,6 +19,9 @@ from starward.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
+# The folder that each stage keeps its tables in, below the home folder.
+OPERATIONAL, WAREHOUSE, REPORTS = "operational", "warehouse", "reports"
+
 
 @dataclass(frozen=True)
 class DailyRun:
@@ -50,25 +53,25 @@ class DailyRun:
 def run_day(
     drops: DropFolder,
     sources: Mapping[str, DataFrame],
-    location: str,
+    home: str,
     run_date: date,
     policy: Policy = Policy(),
 ) -> DailyRun:
-    """Run the three stages below `location`, in `operational`, `warehouse` and `reports`.
+    """Run the three stages in order, each storing its tables below `home`.
 
     `sources` has one extract of each operational table. Visits and patients start from theirs and
     then grow by the files. A failed file load leaves its table as it was, and the warehouse is
     synced with that; but reports go out only when everything succeeded. Every stage can be
     repeated, so the remedy for any failure is to run the day again.
     """
-    spark, operational = drops.spark, f"{location}/operational"
+    spark, operational = drops.spark, f"{home}/{OPERATIONAL}"
     files = load_files(drops, operational, sources)
 
     tables = [StoredTable(spark, operational, spec) for spec in (VISITS_TABLE, PATIENTS_TABLE)]
     loaded = {table.spec.name: table.read() for table in tables if table.exists}
-    warehouse = Warehouse(spark, f"{location}/warehouse", policy)
+    warehouse = Warehouse(spark, f"{home}/{WAREHOUSE}", policy)
     run = DailyRun(files, warehouse.sync(run_date, {**sources, **loaded}))
     if run.problems:
         logger.error("no reports for %s: %s", run_date, "; ".join(run.problems))
         return run
-    return DailyRun(files, run.steps, export_reports(warehouse, f"{location}/reports", run_date))
+    return DailyRun(files, run.steps, export_reports(warehouse, f"{home}/{REPORTS}", run_date))

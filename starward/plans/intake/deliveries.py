@@ -9,11 +9,11 @@ from starward.functions.dates import file_date
 from starward.functions.text import ascii_lower, first_that_holds
 from starward.operators.joins import splittable_join
 from starward.operators.ordered import number_rows
-from starward.sources.extracts import read_table
+from starward.sources.extracts import landed_table, read_table
 from starward.sources.frames import stack
 from starward.sources.patient_lines import PATIENT_FIELDS
-from starward.sources.schemas import DELIVERY, TABLES
-from starward.sources.stored import StoredTable, TableSpec
+from starward.sources.schemas import DELIVERY
+from starward.sources.stored import StoredTable
 from starward.sources.visit_lines import VISIT_LAYOUTS, Layouts
 
 # The table that keeps the lines of each kind of file.
@@ -23,13 +23,12 @@ LINE_TABLES = {"visits": "visit_lines", "patients": "patient_lines"}
 GRACE_DAYS = 1
 
 
-def land_lines(lines: DataFrame, location: str, kind: str) -> StoredTable:
+def land_lines(lines: DataFrame, data_dir: str, kind: str) -> StoredTable:
     """Append the deliveries that the kind's line table lacks, numbered in order of arrival.
 
     The table outlives the files, so a delivery can be checked and loaded after it was overwritten.
     """
-    name = LINE_TABLES[kind]
-    table = StoredTable(lines.sparkSession, location, TableSpec(name, TABLES[name]))
+    table = landed_table(lines.sparkSession, data_dir, LINE_TABLES[kind])
     landed = table.read().select(*DELIVERY).distinct()
     fresh = splittable_join(lines, landed, list(DELIVERY), "left_anti")
     last_id = table.notes.get("last_id", 0)

@@ -9,16 +9,10 @@ from starward.functions.money import MONEY_TOTAL, total
 from starward.operators.integrity import require_none
 from starward.scratch import scratch_folder
 from starward.session import run_together
-from starward.sources.extracts import table_path
+from starward.sources.extracts import landed_table, table_path
 from starward.sources.frames import stack
 from starward.sources.schemas import OPERATIONAL, check_schema, id_column
-from starward.sources.stored import StoredTable, TableSpec
-
-
-def landed_table(spark: SparkSession, location: str, name: str) -> StoredTable:
-    """The stored extracts of one operational table, each in a folder of its own."""
-    spec = TableSpec(name, OPERATIONAL[name], partition_by="extract_date", gather=False)
-    return StoredTable(spark, location, spec)
+from starward.sources.stored import StoredTable
 
 
 def _fingerprints(rows: DataFrame, name: str) -> set[tuple]:

@@ -1,14 +1,15 @@
 """Jobs that build a warehouse's history by syncing it with every past extract in turn."""
 
 from collections.abc import Collection, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.money import MONEY, or_zero, total
-from starward.operators.merge import differs, merge_action, pair_rows
+from starward.operators.merge import MergeCounts, differs, merge_action, pair_rows
 from starward.plans.warehouse.dimensions import current_rows
-from starward.plans.warehouse.log import StepResult, require_success
+from starward.plans.warehouse.log import StepResult, require_success, step_table
 from starward.plans.warehouse.model import (
     CLINICS,
     DOCTOR_SHIFTS,
@@ -25,7 +26,7 @@ from starward.plans.warehouse.sync import Policy, Warehouse
 from starward.plans.warehouse.views import star
 from starward.scratch import scratch_folder
 from starward.sources.extracts import Extracts
-from starward.sources.frames import empty_frame, small_frame, stack
+from starward.sources.frames import empty_frame, stack
 
 
 def backfill(
@@ -111,52 +112,48 @@ def fact_visits_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_facts(spark, data_dir, VISITS)
 
 
-_STEP_COLUMNS = {
-    "run_date": "date",
-    "step": "string",
-    "step_no": "int",
-    "outcome": "string",
-    "status": "int",
-}
-
-
 def _step_report(warehouse: Warehouse, extracts: Extracts, *, all_versions: bool) -> DataFrame:
-    """Backfill all eight tables; return each step's outcome and what its table held afterwards."""
+    """Backfill all eight tables; return each step's result and what its table held afterwards."""
     spark = warehouse.spark
-    outcomes, contents = [], [empty_frame(spark, {"attempt": "string", "charge": MONEY})]
-    for results in backfill(warehouse, extracts):
-        for result in results:
-            attempt, table = f"{result.run_date} {result.step}", warehouse.tables[result.step]
-            outcomes.append((attempt, *(getattr(result, name) for name in _STEP_COLUMNS)))
-            is_whole = all_versions or result.step != PATIENTS.name
-            rows = table.read() if is_whole else current_rows(table, PATIENTS)
-            charge = "charge" if result.step == VISITS.name else f"CAST(NULL AS {MONEY})"
-            contents.append(rows.selectExpr(f"'{attempt}' AS attempt", f"{charge} AS charge"))
+    steps, contents = [], [empty_frame(spark, {"attempt": "string", "charge": MONEY})]
+    for result in chain.from_iterable(backfill(warehouse, extracts)):
+        table = warehouse.tables[result.step]
+        is_whole = all_versions or result.step != PATIENTS.name
+        rows = table.read() if is_whole else current_rows(table, PATIENTS)
+        attempt = f"'{result.run_date} {result.step}' AS attempt"
+        charge = "charge" if result.step == VISITS.name else f"CAST(NULL AS {MONEY}) AS charge"
+        steps.append(result)
+        contents.append(rows.selectExpr(attempt, charge))
     sizes = stack(contents).groupBy("attempt").agg(F.count("*").alias("rows"), total().alias("sum"))
-    return (
-        small_frame(spark, outcomes, {"attempt": "string", **_STEP_COLUMNS})
-        .join(sizes, "attempt", "left")
-        .select(
-            *_STEP_COLUMNS,
-            F.zeroifnull("rows").alias("row_count"),
-            F.when(F.col("step") == VISITS.name, or_zero("sum")).alias("charge_total"),
-        )
-    )
+    figures = {
+        "row_count": F.zeroifnull("rows"),
+        "charge_total": F.when(F.col("step") == VISITS.name, or_zero("sum")),
+    }
+    is_same_attempt = F.expr("attempt = concat(run_date, ' ', step)")
+    return step_table(spark, steps).join(sizes, is_same_attempt, "left").withColumns(figures)
 
 
 def warehouse_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly load at every extract date; report each step's status and control totals."""
-    extracts = Extracts.open(spark, data_dir)
-    return _step_report(_new_warehouse(spark), extracts, all_versions=True).drop("outcome")
+    report = _step_report(_new_warehouse(spark), Extracts.open(spark, data_dir), all_versions=True)
+    return report.select("run_date", "step", "step_no", "status", "row_count", "charge_total")
 
 
 def warehouse_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same loads when an incomplete row fails its dimension and holds back that one's facts.
+    """The nightly loads when an incomplete row fails its dimension and holds back its facts.
 
     Patients are counted by their current versions.
     """
-    warehouse, extracts = _new_warehouse(spark, Policy(strict=True)), Extracts.open(spark, data_dir)
-    return _step_report(warehouse, extracts, all_versions=False).drop("step_no", "charge_total")
+    warehouse = _new_warehouse(spark, Policy(strict=True))
+    report = _step_report(warehouse, Extracts.open(spark, data_dir), all_versions=False)
+    return report.select("run_date", "step", "outcome", "status", "row_count")
+
+
+def warehouse_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each step of each nightly load inserted, updated, deleted and turned away."""
+    runs = backfill(_new_warehouse(spark), Extracts.open(spark, data_dir))
+    steps = step_table(spark, list(chain.from_iterable(runs)))
+    return steps.select("run_date", "step", "status", "message", *MergeCounts._fields)
 
 
 def warehouse_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:

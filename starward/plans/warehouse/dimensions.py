@@ -67,7 +67,12 @@ def sync_dimension(
     measured = draft.metrics
     if strict:
         require_none(dimension.name, {"incomplete source rows": measured["reject_count"]})
-    require_none(dimension.name, _audit(dimension, table.read_draft(draft), used_by))
+    written = table.read_draft(draft)
+    offenders = dimension_offenders(dimension, written)
+    if used_by:
+        used = stack(facts.select(dimension.key) for facts in used_by)
+        offenders["vanished rows that facts use"] = dangling_ids(used, {dimension.key: written})
+    require_none(dimension.name, count_offenders(offenders))
 
     carried_over = measured["row_count"] - measured["inserted"]
     deleted = table.notes.get("member_count", 0) - carried_over
@@ -91,7 +96,8 @@ def _incomplete_rows(dimension: Dimension, source: DataFrame, run_date: date) ->
     return as_rejects(incomplete.withColumns(described), dimension.spec)
 
 
-def _audit(dimension: Dimension, rows: DataFrame, used_by: Sequence[DataFrame]) -> dict[str, int]:
+def dimension_offenders(dimension: Dimension, rows: DataFrame) -> dict[str, DataFrame]:
+    """The dimension's rules, each with what breaks it in `rows`."""
     required = [dimension.key, dimension.id, *dimension.attribute_names]
     offenders = {"rows without a required value": rows.where(lacks_any(required))}
     current_id = dimension.id
@@ -100,8 +106,5 @@ def _audit(dimension: Dimension, rows: DataFrame, used_by: Sequence[DataFrame])
         is_flag_wrong = "NOT is_current <=> if(end_date IS NULL, 1, 0)"
         offenders["versions with a wrong is_current"] = rows.where(is_flag_wrong)
     identities = rows.selectExpr(dimension.key, f"{current_id} AS current_id")
-    offenders["repeated keys or ids"] = repeated_ids(identities, identities.columns)
-    if used_by:
-        used = stack(facts.select(dimension.key) for facts in used_by)
-        offenders["vanished rows that facts still use"] = dangling_ids(used, {dimension.key: rows})
-    return count_offenders(offenders)
+    offenders["repeated keys or ids"] = repeated_ids(identities, [dimension.key, "current_id"])
+    return offenders

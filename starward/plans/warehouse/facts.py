@@ -62,15 +62,10 @@ def sync_fact(
     )
     rejects = changes.select("new.reject").dropna()
 
-    offenders = {
-        "repeated source ids": repeated_ids(incoming, [fact.id]),
-        "facts without a required value": incoming.where(lacks_any(list(fact.spec.columns))),
-        "keys missing from their dimension": dangling_ids(incoming, dimensions),
-    }
     draft, findings = run_together(
         table.spark,
         lambda: table.stage(stack([staying, incoming, rejects])),
-        lambda: count_offenders(offenders),
+        lambda: count_offenders(fact_offenders(fact, incoming, dimensions)),
     )
     require_none(fact.name, findings)
     table.replace(draft, partitions=months, load_name=str(run_date), run_date=str(run_date))
@@ -78,6 +73,17 @@ def sync_fact(
     return MergeCounts(measured["inserted"], measured["updated"], measured["deleted"], rejected)
 
 
+def fact_offenders(
+    fact: Fact, rows: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The fact table's rules, each with what breaks it in `rows`."""
+    return {
+        "repeated ids": repeated_ids(rows, [fact.id]),
+        "rows without a required value": rows.where(lacks_any(list(fact.spec.columns))),
+        "keys missing from their dimension": dangling_ids(rows, dimensions),
+    }
+
+
 def _fact_rows(fact: Fact, qualified: DataFrame, run_date: date) -> DataFrame:
     record = f"to_json(struct({', '.join(value_columns(fact.source))})) AS record"
     reject = f"struct(DATE '{run_date}' AS run_date, {fact.id} AS source_id, reason, {record})"

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from starward.functions.dates import month_id
 from starward.functions.money import total
 from starward.plans.warehouse.export import export_reports
+from starward.plans.warehouse.inspection import quarantined_rows, table_inventory
 from starward.plans.warehouse.log import require_success
 from starward.plans.warehouse.model import DOCTOR_SHIFTS, STEPS, VISITS, Fact
 from starward.plans.warehouse.sync import Warehouse
 from starward.plans.warehouse.views import create_views
 from starward.scratch import scratch_folder
 from starward.sources.extracts import Extracts
-from starward.sources.frames import small_frame, stack
+from starward.sources.frames import stack
 
 
 def newest_run(extracts: Extracts) -> date:
@@ -48,27 +49,6 @@ def report_doctor_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, DOCTOR_SHIFTS, "report_doctor_shifts")
 
 
-def table_inventory(warehouse: Warehouse) -> DataFrame:
-    """Per table: its rows, the source ids in its quarantine, and the dates that it spans."""
-    parts = [small_frame(warehouse.spark, [(name,) for name in STEPS], {"table_name": "string"})]
-    for name in STEPS:
-        table, label = warehouse.tables[name], f"'{name}' AS table_name"
-        dates = ["date_key"] if "date_key" in table.spec.columns else []
-        parts.append(table.read().selectExpr(label, "1 AS stored", *dates))
-        if table.spec.reject_columns:
-            parts.append(table.quarantine().selectExpr(label, "source_id"))
-    return (
-        stack(parts)
-        .groupBy("table_name")
-        .agg(
-            F.count("stored").alias("row_count"),
-            F.count_distinct("source_id").alias("rejected_ids"),
-            F.min("date_key").alias("first_date_key"),
-            F.max("date_key").alias("last_date_key"),
-        )
-    )
-
-
 def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse with its log and views, load it, and return its inventory."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -76,6 +56,13 @@ def warehouse_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_inventory(warehouse)
 
 
+def warehouse_quarantine_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that a first load turns away and why, as a work list for their owners."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    rejected = quarantined_rows(rebuild(warehouse, Extracts.open(spark, data_dir)))
+    return rejected.select("table_name", "source_id", "reason")
+
+
 def reports_dated_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both reports, then read the files back into monthly control totals.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.operators.merge import MergeCounts
@@ -57,6 +57,20 @@ class StepResult:
         return f"{self.step} {self.outcome} ({self.problem}"[: MESSAGE_WIDTH - 1] + ")"
 
 
+def step_table(spark: SparkSession, results: Sequence[StepResult]) -> DataFrame:
+    """The results as rows, with each step's status, message and merge counts."""
+    shown = {
+        "run_date": "date",
+        "step": "string",
+        "step_no": "int",
+        "outcome": "string",
+        "status": "int",
+        "message": "string",
+    }
+    rows = [(*(getattr(result, name) for name in shown), *result.counts) for result in results]
+    return small_frame(spark, rows, shown | dict.fromkeys(MergeCounts._fields, "bigint"))
+
+
 def is_success(message: str = "log_message") -> Column:
     """Whether a log entry reports success; an entry without a message doesn't."""
     return F.coalesce(F.rlike(message, F.lit(r"(?i) (synced|filled)\z")), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starward.functions.dates import hours_worked
 from starward.functions.text import first_that_holds
 from starward.operators.integrity import disagrees
+from starward.operators.joins import splittable_join
 from starward.plans.warehouse.calendar import CALENDAR, Calendar
 from starward.plans.warehouse.model import DOCTOR_SHIFTS, SHIFTS, VISITS, Dimension, Fact
 from starward.sources.schemas import value_columns
@@ -30,7 +31,7 @@ def _look_up_keys(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
     for dimension in fact.dimensions:
         times = SHIFTS.attribute_names if dimension is SHIFTS else []
         lookup = members[dimension].select(dimension.id, dimension.key, *times)
-        rows = rows.join(lookup, dimension.id, "left")
+        rows = splittable_join(rows, lookup, [dimension.id], "left")
     return rows
 
 

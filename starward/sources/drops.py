@@ -5,17 +5,20 @@
     drops/harbor/20251206T021500/20251203Visits.csv
 
 Each clinic has a folder. A file counts as received when it was last modified, unless it lies in a
-subfolder named for its arrival time, which lets a file be sent again without overwriting the first.
-Files are told apart by name. Where names can't be trusted, each feed may have a tree of its own
-(`drops/visits/harbor/...` and `drops/patients/harbor/...`), in which every file counts.
+subfolder named for its arrival time, which lets it be sent again without overwriting the first.
+The two kinds of file are told apart by name. Where names can't be trusted, each kind may have its
+own tree (`drops/visits/harbor/...` and `drops/patients/harbor/...`), in which every file counts.
 """
 
 import logging
+from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starward.functions.dates import file_date
 from starward.operators.joins import broadcast_if_few
 from starward.scratch import checkpoint, checkpoint_and_measure
 from starward.sources.filesystem import Folder
@@ -28,95 +31,108 @@ logger = logging.getLogger(__name__)
 FILE_NAMES = {"visits": "*Visits*", "patients": "*NewPatients*"}
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
+_BLOCK = ["file_path", "file_block_start", "file_modification_time"]
+_TEXT_COLUMNS = ["value", *(f"_metadata.{name}" for name in _BLOCK)]
 
+
+@dataclass(frozen=True)
 class DropFolder:
-    """A drop folder and the layouts of the clinics that are expected to deliver to it."""
+    """A drop folder. Its files are UTF-8 with CRLF or LF line ends; a byte-order mark is dropped.
+
+    Attributes:
+        layouts: The clinics that are expected to deliver, and the layout of their visit files.
+        default_date: Put before the names of files that don't start with a date, so that they load.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layouts: Layouts = VISIT_LAYOUTS):
-        self.spark = spark
-        self.path = path
-        self.layouts = layouts
+    spark: SparkSession
+    path: str
+    layouts: Layouts = field(default_factory=lambda: VISIT_LAYOUTS)
+    default_date: date | None = None
 
-    def lines(self, feed: str) -> DataFrame:
+    def lines(self, kind: str) -> DataFrame:
         """Every line of the 'visits' or 'patients' files, headers and empty lines included.
 
-        Files are UTF-8 with CRLF or LF line ends; a byte-order mark is dropped. A clinic's
-        missing file is logged as a warning and stops nothing.
+        A clinic's missing file is logged as a warning and stops nothing.
         """
-        root, names = Folder(self.spark, f"{self.path}/{feed}"), "*"
-        if not root.has():
-            root, names = Folder(self.spark, self.path), FILE_NAMES[feed]
+        root, options = self._locate(kind)
         if not root.has():
             logger.warning("the drop folder %s is missing", root.path)
             return empty_frame(self.spark, LINE)
-        text = self.spark.read.schema("value string").text(
-            root.path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
+        text = self.spark.read.options(**options).text(root.path)
+        self._warn_about_missing(kind, text.inputFiles(), root.depth)
+        return self.number_lines(kind, text.selectExpr(*_TEXT_COLUMNS))
+
+    def text_stream(self, kind: str, **source_options: str | int) -> DataFrame:
+        """The files of one kind as a stream, whose batches `number_lines` turns into lines."""
+        root, options = self._locate(kind)
+        text = self.spark.readStream.options(**options, **source_options).text(root.path)
+        return text.selectExpr(*_TEXT_COLUMNS)
+
+    def number_lines(self, kind: str, text: DataFrame) -> DataFrame:
+        """Give each line of whole files its delivery and line number, without shuffling the lines.
+
+        A large file is read in many blocks. A line's number is its place in its block plus the
+        lines of the file's earlier blocks, which a table of one row per block supplies.
+        """
+        placed = checkpoint(text.withColumn("place", F.monotonically_increasing_id()))
+        up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
+        lines_before = F.sum("line_count").over(up_to_block) - F.col("line_count")
+        blocks, measured = checkpoint_and_measure(
+            placed.groupBy(*_BLOCK)
+            .agg(F.min("place").alias("first_place"), F.count("*").alias("line_count"))
+            .withColumn("names", _path_names(self._locate(kind)[0].depth))
+            .withColumns({**self._delivery(), "lines_before": lines_before}),
+            count=F.count("*"),
+        )
+        blocks = broadcast_if_few(blocks, measured["count"], row_bytes=512)
+        return placed.join(blocks, _BLOCK).selectExpr(
+            "folder",
+            "file_name",
+            "received_at",
+            "CAST(lines_before + place - first_place + 1 AS int) AS line_no",
+            "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
         )
-        self._warn_about_missing(feed, text.inputFiles(), root.depth)
-        return _number_lines(text, root.depth)
 
-    def _warn_about_missing(self, feed: str, files: list[str], depth: int) -> None:
+    def _locate(self, kind: str) -> tuple[Folder, dict]:
+        options = {"lineSep": "\n", "recursiveFileLookup": True}
+        own_tree = Folder(self.spark, f"{self.path}/{kind}")
+        if own_tree.has():
+            return own_tree, options
+        return Folder(self.spark, self.path), {**options, "pathGlobFilter": FILE_NAMES[kind]}
+
+    def _delivery(self) -> dict[str, Column]:
+        name = F.element_at("names", -1)
+        if self.default_date:
+            dated_name = F.concat(F.lit(f"{self.default_date:%Y%m%d}"), name)
+            name = F.when(F.isnull(file_date(name)), dated_name).otherwise(name)
+        return {
+            "folder": F.expr("if(size(names) > 1, names[0], '')"),
+            "file_name": name,
+            "received_at": _received_at(F.expr("try_element_at(names, -2)")),
+        }
+
+    def _warn_about_missing(self, kind: str, files: list[str], depth: int) -> None:
         paths = [unquote(urlsplit(file).path).split("/")[depth + 1 :] for file in files]
         delivered = {(path[0], path[-1][:8]) for path in paths}
         days = sorted({day for _, day in delivered if day.isdigit()})
         for folder in self.layouts:
             missing = [day for day in days if (folder, day) not in delivered]
             if missing or not days:
-                when = ", ".join(missing) or "any day"
-                logger.warning("the %s file of %s is missing for %s", feed, folder, when)
+                when = ", ".join(missing) or "every day"
+                logger.warning("the %s file of %s is missing for %s", kind, folder, when)
 
 
-def _number_lines(text: DataFrame, depth: int) -> DataFrame:
-    """Give each line its delivery and line number, without moving the lines.
-
-    A large file is read in many blocks. A line's number is its place in its block plus the
-    lines of the file's earlier blocks, which a table of one row per block supplies.
-    """
-    placed = checkpoint(
-        text.selectExpr(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "_metadata.file_modification_time",
-            "monotonically_increasing_id() AS place",
-        )
-    )
-    up_to_block = Window.partitionBy("file_path").orderBy("file_block_start")
-    relative_path = F.regexp_replace("file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    parts = F.split(F.url_decode(F.replace(relative_path, F.lit("+"), F.lit("%2B"))), "/")
-    blocks, measured = checkpoint_and_measure(
-        placed.groupBy("file_path", "file_block_start", "file_modification_time")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("line_count"))
-        .select(
-            "file_path",
-            "file_block_start",
-            F.when(F.size(parts) > 1, F.get(parts, 0)).otherwise("").alias("folder"),
-            F.element_at(parts, -1).alias("file_name"),
-            _received_at(F.try_element_at(parts, F.lit(-2))).alias("received_at"),
-            "first_place",
-            (F.sum("line_count").over(up_to_block) - F.col("line_count")).alias("lines_before"),
-        ),
-        count=F.count("*"),
-    )
-    blocks = broadcast_if_few(blocks, measured["count"], row_bytes=512)
-    return placed.join(blocks, ["file_path", "file_block_start"]).selectExpr(
-        "folder",
-        "file_name",
-        "received_at",
-        "CAST(lines_before + place - first_place + 1 AS int) AS line_no",
-        "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text",
-    )
+def _path_names(depth: int) -> Column:
+    """The names in a file's URI that follow the first `depth`, which are the drop folder's."""
+    relative = F.regexp_replace("file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    return F.split(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), "/")
 
 
 def _received_at(subfolder: Column) -> Column:
     arrival_format = F.lit(ARRIVAL_FORMAT)
-    is_arrival = subfolder.rlike(r"\A[0-9]{8}T[0-9]{6}(\.[0-9]{6})?\z") & F.isnotnull(
-        F.try_to_timestamp(subfolder, arrival_format)
-    )
+    has_form = subfolder.rlike(r"\A[0-9]{8}T[0-9]{6}(\.[0-9]{6})?\z")
+    is_arrival = has_form & F.isnotnull(F.try_to_timestamp(subfolder, arrival_format))
     # Counted from the epoch, a file has the same time whatever the zone of the session.
-    modified = F.timestamp_add(
-        "MICROSECOND",
-        F.unix_micros("file_modification_time"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"),
-    )
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    modified = F.timestamp_add("MICROSECOND", F.unix_micros("file_modification_time"), epoch)
     return F.when(is_arrival, F.to_timestamp_ntz(subfolder, arrival_format)).otherwise(modified)

@@ -9,15 +9,25 @@ from pyspark.sql import functions as F
 
 from starward.sources.frames import small_frame, stack
 from starward.sources.schemas import OPERATIONAL, TABLES, ddl
+from starward.sources.stored import StoredTable, TableSpec
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in a data folder, as one Parquet file or a folder of them."""
+    """Where a table that others supply lies in a data folder, as one Parquet file or many."""
     return f"{data_dir}/{table}.parquet"
 
 
+def landed_table(spark: SparkSession, data_dir: str, table: str) -> StoredTable:
+    """An input table as the landing jobs keep it in a data folder, each extract apart."""
+    partition_by = "extract_date" if table in OPERATIONAL else None
+    return StoredTable(spark, data_dir, TableSpec(table, TABLES[table], partition_by, gather=False))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """All rows of an input table, with its declared schema."""
+    """All rows of an input table with its declared schema: the landed table, or plain Parquet."""
+    landed = landed_table(spark, data_dir, table)
+    if landed.exists:
+        return landed.read()
     columns = TABLES[table]
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, table)).select(*columns)
 

@@ -11,15 +11,27 @@ from starward.scratch import checkpoint_and_measure
 from starward.sources.schemas import TABLES, ddl
 from starward.sources.stored import StoredTable
 
+# By default Spark ignores a file whose time is a week older than the newest, as a copy's can be.
+SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 1000}
+
 _IDS_PER_BLOCK = 1 << 22
 _BLOCKS = 1024
 
 
+def start_stream(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch to `apply`, either `every` so often or until no new file is left."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=progress)
+
+
 class StreamJob(ABC):
     """Reads Parquet files of the table `source` as they appear in an inbox folder.
 
     The job's tables and its checkpoint lie together below `location`. Spark replays a batch that
-    was cut short; each table publishes the batch's number with its rows and ignores it a second time.
+    was cut short, so each table publishes a batch's number with its rows and takes it only once.
     """
 
     source: str
@@ -36,19 +48,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last batch."""
 
-    def start(
-        self, inbox: str, every: str | None = None, files_per_batch: int = 1000
-    ) -> StreamingQuery:
-        """Look for new files `every` so often, like '1 minute'; by default stop when none is left."""
+    def start(self, inbox: str, every: str | None = None, **options: str | int) -> StreamingQuery:
+        """Look for new files `every` so often, like '1 minute'. `options` go to the file source."""
         reader = self.spark.readStream.schema(ddl(TABLES[self.source]))
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.location}/_progress")
+        rows = reader.options(**{**SOURCE_OPTIONS, **options}).parquet(inbox)
+        return start_stream(rows, self.apply, f"{self.location}/_progress", every)
 
-    def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
+    def catch_up(self, inbox: str, **options: str | int) -> None:
         """Take in the files that have landed since the job last ran, then stop."""
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        self.start(inbox, **options).awaitTermination()
 
 
 def has_taken(table: StoredTable, batch_id: int) -> bool:
