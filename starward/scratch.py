@@ -20,8 +20,8 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _local_folder(context.master))
+            folder = spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
