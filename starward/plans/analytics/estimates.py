@@ -1,4 +1,4 @@
-"""Sketches and a sample of the visits, for questions where an exact answer isn't worth a shuffle."""
+"""Sketches and a sample of the visits, for questions that need no exact answer."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def sketch_patients(visits: DataFrame, location: str) -> StoredTable:
 
 
 def patient_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct patients at each of `SKETCH_LEVELS`, by merging sketches instead of rereading visits."""
+    """Distinct patients at each of `SKETCH_LEVELS`, from the merged sketches alone."""
     at_levels = stack(
         sketches.selectExpr(f"'{level}' AS group_level", *columns, "visit_count", "patients")
         for level, columns in SKETCH_LEVELS.items()

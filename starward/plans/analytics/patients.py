@@ -64,10 +64,13 @@ def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(visits: DataFrame) -> DataFrame:
     """For the patients first seen in a month: how many came in each month since, without gaps."""
-    month, last_month = (f"year({it}) * 12 + month({it}) - 1" for it in ("visit_date", "extract_date"))
     patients = (
         past_visits(visits, "patient_id")
-        .selectExpr("patient_id", f"{month} AS month", f"{last_month} AS last_month")
+        .selectExpr(
+            "patient_id",
+            "year(visit_date) * 12 + month(visit_date) - 1 AS month",
+            "year(extract_date) * 12 + month(extract_date) - 1 AS last_month",
+        )
         .distinct()
         .withColumn("cohort", F.min("month").over(Window.partitionBy("patient_id")))
     )

@@ -15,8 +15,8 @@ from starward.sources.schemas import PATIENT_VALUES, id_column
 
 
 def _pairs(extracts: Extracts, table: str, history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    first = F.lit(min(extracts.dates(table), default=None))
-    return consecutive_pairs(history, id_column(table), columns).where(F.col("extract_date") > first)
+    is_later = F.col("extract_date") > F.lit(min(extracts.dates(table), default=None))
+    return consecutive_pairs(history, id_column(table), columns).where(is_later)
 
 
 def patient_changes(extracts: Extracts) -> DataFrame:

@@ -16,7 +16,12 @@ from starward.sources.stored import StoredTable, TableSpec
 _CELL = ["month_id", "clinic_id"]
 SUMMARY = TableSpec(
     "monthly_charges",
-    {"month_id": "int", "clinic_id": "bigint", "visit_count": "bigint", "charge_total": MONEY_TOTAL},
+    {
+        "month_id": "int",
+        "clinic_id": "bigint",
+        "visit_count": "bigint",
+        "charge_total": MONEY_TOTAL,
+    },
 )
 JOURNAL = TableSpec(
     "monthly_charge_changes",

@@ -73,7 +73,7 @@ def visit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the landed lines that can't become visits, with their faults, for clinics to correct."""
+    """Store the lines that can't become visits, with their faults, for the clinics to correct."""
     table = StoredTable(spark, scratch_folder(spark, "quarantine"), BAD_LINES)
     table.replace(table.stage(malformed_visit_lines(read_table(spark, data_dir, "visit_lines"))))
     return table.read()

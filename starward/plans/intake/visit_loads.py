@@ -59,7 +59,9 @@ def _append_new(
     return table.read_draft(draft).drop("month_id")
 
 
-def load_visits(table: StoredTable, lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataFrame:
+def load_visits(
+    table: StoredTable, lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS
+) -> DataFrame:
     """Append the visits that the table doesn't have yet, all or none, and return them.
 
     Ids continue without gaps in order of time and clinic. Malformed lines go to the table's

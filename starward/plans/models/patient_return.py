@@ -51,9 +51,8 @@ def _learned_probability(training: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(returned) AS label")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(examples)
-    intercept, *weights = (
-        float(f"{value:.{_COEFFICIENT_DIGITS}f}") for value in (model.intercept, *model.coefficients)
-    )
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *weights = (round(float(value), _COEFFICIENT_DIGITS) for value in fitted)
     log_odds = sum((weight * feature for weight, feature in zip(weights, features)), intercept)
     return 1 / (1 + F.exp(-log_odds))
 

@@ -69,7 +69,8 @@ def propose_charges(visits: DataFrame) -> DataFrame:
     for circle in narrower:
         columns = list(_CIRCLES[circle][0])
         usual = model.where(f"circle = {circle}").selectExpr(*columns, f"usual AS usual_{circle}")
-        scored = scored.join(broadcast_if_few(usual, learned["size"], row_bytes=64), columns, "left")
+        usual = broadcast_if_few(usual, learned["size"], row_bytes=64)
+        scored = scored.join(usual, columns, "left")
     fallback = F.lit(learned["overall"] or _NOMINAL_CHARGE)
     predicted = F.coalesce(*(f"usual_{circle}" for circle in narrower), fallback)
     return scored.select("visit_id", "row_role", "charge", predicted.alias("predicted_charge"))

@@ -52,7 +52,7 @@ def forecast_last_weeks(visits: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFr
     forecast = (
         clinics.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
         .withColumn("visits", F.expr("zeroifnull(by_weekday[weekday])"))
-        .withColumn("forecast_count", 7 * F.col("level") * share)
+        .withColumn("forecast_count", F.round(7 * F.col("level") * share, 4))
         .withColumn("age", F.expr(f"explode(sequence(weekday, {horizon - 1}, 7))"))
         .selectExpr("clinic_id", "date_sub(extract_date, age) AS visit_date", "forecast_count")
     )

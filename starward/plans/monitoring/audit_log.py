@@ -19,7 +19,7 @@ def etl_log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_status(log: DataFrame) -> DataFrame:
-    """Every step on every day that the log spans: 1 if it ended well, -1 if not, 0 if it didn't run.
+    """Every step on every day of the log: 1 if it ended well, -1 if not, 0 if it didn't run.
 
     The last entry of a day is the one written last, since the clocks can't be trusted.
     """

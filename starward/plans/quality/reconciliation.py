@@ -39,7 +39,7 @@ def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def compare_files_with_table(lines: DataFrame, visits: DataFrame) -> DataFrame:
-    """Distinct visits on both sides or on one, per clinic and day that the files have visits for."""
+    """Distinct visits on both sides or on one, per clinic and day that the files cover."""
     in_files, found = checkpoint_and_measure(
         distinct_visits(lines), days=F.expr("collect_set(to_date(visit_at))")
     )

@@ -42,9 +42,8 @@ def orphans(extracts: Extracts) -> DataFrame:
     return (
         used.join(known, ["column_name", "id"], "left")
         .where("is_present IS NOT TRUE")
-        .selectExpr(
-            "table_name", "column_name", "id AS missing_id", "row_count", "first_row_id", "last_seen"
-        )
+        .select("table_name", "column_name", "id", "row_count", "first_row_id", "last_seen")
+        .withColumnRenamed("id", "missing_id")
     )
 
 

@@ -12,7 +12,10 @@ from starward.sources.schemas import OPERATIONAL
 
 _DAYS = [date(2025, 2, 27) + timedelta(days=offset) for offset in (0, 3, 10, 11, 45, 46)]
 _LONG = "x" * 99 + "😀"
-_TEXTS = ["Alton", "alton", " Alton ", "", 'a "b", c', "two\r\nlines\n", "\\N", f"{_LONG}a", f"{_LONG}b"]
+_TEXTS = [
+    *("Alton", "alton", " Alton ", "", 'a "b", c', "two\r\nlines\n", "\\N"),
+    *(f"{_LONG}a", f"{_LONG}b"),
+]
 _CHARGES = ["0", "-5", "120", "120.5", "120.5001", "121", "33.3333", "999999999999999.9999"]
 _TIMES = ["00:00:00", "06:30:00", "09:00:00", "09:30:15", "17:00:00", "22:00:00", "23:59:59"]
 # Among them are the hour that a clock change skips, and the edges of the calendar.
@@ -24,7 +27,10 @@ _MOMENTS = [
 _POOLS = {
     "first_name": ["Ana", "ANA ", "Åsa", "", _LONG],
     "last_name": ["Berg", "berg", "Borg", "O'Neil"],
-    "email": ["a@example.com", " A@example.com", "b@example.com", "c@example.org", "none", _LONG * 2],
+    "email": [
+        *("a@example.com", " A@example.com", "b@example.com", "c@example.org"),
+        *("none", _LONG * 2),
+    ],
     "address": ["1 Elm St", "1 ELM ST ", "2 Oak Rd", " "],
     "city": _TEXTS,
     "state_code": ["XN", "xn", "QA"],
@@ -46,10 +52,16 @@ _ZIP_CODES = {"int": [11111, 11111, 22222, 0, 100000], "string": ["11111", "1111
 _SIZES = {"visits": 400, "doctor_shifts": 120, "patients": 30, "shifts": 7}
 
 _HEADERS = {
-    "visit_lines": ["Time,Patient,Doctor,Procedure,Charge", "TIME, clinic,Patient,Doctor,Procedure,Charge"],
+    "visit_lines": [
+        "Time,Patient,Doctor,Procedure,Charge",
+        "TIME, clinic,Patient,Doctor,Procedure,Charge",
+    ],
     "patient_lines": ["FName,LName,Email,Address,City,State,ZipCode", "LName,FName,Email"],
 }
-_BAD_VISIT_FIELDS = ["", "24:00", "9:5", "x", "1" * 19, "１", "1.", "1.23456", "+1", "1\t", "1\x85", '"1"']
+_BAD_VISIT_FIELDS = [
+    *("", "24:00", "9:5", "x", "1" * 19, "１"),
+    *("1.", "1.23456", "+1", "1\t", "1\x85", '"1"'),
+]
 _PATIENT_FIELDS = [
     ["Ana", "ana ", '"Ana"', "", "😀" * 28, "y" * 29],
     ["Berg", "Berg", "Borg", '"Berg, ""Jr"""', '""'],
@@ -86,11 +98,11 @@ def _extracts(random: Random, table: str) -> list[dict]:
     def flaw(name: str):
         return random.choice([None, "24:00:00"]) if name.endswith("_end") else None
 
-    current = {row_id: {name: value(name) for name in columns} for row_id in range(_SIZES.get(table, 5))}
+    current = [{name: value(name) for name in columns} for _ in range(_SIZES.get(table, 5))]
     rows = []
     for day in sorted(random.sample(_DAYS, 4)):
         flaw_rate = 0.04 if table in ("visits", "doctor_shifts") else random.choice([0, 0, 0.08])
-        for row_id, state in current.items():
+        for row_id, state in enumerate(current):
             if random.random() < 0.35:
                 changed = random.choice(columns)
                 state[changed] = value(changed)
@@ -103,7 +115,8 @@ def _extracts(random: Random, table: str) -> list[dict]:
 
 
 def _visit_line(random: Random, folder: str) -> str:
-    ids = [random.choice(["1", "1", "1", "001", " 2 "]) for _ in range(3 if folder == "harbor" else 4)]
+    id_count = 3 if folder == "harbor" else 4
+    ids = [random.choice(["1", "1", "1", "001", " 2 "]) for _ in range(id_count)]
     time = random.choice(["9:00", "09:00", " 2:30", "17:00", "23:59"])
     fields = [time, *ids, random.choice(["120.00", "-0", *_CHARGES])]
     while random.random() < 0.12:

@@ -36,8 +36,8 @@ def test_a_visit_is_parked_once_even_if_its_run_is_cut_short(spark, tmp_path, mo
     assert values(room.report(), "visit_id", "outcome", "days_waited") == outcomes
 
 
-def test_the_summary_loses_emptied_cells_and_the_journal_is_not_doubled(spark, tmp_path, monkeypatch):
-    first = [record("visits", 1), record("visits", 2, clinic_id=2), record("visits", 3, clinic_id=3)]
+def test_emptied_cells_go_and_a_crash_doubles_no_journal_entry(spark, tmp_path, monkeypatch):
+    first = [record("visits", it, clinic_id=it) for it in (1, 2, 3)]
     second = frame(spark, "visits", [first[0], record("visits", 2, clinic_id=2, charge=70)])
     doomed = MonthlyCharges(spark, tmp_path)
     doomed.update(DAY_1, frame(spark, "visits", first))

@@ -18,7 +18,8 @@ def starward(spark, tmp_path, capsys):
     write_tables(tmp_path / "source", tables)
     lakeside = tmp_path / "drops" / "Lakeside"
     write_file(lakeside / "20251201Visits.csv", "header", "1,9:00,1,1,50", "oops")
-    write_file(lakeside / "20251201NewPatients.csv", "header", "Eva,Falk,e@example.com,,A,XN,4", "x")
+    new_patient = "Eva,Falk,e@example.com,,A,XN,4"
+    write_file(lakeside / "20251201NewPatients.csv", "header", new_patient, "oops")
     layouts = {"Lakeside": {"header": "Patient,Time,Doctor,Procedure,Charge", "clinic_id": 1}}
     (tmp_path / "layouts.json").write_text(json.dumps(layouts))
 
@@ -58,8 +59,9 @@ def test_the_other_file_commands(starward):
 
 
 def test_the_other_warehouse_commands(starward):
-    assert "7670 inserted" in starward("backfill-warehouse --data @/source --home @/home")[1]
-    assert "20261231" in starward("rebuild-warehouse --last-year 2026 --data @/source --home @/home")[1]
+    folders = "--data @/source --home @/home"
+    assert "7670 inserted" in starward(f"backfill-warehouse {folders}")[1]
+    assert "20261231" in starward(f"rebuild-warehouse --last-year 2026 {folders}")[1]
     assert "doctor_shifts" in starward("export-reports --home @/home")[1]
 
 

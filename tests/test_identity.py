@@ -54,8 +54,8 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
 def test_a_long_chain_of_alternating_links_is_one_person(spark):
     ids = Random(2).sample(range(10, 70), 60)
     chain = [
-        record("patients", patient_id, email=f"{at // 2}@example.com", address=f"{(at + 1) // 2} Rd")
-        for at, patient_id in enumerate(ids)
+        record("patients", it, email=f"{at // 2}@example.com", address=f"{(at + 1) // 2} Elm St")
+        for at, it in enumerate(ids)
     ]
     strangers = [record("patients", patient_id, email="none") for patient_id in (1, 2)]
     clusters = identity_clusters(frame(spark, "patients", chain + strangers))
@@ -72,7 +72,8 @@ def test_linkage_finds_returning_patients_but_not_their_relatives(spark):
 
     def person(patient_id: int = 0) -> dict:
         names = {"first_name": random.choice(first_names), "last_name": random.choice(last_names)}
-        return record("patients", patient_id, **names, email=f"{word()}@example.com", address=word())
+        contact = {"email": f"{word()}@example.com", "address": word()}
+        return record("patients", patient_id, **names, **contact)
 
     def with_typo(name: str) -> str:
         at = random.randrange(len(name))

@@ -38,7 +38,8 @@ def test_the_forecast_beats_repeating_the_last_week(visits):
 def test_the_forecast_ignores_the_days_that_it_is_tested_on(visits):
     columns = ("clinic_id", "visit_date", "forecast_count")
     earlier = visits.where("datediff(extract_date, to_date(visit_at)) >= 28")
-    assert values(forecast_last_weeks(earlier), *columns) == values(forecast_last_weeks(visits), *columns)
+    blind, informed = (values(forecast_last_weeks(rows), *columns) for rows in (earlier, visits))
+    assert blind == informed
 
 
 def test_a_clinic_with_one_day_of_history_gets_a_whole_forecast(spark):
@@ -111,7 +112,6 @@ def test_segments_are_tight_and_independent_of_partitioning(visits, many_partiti
 
 def test_equal_patients_share_a_segment_even_when_there_are_few(spark):
     rows = [record("visits", it, patient_id=it, charge=-5 if it < 3 else 500) for it in range(4)]
-    first, second, third, rich = (row[1] for row in values(
-        segment_patients(frame(spark, "visits", rows)), "patient_id", "segment_no"
-    ))
-    assert first == second == third != rich
+    patients = segment_patients(frame(spark, "visits", rows))
+    segment = dict(values(patients, "patient_id", "segment_no"))
+    assert segment[0] == segment[1] == segment[2] != segment[3]

@@ -51,7 +51,7 @@ def many_visits(spark):
 
 def test_handover_rank_equals_a_walk_through_each_patients_visits(spark, visits, many_partitions):
     in_order = itemgetter("patient_id", "visit_at", "visit_id", "doctor_id")
-    steps = sorted(step for step in map(in_order, visits) if None not in step and step[1].year < 2026)
+    steps = sorted(it for it in map(in_order, visits) if None not in it and it[1].year < 2026)
     weights = Counter({(step[3], step[3]): 0 for step in steps})
     for (patient, since, _, giver), (next_patient, until, _, taker) in pairwise(steps):
         if patient == next_patient and giver != taker and (until.date() - since.date()).days <= 30:

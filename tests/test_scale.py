@@ -90,7 +90,7 @@ def test_the_extract_filter_and_the_column_list_reach_the_scan(spark, sample_dir
 
 
 def test_the_sample_is_cut_before_its_shuffle(spark, sample_dir, capsys):
-    assert re.search(r"row_number\(\), 20, Partial", plan_of(visit_audit_sample(spark, sample_dir), capsys))
+    assert "row_number(), 20, Partial" in plan_of(visit_audit_sample(spark, sample_dir), capsys)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -49,7 +49,8 @@ def test_a_malformed_visit_line_names_its_first_fault(spark):
 
 def test_other_clinics_can_declare_their_own_layouts(spark):
     layouts = {"Lakeside": VisitLayout("Charge,Procedure,Doctor,Patient,Time", clinic_id=4)}
-    visits = well_formed_visits(lines(spark, delivery("Lakeside", VISITS_FILE, "5,9,8,7,0:00")), layouts)
+    file = delivery("Lakeside", VISITS_FILE, "5,9,8,7,0:00")
+    visits = well_formed_visits(lines(spark, file), layouts)
     assert values(visits, *VISIT_VALUES) == [(datetime(2025, 12, 3), 4, 7, 8, 9, Decimal(5))]
     with pytest.raises(ValueError, match="clinic"):
         VisitLayout("Time,Patient,Doctor,Procedure,Charge")
@@ -67,8 +68,8 @@ def test_patient_lines_are_unquoted_but_never_repaired(spark):
     ]
     parsed = parse_patient_lines(lines(spark, delivery("harbor", "new.csv", *texts)))
     rows = parsed.withColumn("fault", load_fault()).orderBy("line_no").collect()
-    first = rows[0]
-    assert (first.first_name, first.last_name, first.address, first.city) == ('A "B", C', " D ", "", "")
+    fields = [rows[0][name] for name in ("first_name", "last_name", "address", "city")]
+    assert fields == ['A "B", C', " D ", "", ""]
     faults = [None, *["malformed"] * 3, "email", "first_name_too_long", "zip_code"]
     assert [row.fault for row in rows] == faults
 
@@ -129,7 +130,8 @@ def test_a_run_sees_each_tables_newest_extract_so_far(spark):
 
 def test_a_schema_check_names_every_difference(spark):
     drifted = frame(spark, "shifts", []).selectExpr("'1' AS shift_id", "extract_date", "1 AS extra")
-    with pytest.raises(SchemaError, match="shift_id is string.*shift_start is missing.*extra is int"):
+    differences = "shift_id is string.*shift_start is missing.*extra is int"
+    with pytest.raises(SchemaError, match=differences):
         check_schema("shifts", drifted)
 
 

@@ -74,7 +74,8 @@ def test_rejects_accumulate_but_a_repeated_load_replaces_its_own(spark, tmp_path
     table = StoredTable(spark, tmp_path, replace(NUMBERS, reject_columns={"id": "bigint"}))
 
     def load(name: str, start: int, end: int) -> None:
-        rows = spark.range(start, end).selectExpr("id", "if(id % 2 = 1, struct(id), NULL) AS reject")
+        odd_ones = F.expr("if(id % 2 = 1, struct(id), NULL)")
+        rows = spark.range(start, end).withColumn("reject", odd_ones)
         table.replace(table.stage(rows), load_name=name)
 
     load("monday", 0, 2)

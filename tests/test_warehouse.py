@@ -40,7 +40,8 @@ def loaded(spark, warehouse) -> Warehouse:
 
 
 def sync_one(warehouse: Warehouse, day: date, table: str, *records: dict) -> StepResult:
-    (result,) = warehouse.sync(day, {table: frame(warehouse.spark, table, records)}, [f"dim_{table}"])
+    sources = {table: frame(warehouse.spark, table, records)}
+    (result,) = warehouse.sync(day, sources, [f"dim_{table}"])
     return result
 
 
@@ -125,7 +126,8 @@ def test_a_fact_sync_acts_only_on_what_changed(spark, warehouse):
 
     assert sync(DAY_2, "B", *second).counts == (2, 1, 3, 1)
     assert sync(DAY_2, "B", *second).counts == (0, 0, 0, 1)
-    assert values(warehouse.read("fact_visits"), "visit_id", "date_key", "charge", "inserted_on") == [
+    columns = ("visit_id", "date_key", "charge", "inserted_on")
+    assert values(warehouse.read("fact_visits"), *columns) == [
         (1, 20250101, 100, DAY_1),
         (2, 20250201, 100, DAY_2),
         (3, 20250601, 7, DAY_1),
@@ -231,7 +233,8 @@ def test_a_day_that_failed_exports_nothing_and_can_simply_be_run_again(spark, tm
     write_file(folder / "20251103Visits.csv", "header", "9:00,2,1,1,50")
     drops, sources = DropFolder(spark, str(folder.parent)), sound_sources(spark)
 
-    failed = run_day(drops, {**sources, "doctors": sources["doctors"].drop("city")}, tmp_path, DAY_1)
+    broken = {**sources, "doctors": sources["doctors"].drop("city")}
+    failed = run_day(drops, broken, tmp_path, DAY_1)
     assert len(failed.problems) == 3 and not (tmp_path / "reports").exists()
     for _ in range(2):
         summary = run_day(drops, sources, tmp_path, DAY_1).visit_summary()
