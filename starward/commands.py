@@ -123,10 +123,11 @@ def rebuild_warehouse(spark: SparkSession, args: Namespace) -> bool:
 
 def check_warehouse(spark: SparkSession, args: Namespace) -> bool:
     """Check the keys, required values and references of all stored warehouse tables."""
-    rules = sorted(inspection.integrity_report(_warehouse(spark, args)).collect())
-    for table_name, rule, offenders in rules:
-        print(f"{table_name:20} {offenders:>8}  {rule}")
-    return not any(rule.offenders for rule in rules)
+    broken = sorted(inspection.integrity_report(_warehouse(spark, args)).collect())
+    for table_name, rule, offenders in broken:
+        print(f"{table_name}: {offenders} rows have {rule}")
+    print(f"{len(broken)} rules are broken")
+    return not broken
 
 
 def export_reports(spark: SparkSession, args: Namespace) -> bool:

@@ -1,6 +1,7 @@
 """The constraints that a database would enforce, as queries: keys, required values, references."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ class IntegrityError(Exception):
     """Rows break a rule of the table that they were meant for."""
 
 
-def lacks_any(columns: Sequence[str]) -> Column:
-    """Whether any of the columns is null."""
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
+def lacks_any(columns: Sequence[str]) -> str:
+    """The SQL condition that any of the columns is null."""
+    return " OR ".join(f"{name} IS NULL" for name in columns)
 
 
 def disagrees(column: str) -> Column:
@@ -22,20 +23,16 @@ def disagrees(column: str) -> Column:
     return F.expr(f"NOT min({column}) <=> max({column}) OR count({column}) NOT IN (0, count(*))")
 
 
-def id_counts(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per `column_name` and non-null `id` in it, with `row_count`, from a single scan."""
-    cells = ", ".join(f"struct('{name}' AS column_name, {name} AS id)" for name in columns)
-    return (
-        rows.selectExpr("*", f"inline(array({cells}))")
-        .where("id IS NOT NULL")
-        .groupBy("column_name", "id")
-        .agg(F.expr("count(*) AS row_count"), *aggregates)
-    )
+def _cells(rows: DataFrame, label: str, values: Mapping[str, str], *kept: str) -> DataFrame:
+    """A row for each row and named SQL expression that isn't null in it, with that as `id`."""
+    cells = ", ".join(f"struct('{name}' AS {label}, {sql} AS id)" for name, sql in values.items())
+    return rows.selectExpr(*kept, f"inline(array({cells}))").where("id IS NOT NULL")
 
 
-def repeated_ids(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that occur more than once in a column that should be unique."""
-    return id_counts(rows, columns).where("row_count > 1")
+def id_counts(rows: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per `column_name` and non-null `id` in it, with `row_count`, from a single scan."""
+    cells = _cells(rows, "column_name", {name: name for name in columns}, "*")
+    return cells.groupBy("column_name", "id").agg(F.expr("count(*) AS row_count"), *aggregates)
 
 
 def dangling_ids(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,14 +47,40 @@ def dangling_ids(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame
     return id_counts(rows, list(targets)).join(known, ["column_name", "id"], "left_anti")
 
 
-def count_offenders(offenders: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows in each named frame that has any, from one job."""
-    labelled = stack(rows.select(F.lit(rule).alias("rule")) for rule, rows in offenders.items())
-    return dict(labelled.groupBy("rule").count().collect())
+@dataclass(frozen=True)
+class Constraints:
+    """The rules of a table, all checked in one scan of it.
 
+    Attributes:
+        unique: Named SQL expressions of whole numbers, in which no value but null may repeat.
+        forbidden: Named SQL conditions that no row may meet.
+        references: Columns whose values must occur in the column of that name of other rows.
+    """
 
-def require_none(table: str, counts: Mapping[str, int]) -> None:
-    """Raise `IntegrityError` naming every rule with offenders."""
-    broken = [f"{count} {rule}" for rule, count in counts.items() if count]
-    if broken:
-        raise IntegrityError(f"{table} is unchanged because of {', '.join(broken)}")
+    unique: Mapping[str, str] = field(default_factory=dict)
+    forbidden: Mapping[str, str] = field(default_factory=dict)
+    references: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        """Each `rule` that is broken, with the number of rows that break it as `offenders`."""
+        values = {f"a repeated {name}": sql for name, sql in self.unique.items()}
+        values |= {name: f"if({sql}, 0L, NULL)" for name, sql in self.forbidden.items()}
+        values |= {f"an unknown {name}": name for name in self.references}
+        uses = _cells(rows, "rule", values).selectExpr("rule", "id", "1 AS used", "0 AS known")
+        targets = (
+            target.selectExpr(f"'an unknown {name}' AS rule", f"{name} AS id", "1 AS known")
+            for name, target in self.references.items()
+        )
+        return (
+            stack([uses, *targets])
+            .groupBy("rule", "id")
+            .agg(F.expr("count(used) AS uses"), F.expr("max(known) AS known"))
+            .where("if(startswith(rule, 'a repeated '), uses > 1, known = 0)")
+            .groupBy("rule")
+            .agg(F.expr("sum(uses) AS offenders"))
+        )
+
+    def enforce(self, rows: DataFrame) -> None:
+        """Raise `IntegrityError` naming every rule that `rows` break."""
+        if broken := sorted(self.violations(rows).collect()):
+            raise IntegrityError(", ".join(f"{count} rows have {rule}" for rule, count in broken))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.money import MONEY_TOTAL, total
-from starward.operators.integrity import require_none
+from starward.operators.integrity import IntegrityError
 from starward.scratch import scratch_folder
 from starward.session import run_together
 from starward.sources.extracts import landed_table, table_path
@@ -15,26 +15,20 @@ from starward.sources.schemas import OPERATIONAL, check_schema, id_column
 from starward.sources.stored import StoredTable
 
 
-def _fingerprints(rows: DataFrame, name: str) -> set[tuple]:
-    """Per extract: its date, row count and a checksum over all values that ignores row order."""
-    checksum = F.sum(F.xxhash64(*OPERATIONAL[name]).cast("decimal(38,0)"))
-    return set(map(tuple, rows.groupBy("extract_date").agg(F.count("*"), checksum).collect()))
-
-
 def land_extracts(table: StoredTable, source: DataFrame) -> None:
     """Store the extracts in `source` unchanged, replacing stored ones of the same dates only.
 
-    Nothing is published unless the source has the declared schema and the written copy has the
-    source's row counts and checksums.
+    The source is read once. Nothing is published unless it has the declared schema and the copy,
+    read back, has the same row count and checksum.
     """
-    name = table.spec.name
-    check_schema(name, source)
-    draft, expected = run_together(
-        table.spark, partial(table.stage, source), partial(_fingerprints, source, name)
-    )
-    differing = {day for day, *_ in expected ^ _fingerprints(table.read_draft(draft), name)}
-    require_none(name, {"extracts whose copy differs from the source": len(differing)})
-    table.replace(draft, partitions=[day for day, *_ in expected])
+    check_schema(table.spec.name, source)
+    row_hash = F.hash(*table.spec.columns)
+    draft = table.stage(source.withColumn("row_hash", row_hash), checksum=F.sum("row_hash"))
+    totals = (F.count("*"), F.sum(row_hash), F.collect_set("extract_date"))
+    row_count, checksum, days = table.read_draft(draft).agg(*totals).first()
+    if (row_count, checksum) != (draft.metrics["row_count"], draft.metrics["checksum"]):
+        raise IntegrityError(f"the copy of {table.spec.name} differs from its source")
+    table.replace(draft, partitions=days)
 
 
 def control_totals(table: StoredTable) -> DataFrame:

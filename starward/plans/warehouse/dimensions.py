@@ -6,20 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starward.functions.text import first_that_holds
-from starward.operators.integrity import (
-    count_offenders,
-    dangling_ids,
-    lacks_any,
-    repeated_ids,
-    require_none,
-)
+from starward.operators.integrity import IntegrityError, dangling_ids
 from starward.operators.keys import fill_keys
 from starward.operators.merge import MergeCounts, merge_overwriting, merge_versioning
-from starward.plans.warehouse.model import Dimension
+from starward.plans.warehouse.model import Dimension, quarantine_entry, source_record
 from starward.sources.frames import stack
-from starward.sources.schemas import value_columns
-from starward.sources.stored import StoredTable, as_rejects
+from starward.sources.stored import StoredTable
 
 
 def current_rows(table: StoredTable, dimension: Dimension) -> DataFrame:
@@ -46,36 +38,25 @@ def sync_dimension(
     fails the sync. So does deleting a row whose key occurs in one of the facts `used_by`.
     A key is never given twice, because the greatest one so far is published with the rows.
     """
-    last_key = table.notes.get("last_key", 0)
-    conformed = dimension.conform(source).select(
-        dimension.id, *dimension.attribute_names, "is_complete"
-    )
-    stored = current_rows(table, dimension)
-    roles = (dimension.id, dimension.key, dimension.attribute_names)
-    if dimension.keeps_history:
-        merged = merge_versioning(stored, conformed, *roles, run_date)
-    else:
-        merged = merge_overwriting(stored, conformed, *roles)
-    keyed = fill_keys(merged, dimension.key, dimension.id, last_key)
+    notes = {"last_key": 0, "member_count": 0, **table.notes}
+    merged = _merge(dimension, current_rows(table, dimension), source, run_date)
+    keyed = fill_keys(merged, dimension.key, dimension.id, notes["last_key"])
     draft = table.stage(
         stack([keyed, _incomplete_rows(dimension, source, run_date)]),
         inserted=F.expr("count_if(action = 'insert')"),
         updated=F.expr("count_if(action = 'update')"),
-        last_key=F.expr(f"greatest(max({dimension.key}), {last_key})"),
+        last_key=F.expr(f"greatest(max({dimension.key}), {notes['last_key']})"),
     )
+    measured, written = draft.metrics, table.read_draft(draft)
 
-    measured = draft.metrics
-    if strict:
-        require_none(dimension.name, {"incomplete source rows": measured["reject_count"]})
-    written = table.read_draft(draft)
-    offenders = dimension_offenders(dimension, written)
+    if strict and measured["reject_count"]:
+        raise IntegrityError(f"there are {measured['reject_count']} incomplete source rows")
+    dimension.constraints.enforce(written)
     if used_by:
         used = stack(facts.select(dimension.key) for facts in used_by)
-        offenders["vanished rows that facts use"] = dangling_ids(used, {dimension.key: written})
-    require_none(dimension.name, count_offenders(offenders))
+        if lost := dangling_ids(used, {dimension.key: written}).count():
+            raise IntegrityError(f"the source has lost {lost} rows that facts use")
 
-    carried_over = measured["row_count"] - measured["inserted"]
-    deleted = table.notes.get("member_count", 0) - carried_over
     closed = measured["updated"] if dimension.keeps_history else 0
     table.replace(
         draft,
@@ -85,26 +66,24 @@ def sync_dimension(
         last_key=measured["last_key"],
         member_count=measured["row_count"] - closed,
     )
+    deleted = notes["member_count"] + measured["inserted"] - measured["row_count"]
     return MergeCounts(measured["inserted"], measured["updated"], deleted, measured["reject_count"])
 
 
-def _incomplete_rows(dimension: Dimension, source: DataFrame, run_date: date) -> DataFrame:
-    record = F.to_json(F.struct(*value_columns(dimension.source)))
-    reason = first_that_holds({f"no_{name}": F.isnull(name) for name in dimension.attribute_names})
-    incomplete = dimension.conform(source.withColumn("record", record)).where("NOT is_complete")
-    described = {"run_date": F.lit(run_date), "source_id": F.col(dimension.id), "reason": reason}
-    return as_rejects(incomplete.withColumns(described), dimension.spec)
-
-
-def dimension_offenders(dimension: Dimension, rows: DataFrame) -> dict[str, DataFrame]:
-    """The dimension's rules, each with what breaks it in `rows`."""
-    required = [dimension.key, dimension.id, *dimension.attribute_names]
-    offenders = {"rows without a required value": rows.where(lacks_any(required))}
-    current_id = dimension.id
+def _merge(dimension: Dimension, stored: DataFrame, source: DataFrame, run_date: date) -> DataFrame:
+    attributes = dimension.attribute_names
+    conformed = dimension.conform(source).select(dimension.id, *attributes, "is_complete")
+    roles = (dimension.id, dimension.key, attributes)
     if dimension.keeps_history:
-        current_id = f"if(is_current = 1, {dimension.id}, NULL)"
-        is_flag_wrong = "NOT is_current <=> if(end_date IS NULL, 1, 0)"
-        offenders["versions with a wrong is_current"] = rows.where(is_flag_wrong)
-    identities = rows.selectExpr(dimension.key, f"{current_id} AS current_id")
-    offenders["repeated keys or ids"] = repeated_ids(identities, [dimension.key, "current_id"])
-    return offenders
+        return merge_versioning(stored, conformed, *roles, run_date)
+    return merge_overwriting(stored, conformed, *roles)
+
+
+def _incomplete_rows(dimension: Dimension, source: DataFrame, run_date: date) -> DataFrame:
+    lacks = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in dimension.attribute_names)
+    return (
+        dimension.conform(source.withColumn("record", source_record(dimension.source)))
+        .where("NOT is_complete")
+        .selectExpr(dimension.id, "record", f"CASE {lacks} END AS reason")
+        .select(quarantine_entry(dimension.source, run_date).alias("reject"))
+    )

@@ -7,20 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward.functions.dates import date_key
-from starward.operators.integrity import (
-    count_offenders,
-    dangling_ids,
-    lacks_any,
-    repeated_ids,
-    require_none,
-)
 from starward.operators.joins import broadcast_if_few
 from starward.operators.merge import MergeCounts, fact_changes
-from starward.plans.warehouse.model import Fact
+from starward.plans.warehouse.model import Fact, quarantine_entry, source_record
 from starward.scratch import checkpoint_and_measure
 from starward.session import run_together
 from starward.sources.frames import stack
-from starward.sources.schemas import value_columns
 from starward.sources.stored import StoredTable
 
 
@@ -37,60 +29,39 @@ def sync_fact(
     difference keep their files; the others are rewritten. `dimensions` maps each key column to
     the rows it must point at, which is checked before anything is published.
     """
+    stored, wanted = table.read().drop("month_id"), _fact_rows(fact, qualified, run_date)
+    differences = fact_changes(stored, wanted, fact.id, fact.keys, ["date_key", fact.measure])
+    new_month = F.expr("if(inserts OR updates, new.date_key DIV 100, NULL)")
     changes, measured = checkpoint_and_measure(
-        fact_changes(
-            table.read().drop("month_id"),
-            _fact_rows(fact, qualified, run_date),
-            fact.id,
-            fact.keys,
-            ["date_key", fact.measure],
-        ),
+        differences.withColumn("month_id", new_month),
         inserted=F.count_if("inserts"),
         updated=F.count_if("updates"),
         deleted=F.count_if("deletes"),
         old_months=F.expr("collect_set(old.date_key DIV 100)"),
-        new_months=F.expr("collect_set(if(inserts OR updates, new.date_key DIV 100, NULL))"),
+        new_months=F.collect_set("month_id"),
     )
     months = {*measured["old_months"], *measured["new_months"]}
     outgoing = changes.where("old IS NOT NULL").select(fact.id)
     outgoing = broadcast_if_few(outgoing, measured["updated"] + measured["deleted"], row_bytes=32)
     staying = table.read(months).join(outgoing, fact.id, "left_anti")
-    incoming = changes.where("inserts OR updates").selectExpr(
-        "new.*",
-        f"if(inserts, DATE '{run_date}', old.inserted_on) AS inserted_on",
-        "new.date_key DIV 100 AS month_id",
+    incoming = changes.where("new IS NOT NULL").selectExpr(
+        "new.*", f"if(inserts, DATE '{run_date}', old.inserted_on) AS inserted_on", "month_id"
     )
-    rejects = changes.select("new.reject").dropna()
 
-    draft, findings = run_together(
+    draft, _ = run_together(
         table.spark,
-        lambda: table.stage(stack([staying, incoming, rejects])),
-        lambda: count_offenders(fact_offenders(fact, incoming, dimensions)),
+        lambda: table.stage(stack([staying, incoming])),
+        lambda: fact.constraints(dimensions).enforce(incoming.where("reject IS NULL")),
     )
-    require_none(fact.name, findings)
     table.replace(draft, partitions=months, load_name=str(run_date), run_date=str(run_date))
     rejected = draft.metrics["reject_count"]
     return MergeCounts(measured["inserted"], measured["updated"], measured["deleted"], rejected)
 
 
-def fact_offenders(
-    fact: Fact, rows: DataFrame, dimensions: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """The fact table's rules, each with what breaks it in `rows`."""
-    return {
-        "repeated ids": repeated_ids(rows, [fact.id]),
-        "rows without a required value": rows.where(lacks_any(list(fact.spec.columns))),
-        "keys missing from their dimension": dangling_ids(rows, dimensions),
-    }
-
-
 def _fact_rows(fact: Fact, qualified: DataFrame, run_date: date) -> DataFrame:
-    record = f"to_json(struct({', '.join(value_columns(fact.source))})) AS record"
-    reject = f"struct(DATE '{run_date}' AS run_date, {fact.id} AS source_id, reason, {record})"
-    return qualified.withColumn("date_key", date_key("day")).selectExpr(
-        fact.id,
-        "date_key",
-        *fact.keys,
-        fact.measure,
-        f"if(reason IS NULL, NULL, {reject}) AS reject",
+    reject = F.when(F.isnotnull("reason"), quarantine_entry(fact.source, run_date))
+    return (
+        qualified.withColumns({"date_key": date_key("day"), "record": source_record(fact.source)})
+        .withColumn("reject", reject)
+        .select(fact.id, "date_key", *fact.keys, fact.measure, "reject")
     )

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starward.operators.integrity import repeated_ids
+from starward.operators.integrity import Constraints
 from starward.plans.warehouse.calendar import DIM_DATES
-from starward.plans.warehouse.dimensions import dimension_offenders
-from starward.plans.warehouse.facts import fact_offenders
 from starward.plans.warehouse.model import DIMENSIONS, FACTS, STEPS
 from starward.plans.warehouse.sync import Warehouse
 from starward.sources.frames import small_frame, stack
@@ -41,24 +39,17 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def integrity_report(warehouse: Warehouse) -> DataFrame:
-    """The number of offenders against each rule of each whole table, 0 in a sound warehouse.
+    """The rules that each table breaks and by how many rows; empty for a sound warehouse.
 
     A sync checks what it writes. This checks everything, for instance after a run that stored its
     dimensions but not its facts, which may then point at deleted rows until the next run.
     """
-    dates = warehouse.read(DIM_DATES.name)
-    rules = {DIM_DATES.name: {"repeated keys": repeated_ids(dates, ["date_key"])}}
-    for dimension in DIMENSIONS:
-        rules[dimension.name] = dimension_offenders(dimension, warehouse.read(dimension.name))
+    rules = {DIM_DATES.name: Constraints(unique={"date_key": "date_key"})}
+    rules |= {dimension.name: dimension.constraints for dimension in DIMENSIONS}
     for fact in FACTS:
         targets = {each.key: warehouse.read(each.name) for each in fact.dimensions}
-        targets["date_key"] = dates
-        rules[fact.name] = fact_offenders(fact, warehouse.read(fact.name), targets)
-    checks = {(table, rule): rows for table in rules for rule, rows in rules[table].items()}
-    listed = small_frame(warehouse.spark, list(checks), {"table_name": "string", "rule": "string"})
-    found = (
-        rows.selectExpr(f"'{table}' AS table_name", f"'{rule}' AS rule", "1 AS offender")
-        for (table, rule), rows in checks.items()
+        rules[fact.name] = fact.constraints({**targets, "date_key": warehouse.read(DIM_DATES.name)})
+    return stack(
+        constraints.violations(warehouse.read(name)).selectExpr(f"'{name}' AS table_name", "*")
+        for name, constraints in rules.items()
     )
-    per_rule = stack([listed, *found]).groupBy("table_name", "rule")
-    return per_rule.agg(F.count("offender").alias("offenders"))

@@ -1,7 +1,8 @@
 """The star schema: what each dimension and fact table holds, and where it comes from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +11,28 @@ from pyspark.sql import functions as F
 from starward.functions.dates import parse_clock
 from starward.functions.money import MONEY
 from starward.functions.text import cut, full_name
-from starward.operators.integrity import lacks_any
+from starward.operators.integrity import Constraints, lacks_any
 from starward.plans.warehouse.calendar import DIM_DATES
-from starward.sources.schemas import id_column
+from starward.sources.schemas import id_column, value_columns
 from starward.sources.stored import TableSpec
 
-# A source row that a run turned away. `record` holds its values as JSON.
+# A source row that a run turned away.
 QUARANTINE = {"run_date": "date", "source_id": "bigint", "reason": "string", "record": "string"}
 
 _VALIDITY = {"start_date": "date", "end_date": "date", "is_current": "int"}
 
 
+def source_record(source: str) -> Column:
+    """The values of a row of an operational table, as JSON."""
+    return F.expr(f"to_json(struct({', '.join(value_columns(source))}))")
+
+
+def quarantine_entry(source: str, run_date: date) -> Column:
+    """The `QUARANTINE` struct for a row that has its source's id, a `reason` and a `record`."""
+    origin = f"DATE '{run_date}' AS run_date, {id_column(source)} AS source_id"
+    return F.expr(f"struct({origin}, reason, record)")
+
+
 @dataclass(frozen=True)
 class Attribute:
     """A required column of a dimension: the source column of the same name, unless derived."""
@@ -78,10 +90,20 @@ class Dimension:
         columns |= _VALIDITY
         return TableSpec(self.name, columns, "is_current", gather=False, reject_columns=QUARANTINE)
 
+    @property
+    def constraints(self) -> Constraints:
+        """Keys are unique, nothing is null, and a member has one current row at most."""
+        forbidden = {"a missing value": lacks_any([self.key, self.id, *self.attribute_names])}
+        current_id = self.id
+        if self.keeps_history:
+            forbidden["a wrong is_current"] = "NOT is_current <=> if(end_date IS NULL, 1, 0)"
+            current_id = f"if(is_current = 1, {self.id}, NULL)"
+        return Constraints({self.key: self.key, self.id: current_id}, forbidden)
+
     def conform(self, source: DataFrame) -> DataFrame:
         """Source rows with the attributes in their stored form, and `is_complete`."""
         values = {attribute.name: attribute.stored_value() for attribute in self.attributes}
-        is_complete = ~lacks_any(self.attribute_names)
+        is_complete = ~F.expr(lacks_any(self.attribute_names))
         return source.withColumns(values).withColumn("is_complete", is_complete)
 
     def members(self, source: DataFrame) -> DataFrame:
@@ -137,6 +159,11 @@ class Fact:
         }
         return TableSpec(self.name, columns, "month_id", reject_columns=QUARANTINE)
 
+    def constraints(self, dimensions: Mapping[str, DataFrame]) -> Constraints:
+        """Ids are unique, nothing is null, and each key column's values are in its `dimensions`."""
+        forbidden = {"a missing value": lacks_any(list(self.spec.columns))}
+        return Constraints({self.id: self.id}, forbidden, dimensions)
+
 
 _FULL_NAME = Attribute("full_name", width=100, derive=full_name)
 _PLACE = (Attribute("city", width=100), Attribute("state_code", width=100))

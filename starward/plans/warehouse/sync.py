@@ -79,7 +79,7 @@ class Warehouse:
             for step, work in dimension_work.items()
             if step in steps
         ]
-        results = self._run_stage(attempts)
+        results = run_together(self.spark, *attempts)
 
         failed = [result.step for result in results if result.status != 1]
         is_stopped = stop_requested()
@@ -92,13 +92,11 @@ class Warehouse:
             work = partial(self._sync_fact, fact, sources, run_date)
             return self._attempt(run_date, fact.name, work)
 
-        facts = [fact for fact in FACTS if fact.name in steps]
-        return results + self._run_stage([partial(fact_step, fact) for fact in facts])
-
-    def _run_stage(self, steps: list[Callable[[], StepResult]]) -> list[StepResult]:
-        results = run_together(self.spark, *steps)
-        append_to_log(self.tables[LOG.name], results)
-        return results
+        log = partial(append_to_log, self.tables[LOG.name])
+        fact_steps = [partial(fact_step, fact) for fact in FACTS if fact.name in steps]
+        _, *fact_results = run_together(self.spark, partial(log, results), *fact_steps)
+        log(fact_results)
+        return results + fact_results
 
     def _attempt(self, run_date: date, step: str, work: Callable[[], MergeCounts]) -> StepResult:
         last_run = self.tables[step].notes.get("run_date", "")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starward.scratch import checkpoint_and_measure
 from starward.sources.schemas import TABLES, ddl
 from starward.sources.stored import StoredTable
 
@@ -69,6 +68,12 @@ def id_block(id_column: str) -> Column:
     return F.expr(f"CAST(pmod({id_column} DIV {_IDS_PER_BLOCK}, {_BLOCKS}) AS int)")
 
 
+def touched_partitions(table: StoredTable, rows: DataFrame) -> list[str]:
+    """The partitions of the table that `rows` belong in: some days, or some of the id blocks."""
+    partitions = rows.select(table.spec.partition_by).distinct()
+    return sorted(str(value) for (value,) in partitions.collect())
+
+
 def upsert(
     table: StoredTable,
     batch_id: int,
@@ -81,8 +86,6 @@ def upsert(
     """
     if has_taken(table, batch_id):
         return
-    partition = F.col(table.spec.partition_by).cast("string")
-    incoming, found = checkpoint_and_measure(incoming, touched=F.collect_set(partition))
-    touched = sorted(found["touched"])
+    touched = touched_partitions(table, incoming)
     draft = table.stage(merge(table.read(touched), incoming))
     table.replace(draft, partitions=touched, batch_id=batch_id, touched=touched)

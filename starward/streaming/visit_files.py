@@ -9,7 +9,6 @@ from starward.functions.dates import hour_start
 from starward.functions.money import MONEY_TOTAL, total
 from starward.operators.integrity import lacks_any
 from starward.plans.warehouse.model import CLINICS, DOCTORS, PATIENTS, PROCEDURES
-from starward.scratch import checkpoint_and_measure
 from starward.sources.frames import stack
 from starward.sources.schemas import TABLES, VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec, as_rejects
@@ -19,7 +18,7 @@ from starward.sources.visit_lines import (
     malformed_visit_lines,
     well_formed_visits,
 )
-from starward.streaming.job import StreamJob, has_taken, upsert
+from starward.streaming.job import StreamJob, has_taken, touched_partitions, upsert
 
 # A visit that is first reported more than this many hours after it took place is late.
 ON_TIME_HOURS = 72
@@ -158,15 +157,13 @@ class LiveVisitReport(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_taken(self.report, batch_id):
             return
-        visits, found = checkpoint_and_measure(
-            well_formed_visits(batch, self.layouts).select(*VISIT_VALUES, "file_date").distinct(),
-            days=F.collect_set("file_date"),
-        )
-        rows = visits.join(self.report.read(found["days"]), list(VISIT_VALUES), "left_anti")
+        visits = well_formed_visits(batch, self.layouts).select(*VISIT_VALUES, "file_date")
+        reported = self.report.read(touched_partitions(self.report, visits))
+        rows = visits.distinct().join(reported, list(VISIT_VALUES), "left_anti")
         for id_column, names in self._names.items():
             rows = rows.join(names, id_column, "left")
-        draft = self.report.stage(rows.withColumn("is_resolved", ~lacks_any(list(_NAMES))))
-        self.report.append(draft, batch_id=batch_id)
+        rows = rows.withColumn("is_resolved", ~F.expr(lacks_any(list(_NAMES))))
+        self.report.append(self.report.stage(rows), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("file_date")

@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

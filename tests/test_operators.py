@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starward.operators import graph
+from starward.operators.integrity import Constraints
 from starward.operators.keys import fill_keys
 from starward.operators.median import lower_median
 from starward.operators.ordered import last_before, number_rows, sum_before
@@ -68,6 +69,18 @@ def test_new_keys_are_unique_above_the_last_and_independent_of_row_order(spark):
     assert dict(values(fill_keys(reordered, "key", "id", last_key=150))) == keys
 
 
+def test_constraints_count_the_rows_that_break_each_rule(spark):
+    columns = {"key": "bigint", "parent": "int", "flag": "int"}
+    rows = [(1, 7, 0), (1, 8, 2), (2, 8, 3), (None, None, 1), (None, 7, 1)]
+    rules = Constraints(
+        unique={"key": "key"},
+        forbidden={"a bad flag": "flag NOT IN (0, 1)", "a negative key": "key < 0"},
+        references={"parent": spark.range(5, 8).toDF("parent")},
+    )
+    broken = [("a bad flag", 2), ("a repeated key", 2), ("an unknown parent", 2)]
+    assert values(rules.violations(small_frame(spark, rows, columns))) == broken
+
+
 def test_days_are_filled_inside_and_at_both_ends(spark):
     columns = {"name": "string", "day": "date", "count": "int"}
     daily = small_frame(spark, [("a", DAY_1, 5), ("a", DAY_3, 6), ("b", DAY_2, 7)], columns)

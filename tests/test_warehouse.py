@@ -100,7 +100,7 @@ def test_two_changes_on_one_day_are_told_apart_by_key(warehouse):
 @pytest.mark.parametrize("table", ["clinics", "patients"])
 def test_a_repeated_source_id_fails_the_dimension(warehouse, table):
     result = sync_one(warehouse, DAY_1, table, record(table, 1), record(table, 1, city="B"))
-    assert result.status == -1 and "repeated keys or ids" in result.message
+    assert result.status == -1 and f"2 rows have a repeated {table[:-1]}_id" in result.message
     assert warehouse.read(f"dim_{table}").isEmpty()
 
 
@@ -136,7 +136,7 @@ def test_a_fact_sync_acts_only_on_what_changed(spark, warehouse):
     assert january in warehouse.tables["fact_visits"].paths()
     assert values(quarantined_rows(warehouse), "source_id", "reason") == [(4, "doctor")]
 
-    assert "repeated ids" in sync(DAY_3, "B", visit(7, 1), visit(7, 2)).message
+    assert "a repeated visit_id" in sync(DAY_3, "B", visit(7, 1), visit(7, 2)).message
     assert warehouse.read("fact_visits").count() == 4
 
 
@@ -169,8 +169,8 @@ def test_used_rows_can_be_protected_from_deletion(spark, loaded):
 
 
 def test_a_stopped_run_is_finished_from_what_is_stored(spark, loaded):
-    def broken_rules() -> list[str]:
-        return values(integrity_report(loaded).where("offenders > 0"), "table_name")
+    def broken_rules() -> list[tuple]:
+        return values(integrity_report(loaded))
 
     sources = sound_sources(
         spark,
@@ -182,7 +182,7 @@ def test_a_stopped_run_is_finished_from_what_is_stored(spark, loaded):
     stopped = loaded.sync(DAY_2, sources, stop_requested=lambda: True)
     assert troubles(stopped) == {"fact_doctor_shifts": "stopped", "fact_visits": "stopped"}
     assert values(loaded.read("fact_visits")) == facts_before
-    assert broken_rules() == ["fact_visits"]
+    assert broken_rules() == [("fact_visits", "an unknown procedure_key", 1)]
 
     versions = values(loaded.read("dim_patients"))
     assert not troubles(Warehouse(spark, loaded.location).sync(DAY_2, sources))
