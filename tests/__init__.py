@@ -1 +1,5 @@
 """Tests of the library. All people, addresses and messages in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

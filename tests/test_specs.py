@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starward.catalog import named_jobs
@@ -8,11 +10,21 @@ from tests.support import assert_matches_spec, has_spec
 JOBS = {name: job for name, job in named_jobs().items() if has_spec(job)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_spec(spark, JOBS[name], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started a few at a time because each leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_spec(spark.newSession(), JOBS[name], folders[tables])
+
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_spec(spark, JOBS[name], awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_job_returns_what_its_sql_says(comparisons, name, tables):
+    comparisons[name, tables].result()
