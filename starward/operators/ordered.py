@@ -1,69 +1,67 @@
 """Row numbers, running totals and look-behind over one global order, without a global window.
 
-The rows are cut into sorted slices of about equal size. Each slice is worked on by itself, and
-what it needs from earlier slices comes from a summary of one row per slice, so there are never
-more of those than shuffle partitions. The order must tell all rows apart; then even a dominant
-value in its first column is spread over many slices.
+The rows are cut into sorted slices of about equal size, one per shuffle partition at most. Each
+slice is worked on by itself. All that it needs from earlier slices is one value, which is folded
+from a summary of one row per slice. The order must tell all rows apart; then even a dominant value
+in its first column is spread over many slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from operator import add
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starward.scratch import checkpoint
+from starward.sources.frames import small_frame
 
-_HELPERS = ("_slice", "_place", "_value", "_summary", "_carry")
-
-
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # Slice borders come from a sample. The checkpoint makes every reader see the same ones.
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return checkpoint(ranged.withColumns(places))
-
-
-def _earlier_rows():
-    return Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _earlier_slices():
-    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_carry(sliced: DataFrame, summary: Column, carry: Column) -> DataFrame:
-    summaries = sliced.groupBy("_slice").agg(summary.alias("_summary"))
-    return sliced.join(F.broadcast(summaries.withColumn("_carry", carry)), "_slice")
+_HELPERS = ("_slice", "_place", "_value", "_carry")
+# Spark documents the lower 33 bits of its increasing id as the row's place in its partition.
+_PLACE = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows in `order` without gaps, starting at `after + 1`."""
-    carried = _with_carry(
-        _sliced(rows, order),
-        F.struct(F.count("*").alias("size"), F.min("_place").alias("first_place")),
-        F.sum("_summary.size").over(_earlier_slices()),
-    )
-    number = F.expr(f"{after} + coalesce(_carry, 0) + (_place - _summary.first_place) + 1")
-    return carried.withColumn(name, number).drop(*_HELPERS)
+    carried = _with_carry(_sliced(rows, order), F.count("*"), add, after)
+    return carried.withColumn(name, F.expr("_carry + _place + 1")).drop(*_HELPERS)
 
 
 def sum_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the sum of `value` over all earlier rows, which is 0 for the first."""
-    carried = _with_carry(
-        _sliced(rows, order).withColumn("_value", value),
-        F.sum("_value"),
-        F.sum("_summary").over(_earlier_slices()),
-    )
-    before = F.zeroifnull(F.sum("_value").over(_earlier_rows())) + F.zeroifnull("_carry")
-    return carried.withColumn(name, before).drop(*_HELPERS)
+    sliced = _sliced(rows, order).withColumn("_value", F.zeroifnull(value))
+    carried = _with_carry(sliced, F.sum("_value"), add, 0)
+    in_slice = F.zeroifnull(F.sum("_value").over(_earlier_in_slice()))
+    return carried.withColumn(name, F.col("_carry") + in_slice).drop(*_HELPERS)
 
 
 def last_before(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the `value` of the nearest earlier row in which it isn't null."""
-    carried = _with_carry(
-        _sliced(rows, order).withColumn("_value", value),
-        F.max_by("_value", F.expr("if(_value IS NULL, NULL, _place)")),
-        F.last("_summary", ignorenulls=True).over(_earlier_slices()),
-    )
-    in_slice = F.last("_value", ignorenulls=True).over(_earlier_rows())
+    sliced = _sliced(rows, order).withColumn("_value", value)
+    last_value = F.expr("max_by(_value, _place) FILTER (WHERE _value IS NOT NULL)")
+    carried = _with_carry(sliced, last_value, lambda old, new: old if new is None else new, None)
+    in_slice = F.last("_value", ignorenulls=True).over(_earlier_in_slice())
     return carried.withColumn(name, F.coalesce(in_slice, "_carry")).drop(*_HELPERS)
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Slice borders come from a sample. The checkpoint makes every reader see the same ones.
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.expr(_PLACE)}
+    return checkpoint(ranged.withColumns(places))
+
+
+def _with_carry(
+    sliced: DataFrame, summary: Column, fold: Callable[[Any, Any], Any], initial: Any
+) -> DataFrame:
+    """Add `_carry`: the `summary` of each earlier slice, folded in order into `initial`."""
+    summaries = sliced.groupBy("_slice").agg(summary.alias("_carry"))
+    found = summaries.toArrow().sort_by("_slice").to_pydict()
+    carries = zip(found["_slice"], accumulate([initial, *found["_carry"]], fold))
+    per_slice = small_frame(sliced.sparkSession, list(carries), dict(summaries.dtypes))
+    return sliced.join(F.broadcast(per_slice), "_slice")
+
+
+def _earlier_in_slice() -> WindowSpec:
+    return Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)

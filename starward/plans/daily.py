@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.money import total
 from starward.plans.intake.file_stage import FileStage, load_files
-from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE
+from starward.plans.intake.tables import with_stored_tables
 from starward.plans.warehouse.export import export_reports
 from starward.plans.warehouse.log import StepResult
 from starward.plans.warehouse.sync import Policy, Warehouse
@@ -66,11 +66,8 @@ def run_day(
     """
     spark, operational = drops.spark, f"{home}/{OPERATIONAL}"
     files = load_files(drops, operational, sources)
-
-    tables = [StoredTable(spark, operational, spec) for spec in (VISITS_TABLE, PATIENTS_TABLE)]
-    loaded = {table.spec.name: table.read() for table in tables if table.exists}
     warehouse = Warehouse(spark, f"{home}/{WAREHOUSE}", policy)
-    run = DailyRun(files, warehouse.sync(run_date, {**sources, **loaded}))
+    run = DailyRun(files, warehouse.sync(run_date, with_stored_tables(spark, operational, sources)))
     if run.problems:
         logger.error("no reports for %s: %s", run_date, "; ".join(run.problems))
         return run

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starward.functions.dates import file_date
 from starward.operators.integrity import dangling_ids
 from starward.plans.intake.patient_files import load_patients
-from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt
+from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt, with_stored_tables
 from starward.plans.intake.visit_loads import load_visits
 from starward.session import run_together
 from starward.sources.drops import DropFolder
@@ -38,12 +38,13 @@ class Load:
 
 def _open(
     drops: DropFolder, location: str, spec: TableSpec, sources: Mapping[str, DataFrame]
-) -> list:
+) -> tuple[StoredTable, DataFrame]:
     """The target table, started from its extract if it is new, and the lines meant for it."""
     table = StoredTable(drops.spark, location, spec)
-    return run_together(
+    _, lines = run_together(
         drops.spark, partial(adopt, table, sources[spec.name]), partial(drops.lines, spec.name)
     )
+    return table, lines
 
 
 def load_visit_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame]) -> Load:
@@ -134,6 +135,7 @@ def load_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame
     The tables at `location` start from the extracts in `sources` on the first run. Running again,
     also after a failure or a crash, loads only what is still missing.
     """
+    sources = with_stored_tables(drops.spark, location, sources)
 
     def attempt(name: str, load: Callable[..., Load]) -> Load | Exception:
         try:

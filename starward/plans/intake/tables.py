@@ -1,6 +1,8 @@
 """The two operational tables that the daily files are loaded into."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.dates import month_id
@@ -38,3 +40,11 @@ def adopt(table: StoredTable, extract: DataFrame) -> StoredTable:
         draft = table.stage(rows, last_id=F.zeroifnull(F.max(id_column(table.spec.name))))
         table.replace(draft, last_id=draft.metrics["last_id"])
     return table
+
+
+def with_stored_tables(
+    spark: SparkSession, location: str, sources: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """`sources`, with the stored visits and patients in the place of the extracts they adopted."""
+    tables = [StoredTable(spark, location, spec) for spec in (VISITS_TABLE, PATIENTS_TABLE)]
+    return {**sources, **{table.spec.name: table.read() for table in tables if table.exists}}

@@ -55,6 +55,12 @@ class TableSpec:
     reject_columns: Columns | None = None
     file_format: str = "parquet"
 
+    @property
+    def folder_levels(self) -> list[str]:
+        """The columns that a write is divided into folders by."""
+        levels = ["rejected"] if self.reject_columns else []
+        return [*levels, self.partition_by] if self.partition_by else levels
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -135,39 +141,21 @@ class StoredTable:
         """
         spec, number = self.spec, self._current().number + 1
         write = f"write=v{number:06d}-{uuid4().hex[:8]}"
-        selected = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
-        layout = [spec.partition_by] if spec.partition_by else []
-        accepted = write
-        if spec.reject_columns:
-            if "reject" not in rows.columns:
-                no_reject = F.lit(None).cast(f"struct<{ddl(spec.reject_columns)}>")
-                rows = rows.withColumn("reject", no_reject)
-            selected += ["reject", "rejected"]
-            layout = ["rejected", *layout]
-            accepted = f"{write}/rejected=false"
-        is_rejected = "reject IS NOT NULL" if spec.reject_columns else "false"
-        rows = rows.withColumn("rejected", F.expr(is_rejected))
-        if spec.partition_by and spec.gather:
-            rows = rows.hint("rebalance", *layout)
-
         observation = Observation()
-        rows = rows.observe(
+        observed = _arrange(rows, spec).observe(
             observation,
             F.expr("count_if(NOT rejected) AS row_count"),
             F.expr("count_if(rejected) AS reject_count"),
             *(value.alias(name) for name, value in metrics.items()),
         )
-        writer = rows.selectExpr(*selected).write.options(**_OPTIONS[spec.file_format])
-        writer.save(f"{self._folder.path}/{write}", spec.file_format, partitionBy=layout)
+        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+        quarantined = ["reject", "rejected"] if spec.reject_columns else []
+        writer = observed.selectExpr(*declared, *quarantined).write.partitionBy(spec.folder_levels)
+        writer.save(f"{self._folder.path}/{write}", spec.file_format, **_OPTIONS[spec.file_format])
 
         measured = observation.get
-        if spec.partition_by:
-            names = self._folder.names(accepted)
-            folders = [f"{accepted}/{name}" for name in names if name.startswith(spec.partition_by)]
-        else:
-            folders = [accepted] if self._folder.has(accepted) else []
         rejects = f"{write}/rejected=true" if measured["reject_count"] else None
-        return Draft(number, folders, rejects, measured)
+        return Draft(number, self._accepted_folders(write), rejects, measured)
 
     def append(self, draft: Draft, **notes: Any) -> None:
         """Add the draft's rows to the table and its rejects to the quarantine."""
@@ -200,6 +188,13 @@ class StoredTable:
         """Publish the table anew, without rows, quarantine or notes."""
         self._publish(self._current().number + 1, [], {}, {})
 
+    def _accepted_folders(self, write: str) -> list[str]:
+        parent = f"{write}/rejected=false" if self.spec.reject_columns else write
+        if not self.spec.partition_by:
+            return [parent] if self._folder.has(parent) else []
+        names = self._folder.names(parent)
+        return [f"{parent}/{name}" for name in names if name.startswith(self.spec.partition_by)]
+
     def _publish(self, number: int, folders: list[str], rejects: dict, notes: dict) -> None:
         version = _Version(number, ddl(self.spec.columns), folders, rejects, notes)
         self._folder.create_text(_version_file(number), json.dumps(asdict(version), indent=1))
@@ -230,6 +225,16 @@ class StoredTable:
         return rows.selectExpr(*spec.columns)
 
 
+def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Mark each row as `rejected` or not, and bring the rows of one folder together."""
+    if "reject" not in rows.columns:
+        no_reject = F.expr(f"CAST(NULL AS struct<{ddl(spec.reject_columns or {})}>)")
+        rows = rows.withColumn("reject", no_reject)
+    rows = rows.withColumn("rejected", F.isnotnull("reject"))
+    is_gathered = spec.partition_by and spec.gather
+    return rows.hint("rebalance", *spec.folder_levels) if is_gathered else rows
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:06d}.json"
 

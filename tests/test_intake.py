@@ -142,6 +142,13 @@ def test_visits_with_unknown_ids_load_and_are_reported(spark, tmp_path, drops):
     assert values(report.read()) == [("patient_id", 77, 1)]
 
 
+def test_a_patient_loaded_on_an_earlier_day_is_no_unknown_id(spark, tmp_path, drops):
+    file_stage.load_files(drops, tmp_path, sound_sources(spark))
+    write_file(Path(drops.path) / "harbor" / "20251104Visits.csv", "header", "9:00,2,1,1,100")
+    file_stage.load_files(drops, tmp_path, sound_sources(spark))
+    assert values(StoredTable(spark, tmp_path, file_stage.UNKNOWN_IDS).read(), "id") == [77]
+
+
 def test_a_failed_load_spares_the_other_and_a_restart_finishes_it(spark, tmp_path, drops):
     sources = sound_sources(spark)
     broken = {**sources, "visits": sources["visits"].drop("charge")}
