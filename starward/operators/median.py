@@ -40,8 +40,10 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -
 
     The histogram says which band holds it, and only that band's distinct values are then ranked.
     """
-    banded = rows.select(*group, value).dropna().withColumn("band", band_of(value))
-    middle = middle_band(banded.groupBy(*group, "band").count(), group)
-    candidates = splittable_join(banded, middle.select(*group, "band", "rank"), [*group, "band"])
-    counts = candidates.groupBy(*group, "rank", value).count()
-    return _at_rank(counts, group, value, F.col("rank")).select(*group, F.col(value).alias(name))
+    in_band = [*group, "band"]
+    counts = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
+    counts = counts.withColumn("band", band_of(value))
+    middle = middle_band(counts.groupBy(*in_band).agg(F.sum("count").alias("count")), group)
+    candidates = splittable_join(counts, middle.select(*in_band, "rank"), in_band)
+    medians = _at_rank(candidates, group, value, F.col("rank"))
+    return medians.select(*group, F.col(value).alias(name))

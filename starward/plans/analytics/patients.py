@@ -19,33 +19,34 @@ EPISODE_GAP_DAYS = 30
 
 def care_episodes(visits: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> DataFrame:
     """One row per patient and run of visits that has no pause longer than `gap_days`."""
-    dated = calendar_visits(visits, "patient_id")
-    day = ["patient_id", "visit_date"]
+    day, episode = ["patient_id", "visit_date"], ["patient_id", "episode_no"]
+    per_doctor = (
+        calendar_visits(visits, "patient_id")
+        .groupBy(*day, "doctor_id")
+        .agg(F.count("*").alias("visits"), F.sum("charge").alias("charge"))
+    )
     by_day = Window.partitionBy("patient_id").orderBy("visit_date")
     gap = F.datediff("visit_date", F.lag("visit_date").over(by_day))
     days = (
-        dated.select(*day)
-        .distinct()
+        per_doctor.groupBy(*day)
+        .agg(F.sum("visits").alias("visits"), F.sum("charge").alias("charge"))
         .withColumn("pause", F.when(gap > gap_days, gap))
         .withColumn("episode_no", (F.count("pause").over(by_day) + 1).cast("int"))
     )
-    episode = ["patient_id", "episode_no"]
-    spans = days.groupBy(*episode).agg(
+    totals = days.groupBy(*episode).agg(
         F.min("visit_date").alias("first_date"),
         F.max("visit_date").alias("last_date"),
+        F.sum("visits").alias("visit_count"),
         F.count("*").alias("visit_days"),
+        total().alias("charge_total"),
         F.max("pause").alias("days_since_previous"),
     )
-    care = (
-        splittable_join(dated, days, day)
+    doctors = (
+        splittable_join(per_doctor, days.select(*day, "episode_no"), day)
         .groupBy(*episode)
-        .agg(
-            F.count("*").alias("visit_count"),
-            F.count_distinct("doctor_id").alias("doctor_count"),
-            total().alias("charge_total"),
-        )
+        .agg(F.count_distinct("doctor_id").alias("doctor_count"))
     )
-    return spans.join(care, episode).select(
+    return totals.join(doctors, episode).select(
         *episode,
         "first_date",
         "last_date",

@@ -14,8 +14,9 @@ from starward.sources.extracts import read_table
 
 def etl_log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the whole log, with readable dates and times, as the dashboard's view."""
-    log_listing(read_table(spark, data_dir, "etl_log")).createOrReplaceTempView(LOG_VIEW)
-    return spark.table(LOG_VIEW)
+    listing = log_listing(read_table(spark, data_dir, "etl_log"))
+    listing.createOrReplaceTempView(LOG_VIEW)
+    return listing
 
 
 def daily_status(log: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def _report(spark: SparkSession, data_dir: str, fact: Fact, view: str) -> DataFr
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     extracts = Extracts.open(spark, data_dir, *fact.sources)
     require_success(warehouse.sync(newest_run(extracts), extracts.snapshot(), fact.steps))
-    create_views(warehouse, view)
-    return spark.table(view)
+    return create_views(warehouse, view)[view]
 
 
 def report_patient_visits(spark: SparkSession, data_dir: str) -> DataFrame:

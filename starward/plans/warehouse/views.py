@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from starward.functions.dates import clock_text, second_of_day
 from starward.plans.warehouse.calendar import DIM_DATES
 from starward.plans.warehouse.log import LOG
-from starward.plans.warehouse.model import DOCTOR_SHIFTS, VISITS, Fact
+from starward.plans.warehouse.model import DOCTOR_SHIFTS, DOCTORS, PATIENTS, VISITS, Fact
 from starward.plans.warehouse.sync import Warehouse
 
 
 def star(warehouse: Warehouse, fact: Fact) -> DataFrame:
     """A fact table joined to its dimensions, whose columns go by `patient.city` and so on."""
     rows = warehouse.read(fact.name).alias("fact")
-    for dimension in fact.dimensions:
+    # Dimensions that may be too large to broadcast go first, while the rows are still narrow.
+    for dimension in sorted(fact.dimensions, key=lambda each: each not in (PATIENTS, DOCTORS)):
         rows = rows.join(warehouse.read(dimension.name).alias(dimension.member), dimension.key)
     return rows
 
@@ -83,7 +84,9 @@ VIEWS = {
 }
 
 
-def create_views(warehouse: Warehouse, *names: str) -> None:
+def create_views(warehouse: Warehouse, *names: str) -> dict[str, DataFrame]:
     """Offer the named views, or all, to SQL in this session. They show the tables as of now."""
-    for name in names or VIEWS:
-        VIEWS[name](warehouse).createOrReplaceTempView(name)
+    views = {name: VIEWS[name](warehouse) for name in names or VIEWS}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return views

@@ -52,7 +52,7 @@ class DropFolder:
     def lines(self, kind: str) -> DataFrame:
         """Every line of the 'visits' or 'patients' files, headers and empty lines included.
 
-        A clinic's missing file is logged as a warning and stops nothing.
+        A file that one clinic lacks for a day that others delivered is a warning, not an error.
         """
         root, options = self._locate(kind)
         if not root.has():
@@ -114,7 +114,7 @@ class DropFolder:
     def _warn_about_missing(self, kind: str, files: list[str], depth: int) -> None:
         paths = [unquote(urlsplit(file).path).split("/")[depth + 1 :] for file in files]
         delivered = {(path[0], path[-1][:8]) for path in paths}
-        days = sorted({day for _, day in delivered if day.isdigit()})
+        days = sorted({day for _, day in delivered if _is_date(day)})
         for folder in self.layouts:
             missing = [day for day in days if (folder, day) not in delivered]
             if missing or not days:
@@ -122,6 +122,13 @@ class DropFolder:
                 logger.warning("the %s file of %s is missing for %s", kind, folder, when)
 
 
+def _is_date(text: str) -> bool:
+    try:
+        return f"{date.fromisoformat(text):%Y%m%d}" == text
+    except ValueError:
+        return False
+
+
 def _path_names(depth: int) -> Column:
     """The names in a file's URI that follow the first `depth`, which are the drop folder's."""
     relative = F.regexp_replace("file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")

@@ -100,10 +100,11 @@ def test_a_large_file_is_read_in_blocks_and_still_numbered_in_order(spark, tmp_p
 
 
 def test_missing_files_are_warnings(spark, tmp_path, caplog):
-    write_file(tmp_path / "harbor" / VISITS_FILE, "Time")
+    for name in (VISITS_FILE, "20251131Visits.csv"):
+        write_file(tmp_path / "harbor" / name, "Time")
     drops = DropFolder(spark, str(tmp_path))
     with caplog.at_level(logging.WARNING, "starward"):
-        assert (drops.lines("visits").count(), drops.lines("patients").count()) == (1, 0)
+        assert (drops.lines("visits").count(), drops.lines("patients").count()) == (2, 0)
         assert DropFolder(spark, str(tmp_path / "nowhere")).lines("visits").isEmpty()
     assert "the visits file of meadow is missing for 20251203" in caplog.text
     assert "the visits file of harbor" not in caplog.text
