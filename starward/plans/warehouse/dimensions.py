@@ -39,10 +39,11 @@ def sync_dimension(
     A key is never given twice, because the greatest one so far is published with the rows.
     """
     notes = {"last_key": 0, "member_count": 0, **table.notes}
-    merged = _merge(dimension, current_rows(table, dimension), source, run_date)
+    conformed = dimension.conform(source.withColumn("record", source_record(dimension.source)))
+    merged = _merge(dimension, current_rows(table, dimension), conformed, run_date)
     keyed = fill_keys(merged, dimension.key, dimension.id, notes["last_key"])
     draft = table.stage(
-        stack([keyed, _incomplete_rows(dimension, source, run_date)]),
+        stack([keyed, _incomplete_rows(dimension, conformed, run_date)]),
         inserted=F.expr("count_if(action = 'insert')"),
         updated=F.expr("count_if(action = 'update')"),
         last_key=F.expr(f"greatest(max({dimension.key}), {notes['last_key']})"),
@@ -70,20 +71,19 @@ def sync_dimension(
     return MergeCounts(measured["inserted"], measured["updated"], deleted, measured["reject_count"])
 
 
-def _merge(dimension: Dimension, stored: DataFrame, source: DataFrame, run_date: date) -> DataFrame:
+def _merge(dimension: Dimension, stored: DataFrame, rows: DataFrame, run_date: date) -> DataFrame:
     attributes = dimension.attribute_names
-    conformed = dimension.conform(source).select(dimension.id, *attributes, "is_complete")
+    wanted = rows.selectExpr(dimension.id, *attributes, "is_complete")
     roles = (dimension.id, dimension.key, attributes)
     if dimension.keeps_history:
-        return merge_versioning(stored, conformed, *roles, run_date)
-    return merge_overwriting(stored, conformed, *roles)
+        return merge_versioning(stored, wanted, *roles, run_date)
+    return merge_overwriting(stored, wanted, *roles)
 
 
-def _incomplete_rows(dimension: Dimension, source: DataFrame, run_date: date) -> DataFrame:
+def _incomplete_rows(dimension: Dimension, rows: DataFrame, run_date: date) -> DataFrame:
     lacks = " ".join(f"WHEN {name} IS NULL THEN 'no_{name}'" for name in dimension.attribute_names)
     return (
-        dimension.conform(source.withColumn("record", source_record(dimension.source)))
-        .where("NOT is_complete")
+        rows.where("NOT is_complete")
         .selectExpr(dimension.id, "record", f"CASE {lacks} END AS reason")
         .select(quarantine_entry(dimension.source, run_date).alias("reject"))
     )
