@@ -1,8 +1,8 @@
 """The roster as time on duty: hours, double bookings, staffing, and visits outside of it.
 
 A duty is a distinct doctor, clinic, date and shift. It lasts less than a day, so cutting duties at
-midnight turns every overlap question into an equi-join on the day. The lists made here hold kinds
-of shift, two per kind at most, and don't grow with the roster.
+midnight turns every overlap question into an equi-join on the day. The lists made here hold one
+doctor's kinds of shift or clinics on one day, and don't grow with the roster.
 """
 
 from collections.abc import Mapping

@@ -37,6 +37,7 @@ def test_from_landing_to_reports(spark, tmp_path, starward):
     assert code == 0 and "fact_visits synced: 2 inserted" in output
     assert "clinic_reports_2025-12-02/patient_visits" in output
     assert starward("check-warehouse --home @/home")[0] == 0
+    assert "fact_visits synced" in starward("run-job etl_daily_status --data @/home/warehouse")[1]
 
     statement = "SELECT sum(charge) AS charges FROM report_patient_visits"
     starward("query-warehouse --home @/home --output @/sum", statement)
