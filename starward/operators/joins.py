@@ -1,13 +1,20 @@
 """Joins that stay balanced when one key dominates, and broadcasts behind a size check."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starward.sources.frames import small_frame
+
 BROADCAST_BYTES = 64 << 20
+# A key is split into parts of about this share of an average shuffle partition,
+_PART_SHARE = 0.25
+# but never into parts of fewer rows than this.
+_LEAST_PART_ROWS = 50
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int, *, row_bytes: int) -> DataFrame:
@@ -15,6 +22,56 @@ def broadcast_if_few(rows: DataFrame, row_count: int, *, row_bytes: int) -> Data
     return F.broadcast(rows) if row_count * row_bytes <= BROADCAST_BYTES else rows
 
 
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a `lookup` with few rows per key, salting the keys that dominate `rows`.
+
+    A lookup that Spark knows to be small enough to broadcast is simply joined. Otherwise the keys
+    are counted first, in `counted` if that is a cheaper frame with the same keys as `rows`. The
+    rows of a heavy key, null included, are dealt into parts by the hash of `spread_by`, and its
+    lookup rows are repeated once per part. Unlike adaptive splitting, this goes by rows and not by
+    compressed bytes. `how` may be any join type that doesn't keep unmatched lookup rows.
+    """
+    parts = [] if _is_broadcastable(lookup) else _heavy_keys(counted or rows, on)
+    if not parts:
+        return rows.join(lookup, list(on), how)
+    heavy = small_frame(rows.sparkSession, parts, {"_heavy_key": "bigint", "_parts": "bigint"})
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(heavy), F.xxhash64(*on) == F.col("_heavy_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_heavy_key", "_parts")
+
+    part_count = F.expr("coalesce(_parts, 1L)")
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), part_count))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), part_count - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_broadcastable(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
+def _heavy_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash and number of parts of each key to split: at most four per shuffle partition."""
+    most_keys = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _PART_SHARE)
+    all_keys = Observation()
+    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().observe(all_keys, F.sum("count"))
+    largest = counts.orderBy(F.desc("count")).limit(most_keys).collect()
+    if not largest:
+        return []
+    part_rows = max(all_keys.get["sum(count)"] / most_keys, _LEAST_PART_ROWS)
+    return [(key, math.ceil(count / part_rows)) for key, count in largest if count > part_rows]
+
+
 def splittable_join(
     rows: DataFrame,
     summary: DataFrame,

@@ -38,6 +38,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into Parquet, which is compressed and can be read column by column."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     scratch_root(rows.sparkSession)
