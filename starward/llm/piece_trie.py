@@ -10,58 +10,95 @@ two neighbouring pieces in it (Berglund and van der Merwe, "Formalizing BPE Toke
 So the same search, allowed only such steps, finds the segmentation that the model was trained on.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
-from os.path import commonprefix
 
 # How much less than the rarest piece an unknown character scores.
 _UNKNOWN_PENALTY = 10
-_REMEMBERED_STEPS = 1 << 18
+_MOST_REMEMBERED = 1 << 20
+
+
+class _Memo(dict):
+    """The results of a function, each computed when it is first asked for."""
+
+    __slots__ = ("_function",)
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key: str):
+        return self.setdefault(key, self._function(key))
 
 
 class PieceTrie:
     """Segments words into the pieces of `scores`; a character that none covers stands alone."""
 
     def __init__(self, scores: dict[str, float], is_bpe: bool):
-        self._scores = scores
+        self._scores, self._is_bpe = scores, is_bpe
         self._unknown_score = min(scores.values(), default=0) - _UNKNOWN_PENALTY
-        self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._survive_merging) if is_bpe else None
+        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self._forget()
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word."""
-        # For each prefix of the current word: its forward score and the last piece of its path.
-        path, previous = [(0.0, "")], ""
+        if self._remembered > _MOST_REMEMBERED:
+            self._forget()
+        # For each prefix of the current word: its forward score, last piece and ways to go on.
+        path, previous, is_bpe = [(0.0, "", self._states[""][1])], "", self._is_bpe
         for word in sorted_words:
-            del path[len(commonprefix((previous, word))) + 1 :]
-            for end in range(len(path), len(word) + 1):
-                path.append(self._best_step(path, word, end))
-            pieces, end = [], len(word)
+            shared = 0
+            for old, new in zip(previous, word):
+                if old != new:
+                    break
+                shared += 1
+            del path[shared + 1 :]
+            onward = path[shared][2]
+            for character in word[shared:]:
+                steps, onward = onward[character]
+                best = -math.inf
+                for piece, size, score, may_follow in steps:
+                    forward, last, _ = path[-size]
+                    if forward + score > best and (not is_bpe or may_follow[last]):
+                        best, chosen = forward + score, piece
+                        if is_bpe:
+                            break
+                path.append((best, chosen, onward))
+            pieces, end, previous = [], len(word), word
             while end:
-                pieces.append(path[end][1])
-                end -= len(pieces[-1])
-            yield pieces[::-1]
-            previous = word
-
-    def _best_step(self, path: list[tuple[float, str]], word: str, end: int) -> tuple[float, str]:
-        best, start = None, end - 1
-        piece = word[start]
+                pieces.append(piece := path[end][1])
+                end -= len(piece)
+            pieces.reverse()
+            yield pieces
+
+    def _forget(self) -> None:
+        self._states, self._steps, self._remembered = _Memo(self._state), _Memo(self._step), 0
+
+    def _state(self, tail: str) -> tuple[list[tuple], _Memo]:
+        """The steps that can end a text, longest first, and its state after each next character.
+
+        `tail` is the text's longest ending that a piece begins with.
+        """
+        endings = (tail[start:] for start in range(len(tail)))
+        steps = [self._steps[end] for end in endings if end in self._scores or len(end) == 1]
+        return steps, _Memo(partial(self._next_state, tail))
+
+    def _next_state(self, tail: str, character: str) -> tuple[list[tuple], _Memo]:
+        self._remembered += 1
+        tail += character
+        while len(tail) > 1 and tail not in self._beginnings:
+            tail = tail[1:]
+        return self._states[tail]
+
+    def _step(self, piece: str) -> tuple[str, int, float, _Memo]:
         score = self._scores.get(piece, self._unknown_score)
-        while True:
-            if score is not None:
-                forward, last = path[start]
-                is_better = best is None or forward + score >= best[0]
-                if is_better and (not self._may_follow or self._may_follow(last, piece)):
-                    best = (forward + score, piece)
-            start -= 1
-            if start < 0 or (piece := word[start:end]) not in self._endings:
-                return best
-            score = self._scores.get(piece)
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging their characters, best and then leftmost first, gives these pieces."""
-        symbols = list(left + right)
+        return piece, len(piece), score, _Memo(partial(self._survives_after, piece))
+
+    def _survives_after(self, piece: str, last: str) -> bool:
+        """Whether merging their characters, best and then leftmost first, gives both pieces."""
+        self._remembered += 1
+        symbols = list(last + piece)
         while merges := [
             (-self._scores[pair], place)
             for place, pair in enumerate(map("".join, pairwise(symbols)))
@@ -69,4 +106,4 @@ class PieceTrie:
         ]:
             place = min(merges)[1]
             symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
+        return symbols == ([last, piece] if last else [piece])

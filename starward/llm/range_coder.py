@@ -14,7 +14,11 @@ import numpy as np
 _LANE_IDS = 512
 _SLOT_BITS = 20
 _TOTAL_BITS = 28
-_ORDER_2_BITS = 18
+_ORDER_2_BITS = 17
+# The model learns from every step at first, and later from one step in four.
+_EAGER_STEPS, _LEARNING_PERIOD = 32, 4
+# Four levels of trust in each of two guesses, and whether they agree.
+_STATES = 4 * 4 * 2
 _HASH_FACTOR = 0x9E3779B1
 _WORD = 1 << 32
 MAX_VOCABULARY = 1 << _SLOT_BITS - 1
@@ -28,13 +32,13 @@ def compress(ids: np.ndarray, vocabulary_size: int) -> bytes:
     model = _Mixture(vocabulary_size, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, _WORD**2 - 1, np.uint64)
     carry = np.zeros(lanes, bool)
-    words = np.zeros(lanes * (steps + 2), np.uint64)
-    cursor = np.arange(lanes) * (steps + 2)
+    # Row `i` has word `i` of every lane, with the carry into the word before it in bit 32.
+    words, cursor = np.zeros((steps + 2) * lanes, np.uint64), np.arange(lanes)
 
     def shift_out(ready: np.ndarray) -> None:
         place, value = cursor[ready], low[ready]
         words[place] = value >> 32 | carry[ready].astype(np.uint64) << 32
-        cursor[ready], low[ready], carry[ready] = place + 1, value << 32, False
+        cursor[ready], low[ready], carry[ready] = place + lanes, value << 32, False
         span[ready] <<= 32
 
     for symbols in padded.reshape(lanes, steps).T.copy():
@@ -48,8 +52,8 @@ def compress(ids: np.ndarray, vocabulary_size: int) -> bytes:
     for _ in range(2):
         shift_out(np.arange(lanes))
 
-    sizes = cursor - np.arange(lanes) * (steps + 2)
-    words = words.reshape(lanes, steps + 2)[np.arange(steps + 2) < sizes[:, None]]
+    sizes = cursor // lanes
+    words = words.reshape(-1, lanes)[: sizes.max()].T[np.arange(sizes.max()) < sizes[:, None]]
     while len(overflowing := np.flatnonzero(words >= _WORD)):
         words[overflowing] -= _WORD
         words[overflowing - 1] += 1
@@ -100,7 +104,7 @@ class _Mixture:
         self._table = np.zeros(vocabulary_size + (1 << _ORDER_2_BITS), np.int32)
         self._contexts = np.repeat([[0], [vocabulary_size]], lanes, axis=1)
         # Per state of the guesses: how often it arose, and how much of that each order explained.
-        self._seen, self._explained = np.full(32, 4.0), np.ones((2, 32))
+        self._seen, self._explained = np.full(_STATES, 4.0), np.ones((2, _STATES))
         self._set_frequencies()
         self._set_weights()
         self._predict()
@@ -126,27 +130,33 @@ class _Mixture:
         start = self._cumulative.take(index) * self._scale + below[0] + below[1]
         width = self._frequency.take(index) * self._scale + won[0] + won[1]
 
-        # A right guess gains trust, a wrong one loses it, and one without any is replaced.
-        trust = np.minimum(self._trust + is_hit + is_hit - 1, 3)
-        guesses = self._guesses + (symbols - self._guesses & trust >> 31)
-        self._table[self._contexts.ravel()] = (guesses << 2 | np.maximum(trust, 0)).ravel()
+        self._step += 1
+        if self._step <= _EAGER_STEPS or self._step % _LEARNING_PERIOD == 0:
+            self._revise_guesses(symbols, is_hit)
+            self._revise_mixture(symbols, won, width)
         pair = (self._contexts[0] * _HASH_FACTOR >> 14) + index & (1 << _ORDER_2_BITS) - 1
         self._contexts[1], self._contexts[0] = len(self._counts) + pair, index
+        self._predict()
+        return start.astype(np.uint64), width.astype(np.uint64)
 
-        # Weights and frequencies settle quickly, so they are revised less and less often.
-        self._step += 1
-        self._uncounted.append(index)
+    def _revise_guesses(self, symbols: np.ndarray, is_hit: np.ndarray) -> None:
+        """A right guess gains trust, a wrong one loses it, and one without any is replaced."""
+        trust = np.minimum(self._trust + 2 * is_hit.astype(np.int32) - 1, 3)
+        guesses = np.where(trust < 0, symbols, self._guesses)
+        self._table[self._contexts.ravel()] = (guesses << 2 | np.maximum(trust, 0)).ravel()
+
+    def _revise_mixture(self, symbols: np.ndarray, won: np.ndarray, width: np.ndarray) -> None:
+        """Credit each order with its share of the symbols' probability, and count the symbols."""
+        self._uncounted.append(symbols)
         is_doubling = self._step.bit_count() == 1
-        if is_doubling or self._step % 16 == 0:
-            self._seen += np.bincount(self._state, minlength=32)
-            self._explained += [np.bincount(self._state, share, 32) for share in won / width]
+        if is_doubling or self._step % _EAGER_STEPS == 0:
+            self._seen += np.bincount(self._state, minlength=_STATES)
+            self._explained += [np.bincount(self._state, share, _STATES) for share in won / width]
             self._set_weights()
-        if is_doubling:
+        if is_doubling and self._step < _LANE_IDS:
             self._counts += np.bincount(np.concatenate(self._uncounted), None, len(self._counts))
             self._uncounted = []
             self._set_frequencies()
-        self._predict()
-        return start.astype(np.uint64), width.astype(np.uint64)
 
     def _predict(self) -> None:
         entries = self._table.take(self._contexts)

@@ -99,8 +99,8 @@ class _PieceModel:
                 ids += self._ids.get(piece) or self._fallback_ids(piece)
             bounds.append(len(ids))
         in_order = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-        per_word = in_order.take(np.argsort(order)).take(numbered.indices)
-        return self._merge_unknowns(join_lists(per_word, words.bounds))
+        ranks = pc.take(np.argsort(order), numbered.indices)
+        return self._merge_unknowns(join_lists(in_order, ranks, words.bounds))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten()

@@ -17,7 +17,7 @@ _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 24
 # First bytes of characters that are surely neither white space nor the start of a special token.
 _STARTS_WORD = np.isin(range(256), [*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1)])
-_LATIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_LATIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLING = np.arange(256, dtype="<u2")
@@ -57,7 +57,7 @@ class TokenEncoder:
         content, bounds = utf8_bytes(texts)
         words = cut_words(content, bounds, _safe_cuts(content))
         numbered = words.values.dictionary_encode()
-        return join_lists(self._word_ids(numbered.dictionary).take(numbered.indices), words.bounds)
+        return join_lists(self._word_ids(numbered.dictionary), numbered.indices, words.bounds)
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -86,26 +86,30 @@ class TokenEncoder:
         return pa.array([np.array(each, np.int32).tobytes() for each in ids], pa.binary())
 
     def _encode_latin(self, words: pa.Array) -> pa.Array:
-        """The tokenizer wouldn't split such words, so they go straight to its merges, in groups."""
+        """Send plain words straight to the merges, in groups, and check that none joined two."""
         content, bounds = utf8_bytes(words)
         spelled = _SPELLING[content].tobytes().decode("utf-16-le")
         cuts = bounds[::_WORDS_PER_CALL].tolist()
         groups = (spelled[start:end] for start, end in zip(cuts, [*cuts[1:], None]))
         encodings = (self._merges_only.encode_batch_fast([group])[0].ids for group in groups)
         ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        offsets = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), bounds).astype(np.int32)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        splits = np.append(bounds, np.flatnonzero(content == ord("\n")) + 1)
+        if not np.isin(splits, token_bounds, kind="table").all():
+            return self._encode_each(words)
+        offsets = 4 * np.searchsorted(token_bounds, bounds).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
-    """Mark the last blank before a word, and a comma or full stop after an ASCII letter."""
+    """Mark the last blank before a word, and a comma or full stop after a Latin-1 letter."""
     is_cut = np.zeros(len(content), bool)
-    before, after = content[:-1], content[1:]
-    blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
-    is_cut[blanks] = _STARTS_WORD[after[blanks]]
-    is_letter = (before | 0x20) - ord("a") < 26
-    is_cut[1:] |= is_letter & ((after == ord(",")) | (after == ord(".")))
+    blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    is_cut[blanks] = _STARTS_WORD[content[blanks + 1]]
+    signs = np.flatnonzero((content[2:] == ord(",")) | (content[2:] == ord("."))) + 2
+    first, last = content[signs - 2], content[signs - 1] | 0x20
+    is_cut[signs] = (last - ord("a") < 26) | (first == 0xC3) & (last != "÷".encode()[1])
     return is_cut
 
 

@@ -63,9 +63,14 @@ def cut_words(content: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray)
     return Words(cut_bytes(content, cuts), np.searchsorted(cuts, bounds))
 
 
-def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
-    """Concatenate the lists between consecutive `bounds`."""
-    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+def join_lists(lists: pa.ListArray, picks: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """For each run of `picks` between consecutive `bounds`, the picked lists end to end."""
+    offsets, picks = lists.offsets.to_numpy(), np.asarray(picks, np.intp)
+    sizes = np.diff(offsets).take(picks)
+    ends = bounds_of(sizes).astype(np.int32)
+    places = np.repeat(offsets.take(picks) - ends[:-1], sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    return pa.ListArray.from_arrays(ends[bounds], lists.values.take(places))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
