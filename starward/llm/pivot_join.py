@@ -12,8 +12,9 @@ rest must agree. A crowded cell is divided again by its open families, so no lin
 large group is compared with itself.
 """
 
+import json
 import random
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,15 @@ _FAMILY_MASKS = (0b1011, 0b1101, 0b1110)
 _FREE_PIVOTS = 15
 
 
+def _signed(bits: int) -> int:
+    return int.from_bytes(bits.to_bytes(8), signed=True)
+
+
 def _draw_pivots() -> list[int]:
     draw = random.Random(0)
     origin, *free = (draw.getrandbits(64) for _ in range(1 + _FREE_PIVOTS))
-    related = [origin ^ mask << 4 * family for family in range(_FAMILIES) for mask in _FAMILY_MASKS]
-    return [int.from_bytes(pivot.to_bytes(8), signed=True) for pivot in (origin, *related, *free)]
+    related = [origin ^ mask << 4 * family for mask in _FAMILY_MASKS for family in range(_FAMILIES)]
+    return [_signed(pivot) for pivot in (origin, *related, *free)]
 
 
 PIVOTS = _draw_pivots()
@@ -47,47 +52,55 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, cell_limit: int = 25
     """
     if not 0 <= max_distance < _FAMILIES:
         raise ValueError(f"max_distance must be from 0 to {_FAMILIES - 1}")
-    distances = (F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)) for pivot in PIVOTS)
-    coordinates = F.array(*distances).cast("array<tinyint>").alias("distances")
-    table = scratch_table(fingerprints.select("fingerprint", coordinates), "pivot-distances")
-
-    everything = (1 << _FAMILIES) - 1
-    members, open_sets, pairs = table.withColumn("open", F.lit(everything)), {everything}, []
+    table = scratch_table(_distance_table(fingerprints), "pivot-distances")
+    # A set of families is the mask of their bits.
+    members, open_sets, pairs = table.withColumn("open", F.expr("-1L")), {2**64 - 1}, []
     while True:
-        narrowings = [(old, new) for old in open_sets for new in _narrowed(old, max_distance)]
-        cells, open_sets = _divide(members, narrowings), {new for _, new in narrowings}
+        narrowings = {old: _narrowed(old, max_distance) for old in open_sets}
+        cells, open_sets = _divide(members, narrowings), set(chain(*narrowings.values()))
         counts = cells.groupBy("cell", "open").count().where("count > 1")
-        is_crowded = (F.col("count") > cell_limit) & (F.bit_count("open") > max_distance)
+        is_crowded = (F.col("count") > cell_limit) & (F.bit_count("open") > 4 * max_distance)
         shared = scratch_table(counts.select("cell", is_crowded.alias("crowded")), "pivot-cells")
         placed = scratch_table(
             balanced_join(cells, shared, ["cell"], spread_by=["fingerprint"]), "pivot-members"
         )
         pairs.append(_verified_pairs(placed.where("NOT crowded"), max_distance))
-        members = placed.where("crowded").select("fingerprint", "distances", "open")
+        members = placed.where("crowded").select(*members.columns)
         if members.isEmpty():
             return stack(pairs).distinct()
 
 
+def _distance_table(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint's `distances`, and the families' coordinates less the origin's.
+
+    Those `offsets` are from -3 to 3. The first, second and third of each family are packed into
+    three numbers, at the place of the family's bits.
+    """
+    distances = (F.bit_count(F.col("fingerprint").bitwiseXOR(pivot)) for pivot in PIVOTS)
+    offsets = f"""transform(sequence(0, {len(_FAMILY_MASKS) - 1}), member -> aggregate(
+        reverse(slice(distances, 2 + member * {_FAMILIES}, {_FAMILIES})),
+        0L, (packed, distance) -> shiftleft(packed, 4) | (distance - distances[0] + 3)))"""
+    coordinates = F.array(*distances).cast("array<tinyint>").alias("distances")
+    return fingerprints.select("fingerprint", coordinates).withColumn("offsets", F.expr(offsets))
+
+
 def _narrowed(open_set: int, max_distance: int) -> list[int]:
     """Subsets of the open families, one of which covers any `max_distance` of them."""
-    families = [1 << family for family in range(_FAMILIES) if open_set >> family & 1]
+    families = [0xF << 4 * family for family in range(_FAMILIES) if open_set >> 4 * family & 1]
     count = min(max_distance + 2, len(families))
     groups = [sum(families[first::count]) for first in range(count)]
     return [sum(chosen) for chosen in combinations(groups, max_distance)]
 
 
-def _divide(members: DataFrame, narrowings: list[tuple[int, int]]) -> DataFrame:
+def _divide(members: DataFrame, narrowings: dict[int, list[int]]) -> DataFrame:
     """Put each member into one `cell` for each way to narrow its open families."""
-    ways = small_frame(members.sparkSession, narrowings, {"open": "int", "narrowed": "int"})
-    closed_coordinates = (
-        f"if(bit_get(narrowed, {i // len(_FAMILY_MASKS)}) = 0, distances[{i + 1}] - distances[0], 0)"
-        for i in range(_FAMILIES * len(_FAMILY_MASKS))
-    )
-    return members.join(F.broadcast(ways), "open").selectExpr(
-        "fingerprint",
-        "distances",
-        "narrowed AS open",
-        f"xxhash64(open, narrowed, {', '.join(closed_coordinates)}) AS cell",
+    listed = {_signed(old): list(map(_signed, new)) for old, new in narrowings.items()}
+    ways = F.from_json(F.lit(json.dumps(listed)), "map<string, array<long>>")
+    closed = (F.expr(f"offsets[{member}] & ~narrowed") for member in range(len(_FAMILY_MASKS)))
+    return (
+        members.withColumn("narrowed", F.explode(ways[F.col("open").cast("string")]))
+        .withColumns({"cell": F.xxhash64("open", "narrowed", *closed), "open": F.col("narrowed")})
+        .drop("narrowed")
     )
 
 
