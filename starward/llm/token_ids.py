@@ -55,7 +55,7 @@ class TokenEncoder:
         if not self._can_cut:
             return pa.array(map(self._encode_one, texts.to_pylist()), pa.list_(pa.int32()))
         content, bounds = utf8_bytes(texts)
-        words = cut_words(content, bounds, _safe_cuts(content))
+        words = cut_words(content, bounds, _safe_cuts(content, bounds))
         numbered = words.values.dictionary_encode()
         return join_lists(self._word_ids(numbered.dictionary), numbered.indices, words.bounds)
 
@@ -102,7 +102,7 @@ class TokenEncoder:
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
-def _safe_cuts(content: np.ndarray) -> np.ndarray:
+def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mark the last blank before a word, and a comma or full stop after a Latin-1 letter."""
     is_cut = np.zeros(len(content), bool)
     blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
@@ -110,6 +110,8 @@ def _safe_cuts(content: np.ndarray) -> np.ndarray:
     signs = np.flatnonzero((content[2:] == ord(",")) | (content[2:] == ord("."))) + 2
     first, last = content[signs - 2], content[signs - 1] | 0x20
     is_cut[signs] = (last - ord("a") < 26) | (first == 0xC3) & (last != "÷".encode()[1])
+    # No word follows the last byte of a text, whatever the next text starts with.
+    is_cut[bounds[bounds > 0] - 1] = False
     return is_cut
 
 
