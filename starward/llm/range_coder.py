@@ -15,8 +15,7 @@ _LANE_IDS = 512
 _SLOT_BITS = 20
 _TOTAL_BITS = 28
 _ORDER_2_BITS = 17
-# The model learns from every step at first, and later from one step in four.
-_EAGER_STEPS, _LEARNING_PERIOD = 32, 4
+_STEPS_PER_REWEIGHTING = 16
 # Four levels of trust in each of two guesses, and whether they agree.
 _STATES = 4 * 4 * 2
 _HASH_FACTOR = 0x9E3779B1
@@ -98,7 +97,7 @@ class _Mixture:
     def __init__(self, vocabulary_size: int, lanes: int):
         if not 0 < vocabulary_size <= MAX_VOCABULARY:
             raise ValueError(f"the vocabulary must have 1 to {MAX_VOCABULARY} ids")
-        self._step, self._uncounted = 0, []
+        self._step = 0
         self._counts = np.zeros(vocabulary_size, np.int64)
         # Per context, a guess with its trust in the two lowest bits. Order 2 is hashed.
         self._table = np.zeros(vocabulary_size + (1 << _ORDER_2_BITS), np.int32)
@@ -130,10 +129,8 @@ class _Mixture:
         start = self._cumulative.take(index) * self._scale + below[0] + below[1]
         width = self._frequency.take(index) * self._scale + won[0] + won[1]
 
-        self._step += 1
-        if self._step <= _EAGER_STEPS or self._step % _LEARNING_PERIOD == 0:
-            self._revise_guesses(symbols, is_hit)
-            self._revise_mixture(symbols, won, width)
+        self._revise_guesses(symbols, is_hit)
+        self._revise_mixture(index, won, width)
         pair = (self._contexts[0] * _HASH_FACTOR >> 14) + index & (1 << _ORDER_2_BITS) - 1
         self._contexts[1], self._contexts[0] = len(self._counts) + pair, index
         self._predict()
@@ -147,15 +144,14 @@ class _Mixture:
 
     def _revise_mixture(self, symbols: np.ndarray, won: np.ndarray, width: np.ndarray) -> None:
         """Credit each order with its share of the symbols' probability, and count the symbols."""
-        self._uncounted.append(symbols)
+        self._step += 1
+        np.add.at(self._counts, symbols, 1)
         is_doubling = self._step.bit_count() == 1
-        if is_doubling or self._step % _EAGER_STEPS == 0:
+        if is_doubling or self._step % _STEPS_PER_REWEIGHTING == 0:
             self._seen += np.bincount(self._state, minlength=_STATES)
             self._explained += [np.bincount(self._state, share, _STATES) for share in won / width]
             self._set_weights()
         if is_doubling and self._step < _LANE_IDS:
-            self._counts += np.bincount(np.concatenate(self._uncounted), None, len(self._counts))
-            self._uncounted = []
             self._set_frequencies()
 
     def _predict(self) -> None:
