@@ -70,7 +70,8 @@ def _load(content: bytes) -> "_PieceModel":
 class _PieceModel:
     def __init__(self, model: SentencePieceProcessor):
         self._normalize, self._unknown_id = model.normalize, model.unk_id()
-        self._added_prefix = " " if model.normalize("a").startswith(MARK) else ""
+        self._added_prefix = model.normalize("a").removesuffix("a")
+        self._trims = model.normalize(" a") == model.normalize("a")
         self._ids, self._byte_ids, scores, surfaces = {}, {}, {}, []
         for number, piece in enumerate(model.id_to_piece(list(range(len(model))))):
             if model.is_byte(number):
@@ -79,7 +80,7 @@ class _PieceModel:
             elif model.is_control(number) or model.is_unknown(number):
                 surfaces.append(model.decode([number]).encode())
             else:
-                surfaces.append(piece.replace(MARK, " ").encode())
+                surfaces.append(piece.encode())
                 if not model.is_unused(number):
                     self._ids[piece], scores[piece] = [number], model.get_score(number)
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in scores):
@@ -112,7 +113,8 @@ class _PieceModel:
         return pa.array([content and self._text(content) for content in contents], pa.string())
 
     def _text(self, content: bytes) -> str:
-        return content.decode(errors="replace").removeprefix(self._added_prefix)
+        marked = content.decode(errors="replace").removeprefix(self._added_prefix)
+        return (marked.lstrip(MARK) if self._trims else marked).replace(MARK, " ")
 
     def _fallback_ids(self, character: str) -> list[int]:
         return [self._byte_ids.get(byte, self._unknown_id) for byte in character.encode()]
