@@ -11,8 +11,9 @@ penalty is a few more training rows, and needs no optimizer of its own.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starward.scratch import scratch_table
-from starward.sources.frames import small_frame
+from starward.sources.frames import small_frame, stack
 
 # Groups of words that can stand for one another without making a sentence more or less toxic.
 IDENTITY_TERMS = (
@@ -38,66 +39,95 @@ IDENTITY_TERMS = (
 
 # Every text has this term, so its weight is the intercept, and it cancels in a difference.
 _ALWAYS = ""
-_STEM_SIZES = (5, 7)
-# The G statistic that chance exceeds once in a thousand terms.
-_LEAST_ASSOCIATION = 10.83
+# A text has this term if it has any of the model's lexicon.
+_ANY_INSULT = "*"
+_STEM_SIZES = (4, 6)
+# The G statistic that chance exceeds for one term in a hundred.
+_LEAST_ASSOCIATION = 6.63
+_LEXICON_WEIGHT, _LEXICON_RATE = 0.5, 0.8
 _ROWS_PER_FITTING_TASK = 200_000
 
 
+class ToxicityModel(NamedTuple):
+    """The weights of terms, and the terms that nearly always make a text toxic."""
+
+    weights: dict[str, float]
+    lexicon: list[str]
+
+
 def train_toxicity_model(
     labelled: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 20.0,
     sparsity: float = 0.5,
-    vocabulary_size: int = 5000,
-) -> dict[str, float]:
-    """The weights of terms, fitted on all rows of `text` and `toxic` whose label is 0 or 1.
-
-    The fit sees the identity terms and the `vocabulary_size` terms that tell most about the label.
-    Against a weight of 1 for a labelled row, each mention of an identity carries `pairing_weight`
-    and the L1 norm `sparsity`. A null text is empty, and a repeated row counts again. With no rows,
-    or one class, the model gives every text the same score.
+    vocabulary_size: int = 3000,
+) -> ToxicityModel:
+    """Fit on all rows of `text` and `toxic` whose label is 0 or 1.
+
+    The fit sees the identity terms and the `vocabulary_size` terms most tied to toxic texts. Against
+    a weight of 1 for a labelled row, each mention of an identity carries `pairing_weight` and the L1
+    norm `sparsity`. Insults come in groups and so share their weight; to let one suffice, a second
+    fit also sees whether a text has any that the first relied on.
+
+    A null text is empty, and a repeated row counts again. With no rows, or only harmless ones, the
+    model finds nothing toxic.
     """
     examples = labelled.where("toxic IN (0, 1)").selectExpr("text", "double(toxic) AS label")
-    terms = examples.select("label", _terms(_words("text")).alias("terms"))
-    peer_terms = (_term_list(word) for word in chain.from_iterable(identity_terms))
-    vocabulary = sorted({_ALWAYS, *_telling_terms(terms, vocabulary_size), *chain(*peer_terms)})
+    rates = _telling_terms(examples, vocabulary_size)
+    identities = {word[:size] for word in chain(*identity_terms) for size in (None, *_STEM_SIZES)}
+    vocabulary = sorted({_ALWAYS, _ANY_INSULT, *rates, *identities})
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
 
+    def made_up(*rows: tuple[float, list[str], float]) -> DataFrame:
+        columns = {"label": "double", "terms": "array<string>", "weight": "double"}
+        return small_frame(labelled.sparkSession, rows, columns)
+
+    observed = examples.select("label", _known_terms(vocabulary), F.lit(1.0).alias("weight"))
     # Empty texts of both labels keep the fit defined, and leaning to harmless, on any input.
-    prior = small_frame(
-        labelled.sparkSession,
-        [(0.0, [_ALWAYS], 3.0), (1.0, [_ALWAYS], 1.0)],
-        {"label": "double", "terms": "array<string>", "weight": "double"},
-    )
-    observed = vectorizer.transform(terms.withColumn("weight", F.lit(1.0)).unionByName(prior))
+    prior = made_up((0.0, [_ALWAYS], 3.0), (1.0, [_ALWAYS], 1.0))
     penalties = _penalty_rows(swap_identities(examples, identity_terms), vocabulary, pairing_weight)
-    rows = scratch_table(observed.drop("terms").unionByName(penalties), "toxicity-examples")
+    rows = scratch_table(stack([observed, prior, penalties]), "toxicity-examples")
     row_count, total_weight = rows.agg(F.count("*"), F.sum("weight")).first()
-    classifier = LogisticRegression(
+    # Spark ML ignores a feature that never varies, as the intercept's would. This row varies it,
+    # and costs the same whatever the weights.
+    rows = stack([rows, made_up((0.0, [], total_weight))])
+    regression = LogisticRegression(
         weightCol="weight",
-        regParam=sparsity / total_weight,
+        regParam=sparsity / (2 * total_weight),
         elasticNetParam=1.0,
         fitIntercept=False,
         standardization=False,
-        maxIter=60,
-        tol=1e-5,
-    ).fit(rows.coalesce(math.ceil(row_count / _ROWS_PER_FITTING_TASK)))
-    weights = classifier.coefficients.toArray().tolist()
-    return {term: weight for term, weight in zip(vocabulary, weights) if weight or term == _ALWAYS}
+        maxIter=40,
+    )
+
+    def fit(lexicon: list[str]) -> ToxicityModel:
+        terms = _with_any_insult(F.coalesce("terms", F.array()), lexicon)
+        vectors = vectorizer.transform(rows.withColumn("terms", terms))
+        vectors = vectors.withColumn("features", F.coalesce("difference", "features"))
+        fitted = regression.fit(vectors.coalesce(math.ceil(row_count / _ROWS_PER_FITTING_TASK)))
+        weights = zip(vocabulary, fitted.coefficients.toArray().tolist())
+        return ToxicityModel({term: weight for term, weight in weights if weight}, lexicon)
+
+    relied_on = {term for term, weight in fit([]).weights.items() if weight >= _LEXICON_WEIGHT}
+    return fit(sorted(it for it in relied_on - identities if rates.get(it, 0) >= _LEXICON_RATE))
 
 
-def score_toxicity(docs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the text is toxic.
 
     Terms count once, so an insult isn't diluted by a long text. A null or empty text gets the score
     of a text without any known term. Each row is read whole and by itself, so ids may be null or
     repeated, and no rows give no rows.
     """
-    weight_of = F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")
-    known = F.filter(_forms(_words("text")), lambda term: term.isin(list(weights)))
-    logit = F.aggregate(F.array_distinct(known), F.lit(0.0), lambda sum_, t: sum_ + weight_of[t])
-    return docs.withColumn("score", F.round(1 / (1 + F.exp(-logit)), 6))
+    weight_of = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
+    logit = F.aggregate(
+        _with_any_insult(F.col("terms"), model.lexicon),
+        F.lit(0.0),
+        lambda so_far, term: so_far + F.zeroifnull(weight_of[term]),
+    )
+    terms = _known_terms([*model.weights, *model.lexicon])
+    rows = docs.drop("score").select(F.struct("*").alias("row"), terms)
+    return rows.select("row.*", F.round(1 / (1 + F.exp(-logit)), 6).alias("score"))
 
 
 def swap_identities(docs: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
@@ -109,8 +139,8 @@ def swap_identities(docs: DataFrame, identity_terms: Sequence[Sequence[str]]) ->
     swaps = small_frame(
         docs.sparkSession, pairs, {"term": "string", "peer": "string", "share": "double"}
     )
-    known = F.lit(sorted({term for term, _, _ in pairs})).cast("array<string>")
-    mentioning = docs.where(F.size(F.array_intersect(_words("text"), known)) > 0)
+    known = _literal({term for term, _, _ in pairs})
+    mentioning = docs.where(F.arrays_overlap(_words("text"), known))
     sentences = mentioning.select(F.explode(F.split("text", r"[.!?\n]")).alias("sentence"))
     mentions = sentences.select(_words("sentence").alias("words")).withColumn(
         "term", F.explode(F.array_intersect("words", known))
@@ -133,27 +163,35 @@ def _forms(words: Column) -> Column:
     return F.flatten(forms)
 
 
-def _terms(words: Column) -> Column:
-    return F.array_distinct(_forms(words))
+def _known_terms(vocabulary: list[str]) -> Column:
+    known = F.filter(_forms(_words("text")), lambda term: term.isin(vocabulary))
+    return F.array_distinct(known).alias("terms")
+
+
+def _with_any_insult(terms: Column, lexicon: list[str]) -> Column:
+    has_any = F.arrays_overlap(terms, _literal(lexicon))
+    return F.when(has_any, F.array_append(terms, _ANY_INSULT)).otherwise(terms)
 
 
-def _term_list(word: str) -> list[str]:
-    return [word, *(word[:size] for size in _STEM_SIZES)]
+def _literal(terms: Iterable[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(sorted(terms))), "array<string>")
 
 
-def _telling_terms(terms: DataFrame, limit: int) -> list[str]:
-    """The terms whose rate of toxic texts departs most from that of all texts, by the G-test."""
-    by_term = terms.select("label", F.explode_outer("terms").alias("term")).groupBy("term")
+def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms most tied to toxic texts by the G-test, each with a cautious rate of those."""
+    terms = F.explode(F.array_distinct(_forms(_words("text"))))
+    by_term = examples.select("label", terms.alias("term")).groupBy("term")
     counted = by_term.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    counts = scratch_table(counted.where("n > 1"), "toxicity-terms")
+    counts = scratch_table(counted.where("toxic > 1"), "toxicity-terms")
     overall = counts.where(F.col("term") == _ALWAYS).first()
-    if not overall or overall.toxic in (0, overall.n):
-        return []
+    if not overall or overall.toxic == overall.n:
+        return {}
     rate, n, toxic = overall.toxic / overall.n, F.col("n"), F.col("toxic")
     cells = ((toxic, n * rate), (n - toxic, n * (1 - rate)))
     association = 2 * sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in cells)
-    telling = counts.where(association >= _LEAST_ASSOCIATION).orderBy(association.desc(), "term")
-    return [row.term for row in telling.take(limit)]
+    telling = counts.where((toxic > n * rate) & (association >= _LEAST_ASSOCIATION))
+    strongest = telling.orderBy(association.desc(), "term").take(limit)
+    return {row.term: row.toxic / (row.n + 1) for row in strongest}
 
 
 def _penalty_rows(pairs: DataFrame, vocabulary: list[str], pairing_weight: float) -> DataFrame:
@@ -164,12 +202,12 @@ def _penalty_rows(pairs: DataFrame, vocabulary: list[str], pairing_weight: float
         signs = dict.fromkeys(lost, 1.0) | dict.fromkeys(gained, -1.0)
         return SparseVector(len(index), {index[t]: sign for t, sign in signs.items() if t in index})
 
-    before, after = _terms(F.col("words")), _terms(F.col("swapped"))
+    before, after = _forms(F.col("words")), _forms(F.col("swapped"))
     changes = pairs.groupBy(
         F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("gained")
     ).agg((F.sum("share") * pairing_weight / 2).alias("weight"))
     return changes.select(
-        difference("lost", "gained").alias("features"),
+        difference("lost", "gained").alias("difference"),
         "weight",
         F.explode(F.lit([0.0, 1.0])).alias("label"),
     )
