@@ -42,8 +42,8 @@ _ALWAYS = ""
 # A text has this term if it has any of the model's lexicon.
 _ANY_INSULT = "*"
 _STEM_SIZES = (4, 6)
-# The G statistic that chance exceeds for one term in a hundred.
-_LEAST_ASSOCIATION = 6.63
+# The G statistics that chance exceeds for one term in a hundred, and in twenty million.
+_LEAST_ASSOCIATION, _LEXICON_ASSOCIATION = 6.63, 30
 _LEXICON_WEIGHT, _LEXICON_RATE = 0.5, 0.8
 _ROWS_PER_FITTING_TASK = 200_000
 
@@ -73,9 +73,9 @@ def train_toxicity_model(
     model finds nothing toxic.
     """
     examples = labelled.where("toxic IN (0, 1)").selectExpr("text", "double(toxic) AS label")
-    rates = _telling_terms(examples, vocabulary_size)
+    telling, sure = _telling_terms(examples, vocabulary_size)
     identities = {word[:size] for word in chain(*identity_terms) for size in (None, *_STEM_SIZES)}
-    vocabulary = sorted({_ALWAYS, _ANY_INSULT, *rates, *identities})
+    vocabulary = sorted({_ALWAYS, _ANY_INSULT, *telling, *identities})
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
 
     def made_up(*rows: tuple[float, list[str], float]) -> DataFrame:
@@ -109,7 +109,7 @@ def train_toxicity_model(
         return ToxicityModel({term: weight for term, weight in weights if weight}, lexicon)
 
     relied_on = {term for term, weight in fit([]).weights.items() if weight >= _LEXICON_WEIGHT}
-    return fit(sorted(it for it in relied_on - identities if rates.get(it, 0) >= _LEXICON_RATE))
+    return fit(sorted(relied_on & sure - identities))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -177,8 +177,8 @@ def _literal(terms: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(sorted(terms))), "array<string>")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The terms most tied to toxic texts by the G-test, each with a cautious rate of those."""
+def _telling_terms(examples: DataFrame, limit: int) -> tuple[set[str], set[str]]:
+    """The terms most tied to toxic texts by the G-test, and those that leave little doubt."""
     terms = F.explode(F.array_distinct(_forms(_words("text"))))
     by_term = examples.select("label", terms.alias("term")).groupBy("term")
     counted = by_term.agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
@@ -190,8 +190,9 @@ def _telling_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     cells = ((toxic, n * rate), (n - toxic, n * (1 - rate)))
     association = 2 * sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in cells)
     telling = counts.where((toxic > n * rate) & (association >= _LEAST_ASSOCIATION))
-    strongest = telling.orderBy(association.desc(), "term").take(limit)
-    return {row.term: row.toxic / (row.n + 1) for row in strongest}
+    is_sure = (association >= _LEXICON_ASSOCIATION) & (toxic >= _LEXICON_RATE * (n + 1))
+    strongest = telling.withColumn("sure", is_sure).orderBy(association.desc(), "term").take(limit)
+    return {row.term for row in strongest}, {row.term for row in strongest if row.sure}
 
 
 def _penalty_rows(pairs: DataFrame, vocabulary: list[str], pairing_weight: float) -> DataFrame:
