@@ -13,6 +13,14 @@ class IntegrityError(Exception):
     """Rows break a rule of the table that they were meant for."""
 
 
+class RowsInUse(IntegrityError):
+    """Rows can't be deleted, because others point at them."""
+
+    def __init__(self, count: int):
+        super().__init__(f"the source has lost {count} rows that facts use")
+        self.count = count
+
+
 def lacks_any(columns: Sequence[str]) -> str:
     """The SQL condition that any of the columns is null."""
     return " OR ".join(f"{name} IS NULL" for name in columns)
@@ -40,11 +48,16 @@ def dangling_ids(rows: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame
 
     Ids are counted before they are joined, so a dominant one costs no more than any other.
     """
+    return unknown_ids(id_counts(rows, list(targets)), targets)
+
+
+def unknown_ids(counted: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of `id_counts` whose `id` is missing from the target of their `column_name`."""
     known = stack(
         target.selectExpr(f"'{name}' AS column_name", f"{name} AS id")
         for name, target in targets.items()
     )
-    return id_counts(rows, list(targets)).join(known, ["column_name", "id"], "left_anti")
+    return counted.join(known, ["column_name", "id"], "left_anti")
 
 
 @dataclass(frozen=True)

@@ -43,9 +43,10 @@ def balanced_join(
     if not parts:
         return rows.join(lookup, list(on), how)
     heavy = small_frame(rows.sparkSession, parts, {"_heavy_key": "bigint", "_parts": "bigint"})
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(heavy), F.xxhash64(*on) == F.col("_heavy_key"), "left")
+        marked = side.join(F.broadcast(heavy), key == F.col("_heavy_key"), "left")
         return marked.withColumn("_salt", salt).drop("_heavy_key", "_parts")
 
     part_count = F.expr("coalesce(_parts, 1L)")

@@ -1,25 +1,26 @@
 """Surrogate keys for the rows that a merge inserts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _LANES_PER_PARTITION = 4
 
 
-def fill_keys(rows: DataFrame, key: str, natural_id: str, last_key: int) -> DataFrame:
+def fill_keys(rows: DataFrame, key: str, identity: Sequence[str], last_key: int) -> DataFrame:
     """Give every row whose `key` is null a new key above `last_key`; other keys stay.
 
-    Ids are hashed into lanes, and each of n lanes hands out every n-th number. That takes one
-    shuffle and no coordination, and a retried task gives the same keys again. Like an identity
-    column it may leave gaps; `ordered.number_rows` leaves none, at the price of a sort.
+    Only those rows are shuffled. They are hashed into lanes by their `identity`, and each of n
+    lanes hands out every n-th number, so a retried task gives the same keys again. Like an identity
+    column this may leave gaps; `ordered.number_rows` leaves none, at the price of a sort.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = partitions * _LANES_PER_PARTITION
-    so_far = Window.partitionBy("_lane").orderBy(natural_id)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("_lane", F.expr(f"pmod(xxhash64({natural_id}), {lanes})"))
-        .withColumn("_turn", F.count_if(F.isnull(key)).over(so_far))
-        .withColumn(key, F.expr(f"coalesce({key}, {last_key} + (_turn - 1) * {lanes} + _lane + 1)"))
-        .drop("_lane", "_turn")
-    )
+    lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
+    new_key = last_key + turn * lanes + lane + 1
+    # Filters can't move below a generator, so both halves share the shuffles that led to `rows`.
+    marked = rows.withColumn("_is_new", F.explode(F.array(F.isnull(key))))
+    keyed = marked.where("_is_new").withColumn(key, F.coalesce(key, new_key))
+    return marked.where("NOT _is_new").unionByName(keyed).drop("_is_new")

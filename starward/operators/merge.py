@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -77,9 +77,14 @@ def merge_versioning(
     A version that is superseded or whose id vanished is closed on `run_date` ('update'), and new
     versions get a null key ('insert'). Closed versions take no part, so a member who changes back
     gets a third version. An incomplete source row changes nothing, as in `merge_overwriting`.
+
+    If the source has a date `reassigned_on`, the id has meant someone else since then. An older
+    version is closed whatever the new row holds.
     """
     today = f"DATE '{run_date}'"
-    is_superseded = F.expr("new.is_complete IS TRUE") & differs(attributes)
+    reassigned_on = "new.reassigned_on" if "reassigned_on" in source.columns else "NULL"
+    is_anothers = F.expr(f"(old.start_date < {reassigned_on}) IS TRUE")
+    opens = F.expr("new.is_complete IS TRUE") & (differs(attributes) | is_anothers)
     old_values, new_values = (
         ", ".join(f"{side}.{name}" for name in attributes) for side in ("old", "new")
     )
@@ -92,7 +97,7 @@ def merge_versioning(
         CAST(NULL AS date) AS end_date, 1 AS is_current, if(opens, 'insert', NULL) AS action)"""
     return (
         pair_rows(current, source, [natural_id])
-        .withColumns({"opens": is_superseded, "closes": is_superseded | F.isnull("new")})
+        .withColumns({"opens": opens, "closes": opens | is_anothers | F.isnull("new")})
         .selectExpr(natural_id, f"inline(array({kept_or_closed}, {opened}))")
         .where("action IS NOT NULL")
     )
@@ -109,7 +114,8 @@ def fact_changes(
 
     A fact is matched on its id and all dimension keys, so one whose key changed is deleted and
     inserted again, while changed `values` are updated in place. A source row whose `reject` is set
-    matches nothing; it is passed on so that it can be quarantined.
+    matches nothing; it is passed on so that it can be quarantined. So is every source row whose id
+    `is_repeated`, changed or not; counting them uses the shuffle and sort of the join.
     """
     is_wanted = F.expr("new IS NOT NULL AND new.reject IS NULL")
     is_stored = F.isnotnull("old")
@@ -118,6 +124,8 @@ def fact_changes(
         "deletes": is_stored & ~is_matched,
         "inserts": is_wanted & ~is_matched,
         "updates": is_matched & differs(values),
+        "is_repeated": F.expr("(new.copies > 1) IS TRUE"),
     }
-    pairs = pair_rows(stored, source, [fact_id]).withColumns(flags)
-    return pairs.where("deletes OR inserts OR updates OR new.reject IS NOT NULL")
+    counted = source.withColumn("copies", F.count("*").over(Window.partitionBy(fact_id)))
+    pairs = pair_rows(stored, counted, [fact_id]).withColumns(flags)
+    return pairs.where("deletes OR inserts OR updates OR is_repeated OR new.reject IS NOT NULL")

@@ -149,6 +149,16 @@ def warehouse_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("run_date", "step", "outcome", "status", "row_count")
 
 
+def warehouse_guarded_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly loads when a dimension fails rather than delete a row that facts still use.
+
+    Gives each step's number of such `blocked_ids`. Patients are counted by their current versions.
+    """
+    warehouse = _new_warehouse(spark, Policy(protect_used_rows=True))
+    report = _step_report(warehouse, Extracts.open(spark, data_dir), all_versions=False)
+    return report.select("run_date", "step", "status", "blocked_ids", "row_count", "charge_total")
+
+
 def warehouse_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each step of each nightly load inserted, updated, deleted and turned away."""
     runs = backfill(_new_warehouse(spark), Extracts.open(spark, data_dir))

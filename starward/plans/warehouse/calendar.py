@@ -61,6 +61,11 @@ class Calendar:
 CALENDAR = Calendar(date(2005, 1, 1), date(2025, 12, 31))
 
 
+def calendar_for(run_date: date) -> Calendar:
+    """The standard calendar through the year after a run's, which its roster may reach into."""
+    return Calendar(CALENDAR.first, max(CALENDAR.last, date(run_date.year + 1, 12, 31)))
+
+
 def fill_calendar(table: StoredTable, wanted: Calendar) -> int:
     """Append the days that the dimension needs to cover `wanted` without a gap; count them."""
     stored = Calendar.stored_in(table)

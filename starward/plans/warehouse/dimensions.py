@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starward.operators.integrity import IntegrityError, dangling_ids
+from starward.operators.integrity import IntegrityError, RowsInUse, dangling_ids
 from starward.operators.keys import fill_keys
 from starward.operators.merge import MergeCounts, merge_overwriting, merge_versioning
 from starward.plans.warehouse.model import Dimension, quarantine_entry, source_record
@@ -41,7 +41,7 @@ def sync_dimension(
     notes = {"last_key": 0, "member_count": 0, **table.notes}
     conformed = dimension.conform(source.withColumn("record", source_record(dimension.source)))
     merged = _merge(dimension, current_rows(table, dimension), conformed, run_date)
-    keyed = fill_keys(merged, dimension.key, dimension.id, notes["last_key"])
+    keyed = fill_keys(merged, dimension.key, [dimension.id], notes["last_key"])
     draft = table.stage(
         stack([keyed, _incomplete_rows(dimension, conformed, run_date)]),
         inserted=F.expr("count_if(action = 'insert')"),
@@ -56,7 +56,7 @@ def sync_dimension(
     if used_by:
         used = stack(facts.select(dimension.key) for facts in used_by)
         if lost := dangling_ids(used, {dimension.key: written}).count():
-            raise IntegrityError(f"the source has lost {lost} rows that facts use")
+            raise RowsInUse(lost)
 
     closed = measured["updated"] if dimension.keeps_history else 0
     table.replace(
@@ -73,7 +73,8 @@ def sync_dimension(
 
 def _merge(dimension: Dimension, stored: DataFrame, rows: DataFrame, run_date: date) -> DataFrame:
     attributes = dimension.attribute_names
-    wanted = rows.selectExpr(dimension.id, *attributes, "is_complete")
+    marks = [name for name in ("is_complete", "reassigned_on") if name in rows.columns]
+    wanted = rows.selectExpr(dimension.id, *attributes, *marks)
     roles = (dimension.id, dimension.key, attributes)
     if dimension.keeps_history:
         return merge_versioning(stored, wanted, *roles, run_date)

@@ -4,26 +4,23 @@ from datetime import date
 from functools import partial
 
 from starward.plans.warehouse.sync import Warehouse
-from starward.plans.warehouse.views import doctor_shifts, patient_visits
+from starward.plans.warehouse.views import create_views
 from starward.session import run_together
-from starward.sources.stored import StoredTable, TableSpec
+from starward.sources.csv_export import CsvExport, export_csv
 
-REPORTS = {"patient_visits": patient_visits, "doctor_shifts": doctor_shifts}
+REPORTS = ("patient_visits", "doctor_shifts")
 
 
-def export_reports(warehouse: Warehouse, folder: str, run_date: date) -> dict[str, StoredTable]:
-    """Write each report with a header below `<folder>/clinic_reports_<run_date>`.
+def export_reports(warehouse: Warehouse, folder: str, run_date: date) -> dict[str, CsvExport]:
+    """Write each report view to `<folder>/clinic_reports_<run_date>/<report>`.
 
-    Exporting again on the same date replaces that date's export and no other. The executors write
-    the files, none longer than a spreadsheet; `paths()` of each returned table says where they are.
+    Exporting again on the same date replaces that date's export and no other, so whoever opens a
+    dated folder finds each row once.
     """
 
-    def export(name: str) -> StoredTable:
-        rows = REPORTS[name](warehouse)
-        spec = TableSpec(name, dict(rows.dtypes), file_format="csv")
-        table = StoredTable(warehouse.spark, f"{folder}/clinic_reports_{run_date}", spec)
-        table.replace(table.stage(rows))
-        return table
+    def export(report: str) -> CsvExport:
+        (rows,) = create_views(warehouse, f"report_{report}").values()
+        return export_csv(rows, folder, f"clinic_reports_{run_date}/{report}")
 
-    tables = run_together(warehouse.spark, *(partial(export, name) for name in REPORTS))
-    return dict(zip(REPORTS, tables))
+    exports = run_together(warehouse.spark, *(partial(export, report) for report in REPORTS))
+    return dict(zip(REPORTS, exports))

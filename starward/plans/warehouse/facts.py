@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward.functions.dates import date_key
-from starward.operators.joins import broadcast_if_few
+from starward.operators.integrity import IntegrityError
 from starward.operators.merge import MergeCounts, fact_changes
 from starward.plans.warehouse.model import Fact, quarantine_entry, source_record
 from starward.scratch import checkpoint_and_measure
 from starward.session import run_together
-from starward.sources.frames import stack
 from starward.sources.stored import StoredTable
 
 
@@ -22,12 +22,13 @@ def sync_fact(
     qualified: DataFrame,
     dimensions: Mapping[str, DataFrame],
     run_date: date,
+    **notes: Any,
 ) -> MergeCounts:
     """Make the fact table hold exactly the `qualified` rows without a reason; quarantine the rest.
 
-    Source and table are compared once, and only the differences are kept. Months without a
-    difference keep their files; the others are rewritten. `dimensions` maps each key column to
-    the rows it must point at, which is checked before anything is published.
+    Source and table are compared once. Only the changed rows and the ids of the outgoing ones are
+    written. `dimensions` maps each key column to the rows it must point at, which is checked before
+    anything is published, together with `notes`. An id that the source has twice fails the sync.
     """
     stored, wanted = table.read().drop("month_id"), _fact_rows(fact, qualified, run_date)
     differences = fact_changes(stored, wanted, fact.id, fact.keys, ["date_key", fact.measure])
@@ -37,23 +38,22 @@ def sync_fact(
         inserted=F.count_if("inserts"),
         updated=F.count_if("updates"),
         deleted=F.count_if("deletes"),
-        old_months=F.expr("collect_set(old.date_key DIV 100)"),
-        new_months=F.collect_set("month_id"),
+        repeated=F.count_if("is_repeated"),
     )
-    months = {*measured["old_months"], *measured["new_months"]}
-    outgoing = changes.where("old IS NOT NULL").select(fact.id)
-    outgoing = broadcast_if_few(outgoing, measured["updated"] + measured["deleted"], row_bytes=32)
-    staying = table.read(months).join(outgoing, fact.id, "left_anti")
+    if measured["repeated"]:
+        raise IntegrityError(f"{measured['repeated']} rows have a repeated {fact.id}")
+    has_outgoing = measured["updated"] + measured["deleted"] > 0
+    outgoing = changes.where("old IS NOT NULL") if has_outgoing else None
     incoming = changes.where("new IS NOT NULL").selectExpr(
         "new.*", f"if(inserts, DATE '{run_date}', old.inserted_on) AS inserted_on", "month_id"
     )
 
     draft, _ = run_together(
         table.spark,
-        lambda: table.stage(stack([staying, incoming])),
+        lambda: table.stage(incoming, removing=outgoing),
         lambda: fact.constraints(dimensions).enforce(incoming.where("reject IS NULL")),
     )
-    table.replace(draft, partitions=months, load_name=str(run_date), run_date=str(run_date))
+    table.replace(draft, partitions=(), load_name=str(run_date), run_date=str(run_date), **notes)
     rejected = draft.metrics["reject_count"]
     return MergeCounts(measured["inserted"], measured["updated"], measured["deleted"], rejected)
 

@@ -32,6 +32,7 @@ class StepResult:
     outcome: str = "synced"
     problem: str = ""
     counts: MergeCounts = MergeCounts()
+    blocked_ids: int = 0
     ended_at: datetime = field(default_factory=_utc_now)
 
     @property
@@ -66,6 +67,7 @@ def step_table(spark: SparkSession, results: Sequence[StepResult]) -> DataFrame:
         "outcome": "string",
         "status": "int",
         "message": "string",
+        "blocked_ids": "bigint",
     }
     rows = [(*(getattr(result, name) for name in shown), *result.counts) for result in results]
     return small_frame(spark, rows, shown | dict.fromkeys(MergeCounts._fields, "bigint"))

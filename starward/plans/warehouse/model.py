@@ -157,7 +157,7 @@ class Fact:
             "inserted_on": "date",
             "month_id": "int",
         }
-        return TableSpec(self.name, columns, "month_id", reject_columns=QUARANTINE)
+        return TableSpec(self.name, columns, "month_id", reject_columns=QUARANTINE, row_id=self.id)
 
     def constraints(self, dimensions: Mapping[str, DataFrame]) -> Constraints:
         """Ids are unique, nothing is null, and each key column's values are in its `dimensions`."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starward.functions.dates import hours_worked
 from starward.functions.text import first_that_holds
 from starward.operators.integrity import disagrees
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.plans.warehouse.calendar import CALENDAR, Calendar
 from starward.plans.warehouse.model import DOCTOR_SHIFTS, SHIFTS, VISITS, Dimension, Fact
 from starward.sources.schemas import value_columns
@@ -22,16 +22,18 @@ def members_of(fact: Fact, sources: Mapping[str, DataFrame]) -> Members:
     return {each: each.members(sources[each.source]) for each in fact.dimensions}
 
 
-def _look_up_keys(rows: DataFrame, fact: Fact, members: Members) -> DataFrame:
+def _look_up_keys(rows: DataFrame, fact: Fact, members: Members, source: DataFrame) -> DataFrame:
     """Add each dimension's key, or null.
 
-    Only the id and key are joined, and without a hint: Spark broadcasts a dimension after checking
-    its size, and otherwise shuffles and splits the partition of a dominant id.
+    Only the id and key are joined. For a dimension too large to broadcast, the ids that dominate
+    the `source` of the rows are spread over many tasks.
     """
     for dimension in fact.dimensions:
         times = SHIFTS.attribute_names if dimension is SHIFTS else []
         lookup = members[dimension].select(dimension.id, dimension.key, *times)
-        rows = splittable_join(rows, lookup, [dimension.id], "left")
+        rows = balanced_join(
+            rows, lookup, [dimension.id], "left", spread_by=[fact.id], counted=source
+        )
     return rows
 
 
@@ -47,7 +49,8 @@ def qualify_visits(visits: DataFrame, members: Members, calendar: Calendar = CAL
     """Every visit with its `day`, its four keys, and the first `reason` against it or null."""
     dated = visits.selectExpr(VISITS.id, *value_columns("visits"), "to_date(visit_at) AS day")
     faults = {**_date_faults(calendar), "no_charge": F.isnull("charge"), **_key_faults(VISITS)}
-    return _look_up_keys(dated, VISITS, members).withColumn("reason", first_that_holds(faults))
+    keyed = _look_up_keys(dated, VISITS, members, visits)
+    return keyed.withColumn("reason", first_that_holds(faults))
 
 
 def qualify_shifts(
@@ -66,5 +69,6 @@ def qualify_shifts(
     faults = {"conflict": F.col("is_conflict"), **_date_faults(calendar)}
     faults |= _key_faults(DOCTOR_SHIFTS)
     hours = hours_worked(F.col("start_second"), F.col("end_second"), overnight=overnight)
-    keyed = _look_up_keys(per_id.withColumn("day", F.col("shift_date")), DOCTOR_SHIFTS, members)
+    dated = per_id.withColumn("day", F.col("shift_date"))
+    keyed = _look_up_keys(dated, DOCTOR_SHIFTS, members, roster)
     return keyed.withColumns({"hours_worked": hours, "reason": first_that_holds(faults)})

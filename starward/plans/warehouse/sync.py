@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starward.operators.integrity import RowsInUse
 from starward.operators.merge import MergeCounts
 from starward.plans.warehouse.calendar import CALENDAR, DIM_DATES, Calendar, fill_calendar
 from starward.plans.warehouse.dimensions import current_rows, sync_dimension
@@ -15,6 +16,7 @@ from starward.plans.warehouse.facts import sync_fact
 from starward.plans.warehouse.log import LOG, StepResult, append_to_log
 from starward.plans.warehouse.model import DIMENSIONS, FACTS, STEPS, VISITS, Dimension, Fact
 from starward.plans.warehouse.qualify import qualify_shifts, qualify_visits
+from starward.plans.warehouse.views import refresh_views
 from starward.session import run_together
 from starward.sources.stored import StoredTable
 
@@ -28,7 +30,8 @@ class Policy:
     Attributes:
         strict: Fail a dimension whose source has an incomplete row, instead of quarantining it.
         protect_used_rows: Fail a dimension that would delete a row that facts still use, as a
-            foreign key would. By default the row goes, and the fact sync removes its facts.
+            foreign key would; the facts then sync against the dimension as it was. By default the
+            row goes, and the fact sync removes its facts.
         overnight_hours: Count a shift past midnight as positive hours.
         calendar: The days that the date dimension holds at least.
     """
@@ -57,6 +60,7 @@ class Warehouse:
         """Replace every table and the log by an empty one with its declared schema."""
         for table in reversed(self.tables.values()):
             table.reset()
+        refresh_views(self)
 
     def sync(
         self,
@@ -81,7 +85,7 @@ class Warehouse:
         ]
         results = run_together(self.spark, *attempts)
 
-        failed = [result.step for result in results if result.status != 1]
+        failed = [result.step for result in results if result.status < 1 and not result.blocked_ids]
         is_stopped = stop_requested()
 
         def fact_step(fact: Fact) -> StepResult:
@@ -96,6 +100,7 @@ class Warehouse:
         fact_steps = [partial(fact_step, fact) for fact in FACTS if fact.name in steps]
         _, *fact_results = run_together(self.spark, partial(log, results), *fact_steps)
         log(fact_results)
+        refresh_views(self)
         return results + fact_results
 
     def _attempt(self, run_date: date, step: str, work: Callable[[], MergeCounts]) -> StepResult:
@@ -106,7 +111,9 @@ class Warehouse:
             return StepResult(run_date, step, counts=work())
         except Exception as error:
             logger.error("%s failed in the run of %s: %s", step, run_date, error)
-            return StepResult(run_date, step, "failed", f"{type(error).__name__}: {error}")
+            problem = f"{type(error).__name__}: {error}"
+            blocked_ids = error.count if isinstance(error, RowsInUse) else 0
+            return StepResult(run_date, step, "failed", problem, blocked_ids=blocked_ids)
 
     def _fill_dates(self) -> MergeCounts:
         return MergeCounts(fill_calendar(self.tables[DIM_DATES.name], self.policy.calendar))
@@ -138,4 +145,6 @@ class Warehouse:
             qualified = qualify_shifts(source, members, calendar, overnight=overnight)
         targets = {dimension.key: rows for dimension, rows in members.items()}
         targets["date_key"] = self.read(DIM_DATES.name)
-        return sync_fact(self.tables[fact.name], fact, qualified, targets, run_date)
+        versions = {each.name: self.tables[each.name].version for each in fact.dimensions}
+        table = self.tables[fact.name]
+        return sync_fact(table, fact, qualified, targets, run_date, synced_with=versions)

@@ -1,28 +1,43 @@
 """The views that people read: two reports over the star, and the log for the dashboard."""
 
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward.functions.dates import clock_text, second_of_day
+from starward.operators.joins import balanced_join
 from starward.plans.warehouse.calendar import DIM_DATES
 from starward.plans.warehouse.log import LOG
 from starward.plans.warehouse.model import DOCTOR_SHIFTS, DOCTORS, PATIENTS, VISITS, Fact
-from starward.plans.warehouse.sync import Warehouse
+
+if TYPE_CHECKING:
+    from starward.plans.warehouse.sync import Warehouse
 
 
 def star(warehouse: Warehouse, fact: Fact) -> DataFrame:
-    """A fact table joined to its dimensions, whose columns go by `patient.city` and so on."""
-    rows = warehouse.read(fact.name).alias("fact")
+    """A fact table joined to its dimensions, whose columns go by `patient.city` and so on.
+
+    The dimensions are read as they were when the facts were last synced. So a run that has stored
+    its dimensions but not yet its facts changes nothing here.
+    """
+    table = warehouse.tables[fact.name]
+    facts, versions = table.read(), table.notes.get("synced_with", {})
+    rows = facts.alias("fact")
     # Dimensions that may be too large to broadcast go first, while the rows are still narrow.
     for dimension in sorted(fact.dimensions, key=lambda each: each not in (PATIENTS, DOCTORS)):
-        rows = rows.join(warehouse.read(dimension.name).alias(dimension.member), dimension.key)
+        members = warehouse.tables[dimension.name].read(version=versions.get(dimension.name))
+        lookup = members.alias(dimension.member)
+        rows = balanced_join(rows, lookup, [dimension.key], spread_by=[fact.id], counted=facts)
     return rows
 
 
 def _dated_star(warehouse: Warehouse, fact: Fact) -> DataFrame:
-    # Joining on the month too lets a filter on the date skip the other months' files.
+    # One row per day. Joining on the month too lets a filter on the date skip other months' files.
     days = warehouse.read(DIM_DATES.name).select("date_key", "month_id", "full_date")
-    return star(warehouse, fact).join(days, ["date_key", "month_id"])
+    return star(warehouse, fact).join(F.broadcast(days), ["date_key", "month_id"])
 
 
 def patient_visits(warehouse: Warehouse) -> DataFrame:
@@ -77,16 +92,30 @@ def log_listing(log: DataFrame) -> DataFrame:
 
 
 LOG_VIEW = "report_etl_log"
+# Each view's definition, and the table whose changes it follows.
 VIEWS = {
-    "report_patient_visits": patient_visits,
-    "report_doctor_shifts": doctor_shifts,
-    LOG_VIEW: lambda warehouse: log_listing(warehouse.read(LOG.name)),
+    "report_patient_visits": (patient_visits, VISITS.name),
+    "report_doctor_shifts": (doctor_shifts, DOCTOR_SHIFTS.name),
+    LOG_VIEW: (lambda warehouse: log_listing(warehouse.read(LOG.name)), LOG.name),
 }
 
 
 def create_views(warehouse: Warehouse, *names: str) -> dict[str, DataFrame]:
-    """Offer the named views, or all, to SQL in this session. They show the tables as of now."""
-    views = {name: VIEWS[name](warehouse) for name in names or VIEWS}
+    """Offer the named views, or all, to SQL in this session, where they follow every later sync."""
+    views = {name: VIEWS[name][0](warehouse) for name in names or VIEWS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+        warehouse.spark.conf.set(f"starward.views.{name}", _shown(warehouse, name))
     return views
+
+
+def refresh_views(warehouse: Warehouse) -> None:
+    """Create anew those of this session's views that show an older state of the warehouse."""
+    for name in VIEWS:
+        shown = warehouse.spark.conf.get(f"starward.views.{name}", "")
+        if shown.startswith(f"{warehouse.location}@") and shown != _shown(warehouse, name):
+            create_views(warehouse, name)
+
+
+def _shown(warehouse: Warehouse, view: str) -> str:
+    return f"{warehouse.location}@{warehouse.tables[VIEWS[view][1]].version}"

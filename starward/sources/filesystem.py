@@ -49,11 +49,17 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears with all its content at once; fail if it exists."""
-        pending, target = self._resolve(f"{name}.{uuid4().hex}.pending"), self._resolve(name)
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid4().hex}.pending"
+        stream = self._fs.create(self._resolve(pending), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(pending, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(pending, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, creating that name's parents; fail if it exists."""
+        target = self._resolve(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._resolve(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")

@@ -7,34 +7,29 @@ dies halfway leaves no trace in either. No file is ever overwritten or removed.
     dim_doctors/_versions/000002.json
     dim_doctors/write=v000002-5f0c1a7e/rejected=false/part-...parquet
     dim_doctors/write=v000002-5f0c1a7e/rejected=true/part-...parquet
+
+A table with a `row_id` can also change without being rewritten: a write appends the changed rows
+and lists the ids whose earlier rows are gone. Readers leave those out, until `compact` drops them.
 """
 
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starward.operators.joins import broadcast_if_few
+from starward.session import run_together
 from starward.sources.filesystem import Folder
 from starward.sources.frames import empty_frame
 from starward.sources.schemas import Columns, ddl
 
-_OPTIONS = {
-    "parquet": {},
-    # Standard CSV that keeps quotes, line breaks and spaces, in files that fit a spreadsheet.
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "maxRecordsPerFile": 1_000_000,
-    },
-}
+# The version in the name of a write's folder, which Spark offers as the column `write`.
+_WRITTEN_IN = "bigint(substring(substring_index(write, '-', 1), 2))"
 
 
 @dataclass(frozen=True)
@@ -46,6 +41,7 @@ class TableSpec:
         gather: Shuffle each partition's rows together before writing, to get few, large files.
             Spark splits a partition that is too large for one task.
         reject_columns: The columns of the table's quarantine, if it has one.
+        row_id: A whole-number column by which a write can remove earlier rows.
     """
 
     name: str
@@ -53,7 +49,7 @@ class TableSpec:
     partition_by: str | None = None
     gather: bool = True
     reject_columns: Columns | None = None
-    file_format: str = "parquet"
+    row_id: str | None = None
 
     @property
     def folder_levels(self) -> list[str]:
@@ -69,6 +65,7 @@ class Draft:
     version: int
     folders: list[str]
     reject_folder: str | None
+    removals: dict[str, int]
     metrics: dict[str, Any]
 
 
@@ -79,6 +76,8 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     rejects: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    # The folders of removed ids, and how many each has.
+    removals: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -88,13 +87,17 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, f"{location}/{spec.name}")
-        published = [name for name in self._folder.names("_versions") if name.endswith(".json")]
-        self._seen = self._load(f"_versions/{published[-1]}") if published else _Version()
+        self._seen = _Version()
 
     @property
     def exists(self) -> bool:
         """Whether anything was ever published, be it an empty table."""
-        return self._current().number > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """The number of the last publication, by which it can be read later."""
+        return self._current().number
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -105,25 +108,38 @@ class StoredTable:
         """The folders that hold the table's rows now."""
         return self._absolute(self._current().folders)
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, in order, from the folder names."""
+        return sorted({name.rpartition("=")[2] for name in self._current().folders})
+
     def unused_paths(self) -> list[str]:
         """Superseded and abandoned writes, which a retention job may expire."""
         version = self._current()
         used = {name.split("/")[0] for name in (*version.folders, *version.rejects.values())}
         in_progress = f"write=v{version.number + 1:06d}"
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
-        return self._absolute([name for name in writes if name < in_progress and name not in used])
+        writes = [
+            parent + name
+            for parent in ("", "removed/")
+            for name in self._folder.names(parent)
+            if name.startswith("write=") and name < in_progress
+        ]
+        return self._absolute([name for name in writes if name not in {*used, *version.removals}])
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as published now, or only those of some partitions.
+    def read(self, partitions: Collection | None = None, version: int | None = None) -> DataFrame:
+        """The rows as published now or in an earlier `version`, or only those of some partitions.
 
         The frame keeps showing these rows when later versions are published.
         """
-        folders = self._current().folders
-        return self._scan(folders if partitions is None else self._within(folders, partitions))
+        state = self._current() if version is None else self._load(version)
+        folders = state.folders if partitions is None else self._within(state.folders, partitions)
+        rows = self._scan(folders)
+        if folders and state.removals:
+            rows = self._without_removed(rows, state.removals)
+        return rows.selectExpr(*self.spec.columns)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The accepted rows of one write, whether or not it is published."""
-        return self._scan(draft.folders)
+        return self._scan(draft.folders).selectExpr(*self.spec.columns)
 
     def quarantine(self) -> DataFrame:
         """The rows that loads turned away, each with its reason."""
@@ -133,29 +149,22 @@ class StoredTable:
         reader = self.spark.read.schema(f"reject struct<{ddl(columns)}>")
         return reader.parquet(*self._absolute(folders), recursiveFileLookup=True).select("reject.*")
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Draft:
+    def stage(self, rows: DataFrame, removing: DataFrame | None = None, **metrics: Column) -> Draft:
         """Write `rows` where no reader looks yet, measuring them in the same pass.
 
         A row whose struct column `reject` is set goes to the quarantine instead of the table.
-        Besides `metrics`, the draft reports `row_count` and `reject_count`.
+        Earlier rows whose `row_id` is in `removing` go when the draft is published. Besides
+        `metrics`, the draft reports `row_count` and `reject_count`.
         """
-        spec, number = self.spec, self._current().number + 1
+        number = self.version + 1
         write = f"write=v{number:06d}-{uuid4().hex[:8]}"
-        observation = Observation()
-        observed = _arrange(rows, spec).observe(
-            observation,
-            F.expr("count_if(NOT rejected) AS row_count"),
-            F.expr("count_if(rejected) AS reject_count"),
-            *(value.alias(name) for name, value in metrics.items()),
-        )
-        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
-        quarantined = ["reject", "rejected"] if spec.reject_columns else []
-        writer = observed.selectExpr(*declared, *quarantined).write.partitionBy(spec.folder_levels)
-        writer.save(f"{self._folder.path}/{write}", spec.file_format, **_OPTIONS[spec.file_format])
-
-        measured = observation.get
+        jobs = [partial(self._write_rows, rows, write, metrics)]
+        if removing is not None:
+            jobs.append(partial(self._write_ids, removing, f"removed/{write}"))
+        measured, *removed = run_together(self.spark, *jobs)
         rejects = f"{write}/rejected=true" if measured["reject_count"] else None
-        return Draft(number, self._accepted_folders(write), rejects, measured)
+        removals = {f"removed/{write}": count for count in removed if count}
+        return Draft(number, self._accepted_folders(write), rejects, removals, measured)
 
     def append(self, draft: Draft, **notes: Any) -> None:
         """Add the draft's rows to the table and its rejects to the quarantine."""
@@ -179,14 +188,54 @@ class StoredTable:
         outgoing = set(
             version.folders if partitions is None else self._within(version.folders, partitions)
         )
-        folders = [name for name in version.folders if name not in outgoing] + draft.folders
+        staying = [name for name in version.folders if name not in outgoing]
         rejects = {**version.rejects, load_name or f"v{draft.version}": draft.reject_folder}
-        rejects = {name: folder for name, folder in rejects.items() if folder}
-        self._publish(draft.version, folders, rejects, {**version.notes, **notes})
+        self._publish(
+            draft.version,
+            folders=staying + draft.folders,
+            rejects={name: folder for name, folder in rejects.items() if folder},
+            notes={**version.notes, **notes},
+            removals={**version.removals, **draft.removals} if staying else {},
+        )
+
+    def compact(self) -> None:
+        """Rewrite the rows in one piece, if they come from several writes or some were removed."""
+        version = self._current()
+        if version.removals or len({name.split("/")[0] for name in version.folders}) > 1:
+            self.replace(self.stage(self.read()))
 
     def reset(self) -> None:
         """Publish the table anew, without rows, quarantine or notes."""
-        self._publish(self._current().number + 1, [], {}, {})
+        self._publish(self.version + 1)
+
+    def _write_rows(self, rows: DataFrame, write: str, metrics: Mapping[str, Column]) -> dict:
+        spec, observation = self.spec, Observation()
+        observed = _arrange(rows, spec).observe(
+            observation,
+            F.expr("count_if(NOT rejected) AS row_count"),
+            F.expr("count_if(rejected) AS reject_count"),
+            *(value.alias(name) for name, value in metrics.items()),
+        )
+        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+        quarantined = ["reject", "rejected"] if spec.reject_columns else []
+        writer = observed.selectExpr(*declared, *quarantined).write.partitionBy(spec.folder_levels)
+        writer.parquet(f"{self._folder.path}/{write}")
+        return observation.get
+
+    def _write_ids(self, rows: DataFrame, folder: str) -> int:
+        observation = Observation()
+        ids = rows.selectExpr(f"bigint({self.spec.row_id}) AS removed_id")
+        counted = ids.observe(observation, F.count("*").alias("ids"))
+        counted.write.parquet(f"{self._folder.path}/{folder}")
+        return observation.get["ids"]
+
+    def _without_removed(self, rows: DataFrame, removals: Mapping[str, int]) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self._folder.path}/removed")
+        ids = reader.schema("removed_id bigint").parquet(*self._absolute(removals))
+        removed = ids.selectExpr("removed_id", f"{_WRITTEN_IN} AS removed_in")
+        is_gone = F.expr(f"{self.spec.row_id} = removed_id AND {_WRITTEN_IN} < removed_in")
+        removed = broadcast_if_few(removed, sum(removals.values()), row_bytes=32)
+        return rows.join(removed, is_gone, "left_anti")
 
     def _accepted_folders(self, write: str) -> list[str]:
         parent = f"{write}/rejected=false" if self.spec.reject_columns else write
@@ -195,34 +244,40 @@ class StoredTable:
         names = self._folder.names(parent)
         return [f"{parent}/{name}" for name in names if name.startswith(self.spec.partition_by)]
 
-    def _publish(self, number: int, folders: list[str], rejects: dict, notes: dict) -> None:
-        version = _Version(number, ddl(self.spec.columns), folders, rejects, notes)
+    def _publish(self, number: int, **content: Any) -> None:
+        version = _Version(number, ddl(self.spec.columns), **content)
         self._folder.create_text(_version_file(number), json.dumps(asdict(version), indent=1))
         self._seen = version
 
     def _current(self) -> _Version:
-        version = self._seen
-        while self._folder.has(newer := _version_file(version.number + 1)):
-            version = self._seen = self._load(newer)
-        return version
-
-    def _load(self, name: str) -> _Version:
-        return _Version(**json.loads(self._folder.read_text(name)))
+        """Versions are numbered without gaps, so doubling steps find the last without a listing."""
+        number, step = self._seen.number, 1
+        while step:
+            if self._folder.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._seen.number:
+            self._seen = self._load(number)
+        return self._seen
+
+    def _load(self, number: int) -> _Version:
+        if not number:
+            return _Version()
+        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _within(self, folders: Sequence[str], partitions: Collection) -> list[str]:
         wanted = {f"{self.spec.partition_by}={value}" for value in partitions}
         return [name for name in folders if name.rsplit("/", 1)[-1] in wanted]
 
-    def _absolute(self, folders: Sequence[str]) -> list[str]:
+    def _absolute(self, folders: Collection[str]) -> list[str]:
         return [f"{self._folder.path}/{name}" for name in folders]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spec = self.spec
         if not folders:
-            return empty_frame(self.spark, spec.columns)
-        reader = self.spark.read.options(basePath=self._folder.path, **_OPTIONS[spec.file_format])
-        rows = reader.load(self._absolute(folders), spec.file_format, ddl(spec.columns))
-        return rows.selectExpr(*spec.columns)
+            return empty_frame(self.spark, self.spec.columns)
+        reader = self.spark.read.option("basePath", self._folder.path)
+        return reader.schema(ddl(self.spec.columns)).parquet(*self._absolute(folders))
 
 
 def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:

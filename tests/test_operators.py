@@ -62,11 +62,11 @@ def test_last_before_looks_back_across_slices(spark, ordered_rows):
 
 def test_new_keys_are_unique_above_the_last_and_independent_of_row_order(spark):
     rows = spark.range(500).selectExpr("id", "if(id < 100, id + 1, NULL) AS key")
-    keys = dict(values(fill_keys(rows, "key", "id", last_key=150)))
+    keys = dict(values(fill_keys(rows, "key", ["id"], last_key=150)))
     assert [keys[old] for old in range(100)] == list(range(1, 101))
     assert len(set(keys.values())) == 500 and min(keys[new] for new in range(100, 500)) > 150
     reordered = rows.repartition(3).sortWithinPartitions(F.desc("id"))
-    assert dict(values(fill_keys(reordered, "key", "id", last_key=150))) == keys
+    assert dict(values(fill_keys(reordered, "key", ["id"], last_key=150))) == keys
 
 
 def test_constraints_count_the_rows_that_break_each_rule(spark):

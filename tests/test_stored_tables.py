@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starward.scratch import checkpoint_and_measure, scratch_folder
+from starward.sources.csv_export import export_csv
 from starward.sources.frames import small_frame
 from starward.sources.stored import StoredTable, TableSpec
 from tests.support import values
@@ -95,11 +96,41 @@ def test_unused_paths_leave_out_what_is_published_or_in_progress(spark, table):
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = [' a "b", c ', "x\r\ny", "x\ny\n", "x\ry", "back\\slash\\", "#1", '"', "\t", "é😀"]
-    spec = TableSpec("texts", {"text": "string", "id": "int"}, file_format="csv")
     rows = [(text, number) for number, text in enumerate(texts)]
-    table = StoredTable(spark, tmp_path, spec)
-    table.replace(table.stage(small_frame(spark, rows, spec.columns)))
-    assert values(table.read()) == sorted(rows)
+    export = export_csv(small_frame(spark, rows, {"text": "string", "id": "int"}), tmp_path, "texts")
+    assert values(export.read()) == sorted(rows)
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    export = export_csv(spark.range(2), tmp_path, "numbers")
+    with pytest.raises(PySparkException):
+        export_csv(spark.range(1).selectExpr("string(raise_error('lost'))"), tmp_path, "numbers")
+    assert values(export.read(), "id") == [0, 1]
+
+
+def test_removed_ids_hide_only_earlier_rows_until_compaction_drops_them(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, replace(IN_PARTS, row_id="id"))
+
+    def change(rows: list[tuple], removed: list[int]) -> None:
+        ids = small_frame(spark, [(it,) for it in removed], {"id": "bigint"})
+        table.append(table.stage(small_frame(spark, rows, IN_PARTS.columns), removing=ids))
+
+    change([(1, 1), (2, 1), (3, 1)], [])
+    change([(2, 2)], [2, 3])
+    change([(3, 1)], [])
+    assert values(table.read()) == [(1, 1), (2, 2), (3, 1)]
+    assert values(table.read([1], version=2)) == [(1, 1)]
+    assert table.unused_paths() and not any("v000002" in path for path in table.unused_paths())
+    table.compact()
+    assert values(table.read()) == [(1, 1), (2, 2), (3, 1)]
+    assert all("write=v000004" in path for path in table.read().inputFiles())
+
+
+def test_the_last_of_many_versions_is_found(spark, tmp_path, table):
+    for _ in range(20):
+        table.reset()
+        assert StoredTable(spark, tmp_path, NUMBERS).version == table.version
+    assert table.version == 21
 
 
 def test_scratch_data_lies_below_the_configured_folder(spark):
