@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 import starward
 from starward import commands
 from starward.catalog import named_jobs, purpose
-from starward.plans.warehouse.calendar import CALENDAR
 from starward.session import build_session
 
 _HOME = {"--home": {"required": True, "help": "folder of the stored tables and reports"}}
@@ -27,7 +26,7 @@ _POLICY = {
     "--strict": {"action": "store_true", "help": "fail a dimension that has incomplete rows"},
     "--protect-used-rows": {"action": "store_true", "help": "never delete a row that facts use"},
     "--overnight-hours": {"action": "store_true", "help": "count night shifts as positive hours"},
-    "--last-year": {"type": int, "default": CALENDAR.last.year, "help": "last calendar year"},
+    "--last-year": {"type": int, "help": "last calendar year (the one after the run's)"},
 }
 _RESULT = {
     "--output": {"help": "new folder to write the whole result to as Parquet, instead of showing"},
@@ -57,6 +56,7 @@ def build_parser() -> ArgumentParser:
         commands.backfill_warehouse: _DATA | _HOME | _POLICY,
         commands.rebuild_warehouse: _DATA | _HOME | _POLICY | _RESULT,
         commands.check_warehouse: _HOME,
+        commands.compact_tables: _HOME,
         commands.export_reports: _HOME | _DATE,
         commands.query_warehouse: {"statement": {}} | _HOME | _RESULT,
         commands.run_job: job | _DATA | _RESULT,

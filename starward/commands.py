@@ -12,9 +12,10 @@ from starward.plans import daily
 from starward.plans.intake import deliveries, file_stage, landing, patient_files, visit_loads
 from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt
 from starward.plans.warehouse import backfill, export, first_load, inspection, views
-from starward.plans.warehouse.calendar import CALENDAR, Calendar
+from starward.plans.warehouse.calendar import CALENDAR, Calendar, calendar_for
 from starward.plans.warehouse.log import StepResult
 from starward.plans.warehouse.sync import Policy, Warehouse
+from starward.sources.csv_export import CsvExport
 from starward.sources.database import Database
 from starward.sources.drops import DropFolder
 from starward.sources.extracts import Extracts, landed_table, latest_extract, table_path
@@ -41,7 +42,8 @@ STREAMS = {
 def run_day(spark: SparkSession, args: Namespace) -> bool:
     """Load the day's files, sync the warehouse and export the reports."""
     sources = Extracts.open(spark, args.data).snapshot(args.date)
-    run = daily.run_day(_drops(spark, args), sources, args.home, args.date, _policy(args))
+    policy = _policy(args, args.date)
+    run = daily.run_day(_drops(spark, args), sources, args.home, args.date, policy)
     _print_loads(run.files)
     _print_steps(run.steps)
     _print_paths(*run.exports.values())
@@ -74,8 +76,8 @@ def reload_visits(spark: SparkSession, args: Namespace) -> bool:
 def split_patients(spark: SparkSession, args: Namespace) -> bool:
     """Split the new-patient files into a valid and an invalid CSV output by e-mail address."""
     lines = _drops(spark, args).lines("patients")
-    split = patient_files.split_by_email(lines, f"{args.home}/new_patients")
-    print(f"{split.valid_count} valid, {split.invalid_count} invalid")
+    split = patient_files.split_by_email(lines, f"{args.home}/{daily.NEW_PATIENTS}")
+    print(f"{split.valid.row_count} valid, {split.invalid.row_count} invalid")
     return _print_paths(split.valid, split.invalid)
 
 
@@ -104,20 +106,22 @@ def land_extracts(spark: SparkSession, args: Namespace) -> bool:
 def sync_warehouse(spark: SparkSession, args: Namespace) -> bool:
     """Run the eight warehouse steps for one date."""
     sources = Extracts.open(spark, args.data).snapshot(args.date)
-    return _print_steps(_warehouse(spark, args, _policy(args)).sync(args.date, sources))
+    return _print_steps(_warehouse(spark, args, _policy(args, args.date)).sync(args.date, sources))
 
 
 def backfill_warehouse(spark: SparkSession, args: Namespace) -> bool:
     """Give a new warehouse its history by syncing it with every extract, oldest first."""
-    warehouse, extracts = _warehouse(spark, args, _policy(args)), Extracts.open(spark, args.data)
+    extracts = Extracts.open(spark, args.data)
+    warehouse = _warehouse(spark, args, _policy(args, first_load.newest_run(extracts)))
     outcomes = [_print_steps(results) for results in backfill.backfill(warehouse, extracts)]
     return all(outcomes)
 
 
 def rebuild_warehouse(spark: SparkSession, args: Namespace) -> bool:
     """Empty the warehouse, its history and its log, and load it from the latest extracts."""
-    warehouse = _warehouse(spark, args, _policy(args))
-    first_load.rebuild(warehouse, Extracts.open(spark, args.data))
+    extracts = Extracts.open(spark, args.data)
+    warehouse = _warehouse(spark, args, _policy(args, first_load.newest_run(extracts)))
+    first_load.rebuild(warehouse, extracts)
     return _deliver(inspection.table_inventory(warehouse).orderBy("table_name"), args)
 
 
@@ -130,6 +134,22 @@ def check_warehouse(spark: SparkSession, args: Namespace) -> bool:
     return not broken
 
 
+def compact_tables(spark: SparkSession, args: Namespace) -> bool:
+    """Fold the changes that loads and stopped streams have appended into their tables."""
+    operational, streams = f"{args.home}/{daily.OPERATIONAL}", f"{args.home}/streams"
+    tables = [
+        *(StoredTable(spark, operational, spec) for spec in (VISITS_TABLE, PATIENTS_TABLE)),
+        *_warehouse(spark, args).tables.values(),
+        PatientHistory(spark, f"{streams}/patient-history").history,
+        VisitMirror(spark, f"{streams}/visit-mirror").mirror,
+    ]
+    for table in tables:
+        folders_before = len(table.paths())
+        table.compact()
+        print(f"{table.spec.name}: {folders_before} folders, now {len(table.paths())}")
+    return True
+
+
 def export_reports(spark: SparkSession, args: Namespace) -> bool:
     """Write both reports as dated CSV files."""
     folder = f"{args.home}/{daily.REPORTS}"
@@ -142,7 +162,9 @@ def query_warehouse(spark: SparkSession, args: Namespace) -> bool:
     for name in warehouse.tables:
         warehouse.read(name).createOrReplaceTempView(name)
     inspection.quarantined_rows(warehouse).createOrReplaceTempView("quarantine")
-    views.create_views(warehouse)
+    for name in views.VIEWS:
+        if name in args.statement.lower():
+            views.create_views(warehouse, name)
     return _deliver(spark.sql(args.statement), args)
 
 
@@ -184,8 +206,10 @@ def _drops(spark: SparkSession, args: Namespace) -> DropFolder:
     return DropFolder(spark, args.drops, layouts, args.undated_as)
 
 
-def _policy(args: Namespace) -> Policy:
-    calendar = Calendar(CALENDAR.first, date(args.last_year, 12, 31))
+def _policy(args: Namespace, run_date: date) -> Policy:
+    calendar = calendar_for(run_date)
+    if args.last_year:
+        calendar = Calendar(CALENDAR.first, date(args.last_year, 12, 31))
     return Policy(args.strict, args.protect_used_rows, args.overnight_hours, calendar)
 
 
@@ -206,9 +230,9 @@ def _deliver(rows: DataFrame, args: Namespace) -> bool:
     return True
 
 
-def _print_paths(*tables: StoredTable) -> bool:
-    for table in tables:
-        print(table.spec.name, *table.paths())
+def _print_paths(*exports: CsvExport) -> bool:
+    for written in exports:
+        print(f"{written.row_count} rows in {written.path}")
     return True
 
 

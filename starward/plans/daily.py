@@ -2,25 +2,37 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starward.functions.money import total
+from starward.functions.money import or_zero, total
 from starward.plans.intake.file_stage import FileStage, load_files
-from starward.plans.intake.tables import with_stored_tables
+from starward.plans.intake.patient_files import split_by_email
+from starward.plans.intake.tables import PATIENTS_TABLE, with_stored_tables
+from starward.plans.warehouse.calendar import calendar_for
+from starward.plans.warehouse.dimensions import current_rows
 from starward.plans.warehouse.export import export_reports
 from starward.plans.warehouse.log import StepResult
+from starward.plans.warehouse.model import PATIENTS
 from starward.plans.warehouse.sync import Policy, Warehouse
+from starward.sources.csv_export import CsvExport
 from starward.sources.drops import DropFolder
-from starward.sources.stored import StoredTable
+from starward.sources.frames import stack
+from starward.sources.schemas import LINE
+from starward.sources.stored import StoredTable, TableSpec
 
 logger = logging.getLogger(__name__)
 
 # The folder that each stage keeps its tables in, below the home folder.
 OPERATIONAL, WAREHOUSE, REPORTS = "operational", "warehouse", "reports"
+NEW_PATIENTS = "new_patients"
+
+# The new-patient lines that each day took, from which a rerun writes that day's files again.
+_DAYS_LINES = TableSpec("days_patient_lines", {**LINE, "run_date": "date"}, "run_date", gather=False)
 
 
 @dataclass(frozen=True)
@@ -29,7 +41,8 @@ class DailyRun:
 
     files: FileStage
     steps: list[StepResult]
-    exports: Mapping[str, StoredTable] = field(default_factory=dict)
+    current_patients: DataFrame
+    exports: Mapping[str, CsvExport] = field(default_factory=dict)
 
     @property
     def problems(self) -> list[str]:
@@ -40,35 +53,66 @@ class DailyRun:
 
     def visit_summary(self) -> DataFrame:
         """The exported visit report per day and clinic: visits, distinct patients and charges."""
-        if self.problems:
-            raise RuntimeError(f"nothing was exported: {'; '.join(self.problems)}")
-        report = self.exports["patient_visits"].read().fillna("", ["clinic_name"])
+        report = self._visit_report().fillna("", ["clinic_name"])
         return report.groupBy("visit_date", "clinic_id", "clinic_name").agg(
             F.count("*").alias("visit_count"),
             F.count_distinct("patient_id").alias("patient_count"),
             total().alias("charge_total"),
         )
 
+    def patient_summary(self) -> DataFrame:
+        """Every current patient with their exported visits; for one `from_file`, only those."""
+        visits = self._visit_report().groupBy("patient_id")
+        usage = visits.agg(F.count("*").alias("visits"), total().alias("charges"))
+        return self.current_patients.join(usage, "patient_id", "left").select(
+            F.lit(self.steps[0].run_date).alias("run_date"),
+            "patient_id",
+            "from_file",
+            *(F.expr(f"if(from_file, NULL, {name}) AS {name}") for name in ("start_date", "city")),
+            F.zeroifnull("visits").alias("visit_count"),
+            or_zero("charges").alias("charge_total"),
+        )
+
+    def _visit_report(self) -> DataFrame:
+        if self.problems:
+            raise RuntimeError(f"nothing was exported: {'; '.join(self.problems)}")
+        return self.exports["patient_visits"].read()
+
 
 def run_day(
     drops: DropFolder,
     sources: Mapping[str, DataFrame],
     home: str,
     run_date: date,
-    policy: Policy = Policy(),
+    policy: Policy | None = None,
 ) -> DailyRun:
     """Run the three stages in order, each storing its tables below `home`.
 
-    `sources` has one extract of each operational table. Visits and patients start from theirs and
-    then grow by the files. A failed file load leaves its table as it was, and the warehouse is
-    synced with that; but reports go out only when everything succeeded. Every stage can be
-    repeated, so the remedy for any failure is to run the day again.
+    `sources` has the day's extract of each operational table. Visits and patients are those of the
+    extracts plus those of the files, of which only new ones are read. By default the calendar
+    reaches beyond the run date. A failed file load adds nothing, and the warehouse is synced
+    without it; but reports go out only when everything succeeded. Every stage can be repeated, so
+    the remedy for any failure is to run the day again.
     """
     spark, operational = drops.spark, f"{home}/{OPERATIONAL}"
-    files = load_files(drops, operational, sources)
+    files = load_files(drops, operational, sources, partial(_split_patients, home, run_date))
+    stored = with_stored_tables(spark, operational, sources)
+    policy = policy or Policy(calendar=calendar_for(run_date))
     warehouse = Warehouse(spark, f"{home}/{WAREHOUSE}", policy)
-    run = DailyRun(files, warehouse.sync(run_date, with_stored_tables(spark, operational, sources)))
+    steps = warehouse.sync(run_date, stored)
+
+    registered = StoredTable(spark, operational, PATIENTS_TABLE).read()
+    origins = registered.selectExpr("patient_id", "file_name IS NOT NULL AS from_file")
+    patients = current_rows(warehouse.tables[PATIENTS.name], PATIENTS).join(origins, "patient_id")
+    run = DailyRun(files, steps, patients)
     if run.problems:
         logger.error("no reports for %s: %s", run_date, "; ".join(run.problems))
         return run
-    return DailyRun(files, run.steps, export_reports(warehouse, f"{home}/{REPORTS}", run_date))
+    return replace(run, exports=export_reports(warehouse, f"{home}/{REPORTS}", run_date))
+
+
+def _split_patients(home: str, run_date: date, lines: DataFrame) -> None:
+    kept = StoredTable(lines.sparkSession, f"{home}/{OPERATIONAL}", _DAYS_LINES)
+    of_day = stack([kept.read([run_date]), lines.withColumn("run_date", F.lit(run_date))])
+    kept.replace(kept.stage(of_day.distinct()), partitions=[run_date])
+    split_by_email(kept.read([run_date]), f"{home}/{NEW_PATIENTS}", run_date)

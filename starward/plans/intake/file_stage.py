@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward.functions.dates import file_date
-from starward.operators.integrity import dangling_ids
+from starward.operators.integrity import id_counts, unknown_ids
+from starward.operators.joins import balanced_join
+from starward.plans.intake.inbox import new_lines
 from starward.plans.intake.patient_files import load_patients
-from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt, with_stored_tables
-from starward.plans.intake.visit_loads import load_visits
+from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt
+from starward.plans.intake.visit_loads import ParsedVisits, append_visits
 from starward.session import run_together
 from starward.sources.drops import DropFolder
 from starward.sources.frames import empty_frame, stack
 from starward.sources.patient_lines import load_fault, parse_patient_lines
 from starward.sources.schemas import REFERENCES, id_column
 from starward.sources.stored import StoredTable, TableSpec
-from starward.sources.visit_lines import split_visit_lines, well_formed_visits
 
 logger = logging.getLogger(__name__)
 
@@ -30,58 +31,70 @@ UNKNOWN_IDS = TableSpec(
 
 @dataclass(frozen=True)
 class Load:
-    """The lines that a load read and the rows that it appended."""
+    """The data lines that a load read, with `file_date` and `reason`, and the rows it appended."""
 
     lines: DataFrame
     appended: DataFrame
 
 
-def _open(
-    drops: DropFolder, location: str, spec: TableSpec, sources: Mapping[str, DataFrame]
-) -> tuple[StoredTable, DataFrame]:
-    """The target table, started from its extract if it is new, and the lines meant for it."""
-    table = StoredTable(drops.spark, location, spec)
-    _, lines = run_together(
-        drops.spark, partial(adopt, table, sources[spec.name]), partial(drops.lines, spec.name)
-    )
-    return table, lines
-
-
 def load_visit_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame]) -> Load:
-    """Load the dropped visit files, and list the ids in them that `sources` don't know.
+    """Load the new visit files, and list the ids in them that nobody knows.
 
     Such visits load all the same, since a patient is often registered after the first visit. The
-    list is the table `unknown_ids` at `location`.
+    list is the table `unknown_ids` at `location`, which an id leaves once it is known.
     """
-    table, lines = _open(drops, location, VISITS_TABLE, sources)
-
-    def report_unknown_ids() -> None:
-        known = {id_column(name): sources[name] for name in REFERENCES["visits"]}
-        report = StoredTable(drops.spark, location, UNKNOWN_IDS)
-        draft = report.stage(dangling_ids(well_formed_visits(lines, drops.layouts), known))
+    spark = drops.spark
+    table = StoredTable(spark, location, VISITS_TABLE)
+    known = {id_column(name): sources[name] for name in REFERENCES["visits"]}
+    from_files = StoredTable(spark, location, PATIENTS_TABLE).read().where("file_name IS NOT NULL")
+    known["patient_id"] = stack([known["patient_id"], from_files])
+    with new_lines(drops, "visits", location) as lines:
+        _, parsed = run_together(
+            spark,
+            partial(adopt, table, sources["visits"]),
+            partial(ParsedVisits.of, lines, drops.layouts),
+        )
+        report = StoredTable(spark, location, UNKNOWN_IDS)
+        uses = stack([report.read(), id_counts(parsed.visits, list(known))])
+        counted = uses.groupBy("column_name", "id").agg(F.sum("row_count").alias("row_count"))
+        appended, draft = run_together(
+            spark,
+            partial(append_visits, table, parsed),
+            partial(report.stage, unknown_ids(counted, known)),
+        )
         report.replace(draft)
-        if count := draft.metrics["row_count"]:
-            logger.warning("the visit files name %d unknown ids, see %s", count, report.paths()[0])
-
-    load = partial(load_visits, table, lines, drops.layouts)
-    appended, _ = run_together(drops.spark, load, report_unknown_ids)
-    return Load(lines, appended)
+    if count := draft.metrics["row_count"]:
+        logger.warning("the visit files name %d unknown ids, see %s", count, report.paths()[0])
+    return Load(parsed.rows, appended)
 
 
 def flag_orphans(visits: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Add `is_orphan`: whether any of a visit's four ids is missing from its table."""
     flagged = visits
     for name in REFERENCES["visits"]:
-        known = sources[name].selectExpr(id_column(name), f"true AS in_{name}")
-        flagged = flagged.join(known, id_column(name), "left")
+        on = [id_column(name)]
+        known = sources[name].selectExpr(*on, f"true AS in_{name}")
+        flagged = balanced_join(flagged, known, on, "left", spread_by=["visit_id"], counted=visits)
     is_orphan = " OR ".join(f"in_{name} IS NULL" for name in REFERENCES["visits"])
     return flagged.selectExpr(*visits.columns, f"{is_orphan} AS is_orphan")
 
 
-def load_patient_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame]) -> Load:
-    """Load the dropped new-patient files."""
-    table, lines = _open(drops, location, PATIENTS_TABLE, sources)
-    return Load(lines, load_patients(table, lines))
+def load_patient_files(
+    drops: DropFolder,
+    location: str,
+    sources: Mapping[str, DataFrame],
+    *further_uses: Callable[[DataFrame], object],
+) -> Load:
+    """Load the new patient files. They count as taken once `further_uses` had their lines too."""
+    table = StoredTable(drops.spark, location, PATIENTS_TABLE)
+    with new_lines(drops, "patients", location) as lines:
+        appended, *_ = run_together(
+            drops.spark,
+            lambda: load_patients(adopt(table, sources["patients"]), lines),
+            *(partial(use, lines) for use in further_uses),
+        )
+    judged = {"file_date": file_date(), "reason": load_fault()}
+    return Load(parse_patient_lines(lines).withColumns(judged), appended)
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,7 @@ class FileStage:
         tallies = [empty_frame(self.drops.spark, columns)]
         for name, load in self.loads.items():
             if isinstance(load, Load):
-                tallies.append(self._tally(name, load).withColumn("load_name", F.lit(name)))
+                tallies.append(_tally(name, load).withColumn("load_name", F.lit(name)))
         return (
             stack(tallies)
             .groupBy("load_name", "file_date")
@@ -117,34 +130,37 @@ class FileStage:
             )
         )
 
-    def _tally(self, name: str, load: Load) -> DataFrame:
-        if name == "visits":
-            lines = split_visit_lines(load.lines, self.drops.layouts)
-            is_bad, day_of_row = ~F.col("is_well_formed"), F.to_date("visit_at")
-        else:
-            lines = parse_patient_lines(load.lines)
-            is_bad, day_of_row = F.isnotnull(load_fault()), file_date()
-        read = lines.select(file_date().alias("file_date"), is_bad.alias("is_bad"))
-        appended = load.appended.select(day_of_row.alias("file_date"), F.lit(1).alias("new"))
-        return stack([read, appended])
+
+def _tally(name: str, load: Load) -> DataFrame:
+    day_of_row = F.to_date("visit_at") if name == "visits" else file_date()
+    read = load.lines.selectExpr("file_date", "reason IS NOT NULL AS is_bad")
+    appended = load.appended.select(day_of_row.alias("file_date"), F.lit(1).alias("new"))
+    return stack([read, appended])
 
 
-def load_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame]) -> FileStage:
+def load_files(
+    drops: DropFolder,
+    location: str,
+    sources: Mapping[str, DataFrame],
+    *patient_line_uses: Callable[[DataFrame], object],
+) -> FileStage:
     """Run the visits load and the patients load side by side; neither can stop the other.
 
-    The tables at `location` start from the extracts in `sources` on the first run. Running again,
-    also after a failure or a crash, loads only what is still missing.
+    The tables at `location` follow the extracts in `sources` and grow by the files. Running again,
+    also after a failure or a crash, opens only the files that no load has finished with.
     """
-    sources = with_stored_tables(drops.spark, location, sources)
 
-    def attempt(name: str, load: Callable[..., Load]) -> Load | Exception:
+    def attempt(name: str, load: Callable[[], Load]) -> Load | Exception:
         try:
-            return load(drops, location, sources)
+            return load()
         except Exception as error:
             logger.error("the %s load failed: %s", name, error)
             return error
 
-    loads = {"visits": load_visit_files, "patients": load_patient_files}
+    loads = {
+        "visits": partial(load_visit_files, drops, location, sources),
+        "patients": partial(load_patient_files, drops, location, sources, *patient_line_uses),
+    }
     results = run_together(drops.spark, *(partial(attempt, *item) for item in loads.items()))
     stage = FileStage(drops, dict(zip(loads, results)))
     logger.info("file stage statuses: %s", stage.statuses)

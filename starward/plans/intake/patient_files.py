@@ -2,6 +2,8 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from starward.operators.joins import splittable_join
 from starward.operators.ordered import number_rows
 from starward.scratch import checkpoint
 from starward.session import run_together
+from starward.sources.csv_export import CsvExport, export_csv
 from starward.sources.extracts import read_table
 from starward.sources.frames import stack
 from starward.sources.patient_lines import (
@@ -22,25 +25,20 @@ from starward.sources.patient_lines import (
     parse_patient_lines,
 )
 from starward.sources.schemas import DELIVERY
-from starward.sources.stored import StoredTable, TableSpec, as_rejects
+from starward.sources.stored import StoredTable, as_rejects
 
 logger = logging.getLogger(__name__)
 
 _FIELDS = list(PATIENT_FIELDS.values())
-VALID = TableSpec("valid", dict.fromkeys(["folder", *_FIELDS], "string"), file_format="csv")
-INVALID = TableSpec(
-    "invalid", {**VALID.columns, "reason": "string", "raw_text": "string"}, file_format="csv"
-)
+_VALID_COLUMNS = ["folder", *_FIELDS]
 
 
 @dataclass(frozen=True)
 class EmailSplit:
-    """The two CSV outputs of a split, and the number of rows in each."""
+    """The two CSV outputs of a split."""
 
-    valid: StoredTable
-    invalid: StoredTable
-    valid_count: int
-    invalid_count: int
+    valid: CsvExport
+    invalid: CsvExport
 
     def read(self) -> DataFrame:
         """The rows of both outputs. A malformed line has `raw_text` instead of fields."""
@@ -54,22 +52,23 @@ class EmailSplit:
         )
 
 
-def split_by_email(lines: DataFrame, location: str) -> EmailSplit:
-    """Write every data line to a valid or an invalid CSV output, by its e-mail address."""
+def split_by_email(lines: DataFrame, location: str, run_date: date | None = None) -> EmailSplit:
+    """Write every data line to a `valid` or an `invalid` CSV output, by its e-mail address.
+
+    They lie below `location`, in a folder for `run_date` if there is one, and replace earlier ones.
+    """
     raw_text = F.expr("if(is_well_formed, NULL, line_text)")
     judged = parse_patient_lines(lines).withColumns({"reason": email_fault(), "raw_text": raw_text})
-    judged = checkpoint(judged.select(*INVALID.columns))
-    valid, invalid = (StoredTable(lines.sparkSession, location, spec) for spec in (VALID, INVALID))
-    drafts = run_together(
-        lines.sparkSession,
-        lambda: valid.stage(judged.where("reason IS NULL")),
-        lambda: invalid.stage(judged.where("reason IS NOT NULL")),
-    )
-    for table, draft in zip((valid, invalid), drafts):
-        table.replace(draft)
-    split = EmailSplit(valid, invalid, *(draft.metrics["row_count"] for draft in drafts))
-    logger.info("new patients: %d valid, %d invalid", split.valid_count, split.invalid_count)
-    return split
+    judged = checkpoint(judged.select(*_VALID_COLUMNS, "reason", "raw_text"))
+    outputs = {
+        "valid": judged.where("reason IS NULL").select(*_VALID_COLUMNS),
+        "invalid": judged.where("reason IS NOT NULL"),
+    }
+    prefix = f"{run_date}/" if run_date else ""
+    exports = (partial(export_csv, rows, location, prefix + name) for name, rows in outputs.items())
+    valid, invalid = run_together(lines.sparkSession, *exports)
+    logger.info("new patients: %d valid, %d invalid", valid.row_count, invalid.row_count)
+    return EmailSplit(valid, invalid)
 
 
 def load_patients(table: StoredTable, lines: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def load_patients(table: StoredTable, lines: DataFrame) -> DataFrame:
     accepted = judged.where("reason IS NULL").drop("line_text")
     numbered = number_rows(accepted, [*DELIVERY, "line_no"], "patient_id", after=last_id)
     rejects = as_rejects(judged.where("reason IS NOT NULL"), table.spec)
-    draft = table.stage(stack([numbered, rejects]))
+    draft = table.stage(stack([numbered, rejects]).withColumn("reassigned_on", F.lit(None)))
     table.append(draft, last_id=last_id + draft.metrics["row_count"])
     return table.read_draft(draft)
 

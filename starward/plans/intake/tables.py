@@ -1,4 +1,7 @@
-"""The two operational tables that the daily files are loaded into."""
+"""The two operational tables that the daily files are loaded into.
+
+Each holds the newest extract of its source and, under greater ids, the rows that came from files.
+"""
 
 from collections.abc import Mapping
 
@@ -6,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.dates import month_id
+from starward.operators.merge import differs, pair_rows
+from starward.scratch import checkpoint
 from starward.sources.frames import empty_frame, stack
-from starward.sources.schemas import DELIVERY, LINE, PATIENT_VALUES, VISIT_VALUES, id_column
+from starward.sources.schemas import DELIVERY, LINE, PATIENT_VALUES, VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec
 
 VISITS_TABLE = TableSpec(
@@ -15,15 +20,21 @@ VISITS_TABLE = TableSpec(
     {"visit_id": "bigint", **VISIT_VALUES, "month_id": "int"},
     partition_by="month_id",
     reject_columns={**LINE, "reason": "string", "bad_value": "string"},
+    row_id="visit_id",
 )
 
 # A patient who came from a file keeps the delivery's name, so that it is never loaded again.
+# `reassigned_on` is the date of the extract since which the id has meant another person.
+PATIENT_ORIGIN = {**DELIVERY, "reassigned_on": "date"}
 PATIENTS_TABLE = TableSpec(
     "patients",
-    {"patient_id": "bigint", **PATIENT_VALUES, **DELIVERY},
+    {"patient_id": "bigint", **PATIENT_VALUES, **PATIENT_ORIGIN},
     reject_columns={**LINE, "reason": "string"},
+    row_id="patient_id",
 )
 
+_NO_EXTRACT = {"date": "", "last_id": 0, "checksum": 0}
+
 
 def with_month(visits: DataFrame) -> DataFrame:
     """Add the column that the visits table is partitioned by."""
@@ -31,17 +42,70 @@ def with_month(visits: DataFrame) -> DataFrame:
 
 
 def adopt(table: StoredTable, extract: DataFrame) -> StoredTable:
-    """Start the visits or patients table from an extract, unless it exists already."""
+    """Make the visits or patients table hold `extract`, beside its rows from files.
+
+    A file visit whose values the extract has is dropped, and file rows whose ids it needs get
+    others. Only the differences are written. An older extract, or the same again, changes nothing.
+    """
+    row_id = table.spec.row_id
+    summary = F.struct(
+        F.expr("coalesce(string(max(extract_date)), '') AS date"),
+        F.zeroifnull(F.max(row_id)).alias("last_id"),
+        F.zeroifnull(F.bit_xor(F.xxhash64(*extract.columns))).alias("checksum"),
+    )
+    is_visits = table.spec is VISITS_TABLE
+    no_origin = empty_frame(table.spark, PATIENT_ORIGIN)
+    rows = with_month(extract) if is_visits else stack([extract, no_origin])
     if not table.exists:
-        if table.spec is VISITS_TABLE:
-            rows = with_month(extract)
-        else:
-            rows = stack([extract, empty_frame(table.spark, DELIVERY)])
-        draft = table.stage(rows, last_id=F.zeroifnull(F.max(id_column(table.spec.name))))
-        table.replace(draft, last_id=draft.metrics["last_id"])
+        draft = table.stage(rows, extract=summary)
+        found = draft.metrics["extract"].asDict()
+        table.replace(draft, last_id=found["last_id"], extract=found)
+        return table
+
+    held, found = table.notes.get("extract", _NO_EXTRACT), extract.agg(summary).first()[0].asDict()
+    if found == held or found["date"] < held["date"]:
+        return table
+    if is_visits:
+        from_files, last_id = _file_visits(table, extract, held["last_id"], found["last_id"])
+    else:
+        from_files, last_id = _file_patients(table, found["last_id"])
+    wanted = stack([rows.select(*table.spec.columns), from_files])
+    compared = [name for name in table.spec.columns if name != "reassigned_on"]
+    changes = checkpoint(pair_rows(table.read(), wanted, [row_id]).where(differs(compared)))
+    incoming = F.col("new")
+    if not is_visits:
+        is_reassigned = F.isnotnull("old") & differs(list(DELIVERY))
+        since = F.when(is_reassigned, F.to_date(F.lit(found["date"])))
+        incoming = incoming.withField("reassigned_on", F.coalesce(since, "old.reassigned_on"))
+    draft = table.stage(
+        changes.where("new IS NOT NULL").select(incoming.alias("new")).select("new.*"),
+        removing=changes.where("old IS NOT NULL"),
+    )
+    table.append(draft, last_id=last_id, extract=found)
     return table
 
 
+def _file_visits(
+    table: StoredTable, extract: DataFrame, old_greatest: int, greatest: int
+) -> tuple[DataFrame, int]:
+    """The file visits that the extract lacks, all above its `greatest` id, and the last id used."""
+    last_id = table.notes.get("last_id", 0)
+    known = extract.select(*VISIT_VALUES).distinct()
+    kept = table.read().where(f"visit_id > {old_greatest}").join(known, list(VISIT_VALUES), "anti")
+    # The ids that the extract has reached move, in order, behind all ids in use.
+    overtaken, in_use = max(min(greatest, last_id) - old_greatest, 0), max(greatest, last_id)
+    moved = F.expr(f"if(visit_id <= {greatest}, visit_id + {in_use - old_greatest}L, visit_id)")
+    return kept.withColumn("visit_id", moved), in_use + overtaken
+
+
+def _file_patients(table: StoredTable, greatest: int) -> tuple[DataFrame, int]:
+    """The file patients under consecutive ids after `greatest`; those that fit keep theirs."""
+    patients = table.read().where("file_name IS NOT NULL")
+    count = patients.count()
+    rotated = F.expr(f"{greatest + 1}L + pmod(patient_id - {greatest + 1}L, {max(count, 1)})")
+    return patients.withColumn("patient_id", rotated), greatest + count
+
+
 def with_stored_tables(
     spark: SparkSession, location: str, sources: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

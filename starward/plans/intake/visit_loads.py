@@ -1,6 +1,7 @@
 """Three ways to load visit files: add what is new, replace resent days, or refuse bad days."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ from starward.sources.stored import Draft, StoredTable, as_rejects
 from starward.sources.visit_lines import (
     VISIT_LAYOUTS,
     Layouts,
-    malformed_visit_lines,
-    split_visit_lines,
+    parse_visit_lines,
     well_formed_visits,
 )
 
@@ -31,9 +31,28 @@ def distinct_visits(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataF
     return well_formed_visits(lines, layouts).select(*VISIT_VALUES).distinct()
 
 
-def _file_months(lines: DataFrame) -> list[int]:
-    names = lines.select("file_name").distinct()
-    return names.agg(F.collect_set(month_id(file_date()))).first()[0]
+class ParsedVisits(NamedTuple):
+    """Data lines as `parse_visit_lines` gives them, computed once, and the months of their files."""
+
+    rows: DataFrame
+    months: list[int]
+
+    @classmethod
+    def of(cls, lines: DataFrame, layouts: Layouts) -> "ParsedVisits":
+        """Parse the lines."""
+        months = F.collect_set(month_id("file_date"))
+        rows, found = checkpoint_and_measure(parse_visit_lines(lines, layouts), months=months)
+        return cls(rows, found["months"])
+
+    @property
+    def visits(self) -> DataFrame:
+        """The six values of each well-formed line. Repeats stay."""
+        return self.rows.where("reason IS NULL").select(*VISIT_VALUES)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The other lines."""
+        return self.rows.where("reason IS NOT NULL")
 
 
 def _stage(
@@ -50,11 +69,11 @@ def _stage(
     return draft, draft.metrics["last_id"]
 
 
-def _append_new(
-    table: StoredTable, visits: DataFrame, malformed: DataFrame, months: list[int]
-) -> DataFrame:
-    stored = table.read(months).select(*VISIT_VALUES).distinct()
-    draft, last_id = _stage(table, visits.join(stored, list(VISIT_VALUES), "left_anti"), malformed)
+def append_visits(table: StoredTable, parsed: ParsedVisits) -> DataFrame:
+    """`load_visits` for lines that are parsed already."""
+    stored = table.read(parsed.months).select(*VISIT_VALUES).distinct()
+    new = parsed.visits.distinct().join(stored, list(VISIT_VALUES), "left_anti")
+    draft, last_id = _stage(table, new, parsed.malformed)
     table.append(draft, last_id=last_id)
     return table.read_draft(draft).drop("month_id")
 
@@ -67,8 +86,7 @@ def load_visits(
     Ids continue without gaps in order of time and clinic. Malformed lines go to the table's
     quarantine. Only the months that the files are dated in are read, and a rerun adds nothing.
     """
-    malformed = malformed_visit_lines(lines, layouts)
-    return _append_new(table, distinct_visits(lines, layouts), malformed, _file_months(lines))
+    return append_visits(table, ParsedVisits.of(lines, layouts))
 
 
 def load_whole_days(
@@ -80,7 +98,8 @@ def load_whole_days(
     -1 failed), its line counts and what the table now holds for it. Undated files are ignored.
     """
     headers = lines.where("line_no <= 1").select(file_date().alias("file_date"))
-    checked = split_visit_lines(lines, layouts).select("file_date", "is_well_formed")
+    parsed = ParsedVisits.of(lines, layouts)
+    checked = parsed.rows.selectExpr("file_date", "reason IS NULL AS is_well_formed")
     days, found = checkpoint_and_measure(
         stack([headers, checked])
         .where("file_date IS NOT NULL")
@@ -95,11 +114,8 @@ def load_whole_days(
     for day, bad_lines in sorted(found["failed"]):
         logger.error("the visits of %s were not loaded: %d malformed lines", day, bad_lines)
 
-    # One row per calendar day at most.
-    passed = F.broadcast(days.where("bad_lines = 0"))
-    is_on_day = F.expr("to_date(visit_at) = file_date")
-    visits = distinct_visits(lines, layouts).join(passed, is_on_day, "left_semi")
-    _append_new(table, visits, malformed_visit_lines(lines, layouts), found["months"])
+    is_held_back = F.isnull("reason") & F.col("file_date").isin([day for day, _ in found["failed"]])
+    append_visits(table, parsed._replace(rows=parsed.rows.where(~is_held_back)))
 
     stored = table.read(found["months"]).withColumn("file_date", F.to_date("visit_at"))
     return (
@@ -132,25 +148,23 @@ def reload_visits(
     """
     newest = lines.groupBy("folder", "file_name").agg(F.max("received_at").alias("received_at"))
     lines = splittable_join(lines, newest, list(DELIVERY), "left_semi")
-    supplied, found = checkpoint_and_measure(
-        distinct_visits(lines, layouts), months=F.collect_set(month_id("visit_at"))
-    )
+    parsed = ParsedVisits.of(lines, layouts)
+    supplied = parsed.visits.distinct()
     group = ["visit_date", "clinic_id"]
 
     def dated(visits: DataFrame) -> DataFrame:
         return visits.withColumn("visit_date", F.to_date("visit_at"))
 
     replaced = dated(supplied).select(*group).distinct()
-    before, stored = table.read(), table.read(found["months"])
+    before, stored = table.read(), table.read(parsed.months)
     untouched = dated(stored).join(replaced, group, "left_anti")
     # A visit that a file confirms keeps its id, so the warehouse sees only real changes.
     known = stored.groupBy(*VISIT_VALUES).agg(F.min("visit_id").alias("visit_id"))
     matched = supplied.join(known, list(VISIT_VALUES), "left")
     confirmed = with_month(matched.where("visit_id IS NOT NULL"))
-    malformed = malformed_visit_lines(lines, layouts)
     new = matched.where("visit_id IS NULL")
-    draft, last_id = _stage(table, new, malformed, untouched, confirmed)
-    table.replace(draft, partitions=found["months"], last_id=last_id)
+    draft, last_id = _stage(table, new, parsed.malformed, untouched, confirmed)
+    table.replace(draft, partitions=parsed.months, last_id=last_id)
 
     tallies = [
         dated(before).selectExpr(*group, "1 AS was_stored"),

@@ -11,9 +11,9 @@ own tree (`drops/visits/harbor/...` and `drops/patients/harbor/...`), in which e
 """
 
 import logging
+import re
 from dataclasses import dataclass, field
 from datetime import date
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from starward.functions.dates import file_date
 from starward.operators.joins import broadcast_if_few
 from starward.scratch import checkpoint, checkpoint_and_measure
+from starward.session import run_together
 from starward.sources.filesystem import Folder
-from starward.sources.frames import empty_frame
-from starward.sources.schemas import LINE
+from starward.sources.frames import empty_frame, stack
+from starward.sources.schemas import DELIVERY, LINE
 from starward.sources.visit_lines import VISIT_LAYOUTS, Layouts
 
 logger = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ logger = logging.getLogger(__name__)
 FILE_NAMES = {"visits": "*Visits*", "patients": "*NewPatients*"}
 ARRIVAL_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
 _BLOCK = ["file_path", "file_block_start", "file_modification_time"]
 _TEXT_COLUMNS = ["value", *(f"_metadata.{name}" for name in _BLOCK)]
 
@@ -49,18 +51,47 @@ class DropFolder:
     layouts: Layouts = field(default_factory=lambda: VISIT_LAYOUTS)
     default_date: date | None = None
 
-    def lines(self, kind: str) -> DataFrame:
+    def files(self, kind: str) -> DataFrame:
+        """The `path` and delivery of each 'visits' or 'patients' file, without opening any.
+
+        `is_stamped` tells whether a file lies in an arrival subfolder.
+        """
+        root, options = self._locate(kind)
+        if not root.has():
+            return empty_frame(self.spark, {"path": "string", **DELIVERY, "is_stamped": "boolean"})
+        listed = self.spark.read.load(root.path, "binaryFile", **options)
+        named = listed.select(
+            "path",
+            F.col("modificationTime").alias("file_modification_time"),
+            F.split(_relative("path", root.depth), "/").alias("names"),
+        )
+        found = self._delivery() | {"is_stamped": F.isnotnull(_stamped_arrival())}
+        return named.withColumns(found).select("path", *found)
+
+    def lines(self, kind: str, taken: DataFrame | None = None) -> DataFrame:
         """Every line of the 'visits' or 'patients' files, headers and empty lines included.
 
-        A file that one clinic lacks for a day that others delivered is a warning, not an error.
+        The deliveries in `taken` aren't opened. A file that one clinic lacks for a day that others
+        delivered is a warning, not an error.
         """
         root, options = self._locate(kind)
         if not root.has():
             logger.warning("the drop folder %s is missing", root.path)
             return empty_frame(self.spark, LINE)
-        text = self.spark.read.options(**options).text(root.path)
-        self._warn_about_missing(kind, text.inputFiles(), root.depth)
-        return self.number_lines(kind, text.selectExpr(*_TEXT_COLUMNS))
+        new = files = self.files(kind)
+        paths = [root.path]
+        if taken is not None:
+            new = checkpoint(files.join(taken, list(DELIVERY), "left_anti"))
+            paths = [_GLOB_SIGN.sub(r"\\\g<0>", path) for (path,) in new.select("path").collect()]
+        if not paths:
+            return empty_frame(self.spark, LINE)
+        text = self.spark.read.options(**options).text(paths).selectExpr(*_TEXT_COLUMNS)
+        lines, _ = run_together(
+            self.spark,
+            lambda: self.number_lines(kind, text),
+            lambda: self._warn_about_missing(kind, files, new),
+        )
+        return lines
 
     def text_stream(self, kind: str, **source_options: str | int) -> DataFrame:
         """The files of one kind as a stream, whose batches `number_lines` turns into lines."""
@@ -108,38 +139,43 @@ class DropFolder:
         return {
             "folder": F.expr("if(size(names) > 1, names[0], '')"),
             "file_name": name,
-            "received_at": _received_at(F.expr("try_element_at(names, -2)")),
+            "received_at": F.coalesce(_stamped_arrival(), _modified_at()),
         }
 
-    def _warn_about_missing(self, kind: str, files: list[str], depth: int) -> None:
-        paths = [unquote(urlsplit(file).path).split("/")[depth + 1 :] for file in files]
-        delivered = {(path[0], path[-1][:8]) for path in paths}
-        days = sorted({day for _, day in delivered if _is_date(day)})
+    def _warn_about_missing(self, kind: str, files: DataFrame, new: DataFrame) -> None:
+        expected_folder = F.when(F.col("folder").isin(*self.layouts), F.col("folder"))
+        days = (
+            stack([files, new.withColumn("is_new", F.lit(True))])
+            .groupBy(file_date().alias("day"))
+            .agg(F.collect_set(expected_folder).alias("folders"), F.max("is_new").alias("is_new"))
+            .where("is_new AND day IS NOT NULL")
+            .collect()
+        )
         for folder in self.layouts:
-            missing = [day for day in days if (folder, day) not in delivered]
+            missing = sorted(f"{row.day:%Y%m%d}" for row in days if folder not in row.folders)
             if missing or not days:
                 when = ", ".join(missing) or "every day"
                 logger.warning("the %s file of %s is missing for %s", kind, folder, when)
 
 
-def _is_date(text: str) -> bool:
-    try:
-        return f"{date.fromisoformat(text):%Y%m%d}" == text
-    except ValueError:
-        return False
+def _relative(path: str, depth: int) -> Column:
+    """What follows the first `depth` names of a file's address, which are the drop folder's."""
+    return F.regexp_replace(path, f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
 
 
 def _path_names(depth: int) -> Column:
-    """The names in a file's URI that follow the first `depth`, which are the drop folder's."""
-    relative = F.regexp_replace("file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.split(F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), "/")
+    encoded = F.replace(_relative("file_path", depth), F.lit("+"), F.lit("%2B"))
+    return F.split(F.url_decode(encoded), "/")
 
 
-def _received_at(subfolder: Column) -> Column:
-    arrival_format = F.lit(ARRIVAL_FORMAT)
+def _stamped_arrival() -> Column:
+    subfolder, arrival_format = F.expr("try_element_at(names, -2)"), F.lit(ARRIVAL_FORMAT)
     has_form = subfolder.rlike(r"\A[0-9]{8}T[0-9]{6}(\.[0-9]{6})?\z")
     is_arrival = has_form & F.isnotnull(F.try_to_timestamp(subfolder, arrival_format))
+    return F.when(is_arrival, F.to_timestamp_ntz(subfolder, arrival_format))
+
+
+def _modified_at() -> Column:
     # Counted from the epoch, a file has the same time whatever the zone of the session.
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    modified = F.timestamp_add("MICROSECOND", F.unix_micros("file_modification_time"), epoch)
-    return F.when(is_arrival, F.to_timestamp_ntz(subfolder, arrival_format)).otherwise(modified)
+    return F.timestamp_add("MICROSECOND", F.unix_micros("file_modification_time"), epoch)

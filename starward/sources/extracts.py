@@ -35,23 +35,29 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 class Extracts:
     """Operational tables that each hold one full copy of their source per extract_date.
 
-    The dates, one a day at most, are found in a single job over that column. After that, choosing
-    an extract is a constant filter that prunes partitions and row groups.
+    The dates, one a day at most, are `known` from folder names or else found in a single job over
+    that column. Choosing an extract is then a constant filter that prunes folders and row groups.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = dict(tables)
-        dated = stack(
-            rows.selectExpr(f"'{name}' AS table_name", "extract_date")
-            for name, rows in tables.items()
-        )
-        found = dated.distinct().collect()
-        self._dates = {name: sorted(day for of, day in found if of == name) for name in tables}
+    def __init__(
+        self, tables: Mapping[str, DataFrame], known: Mapping[str, list[date]] | None = None
+    ):
+        self._tables, self._dates = dict(tables), dict(known or {})
+        unknown = [name for name in tables if name not in self._dates]
+        dated = [tables[name].selectExpr(f"'{name}' AS name", "extract_date") for name in unknown]
+        found = stack(dated).distinct().collect() if dated else []
+        self._dates |= {name: sorted(day for of, day in found if of == name) for name in unknown}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Extracts":
         """The named tables of a data folder; all seven if none is named."""
-        return cls({name: read_table(spark, data_dir, name) for name in tables or OPERATIONAL})
+        landed = {name: landed_table(spark, data_dir, name) for name in tables or OPERATIONAL}
+        known = {
+            name: list(map(date.fromisoformat, table.partitions()))
+            for name, table in landed.items()
+            if table.exists
+        }
+        return cls({name: read_table(spark, data_dir, name) for name in landed}, known)
 
     @property
     def runs(self) -> list[date]:

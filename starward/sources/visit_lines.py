@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starward.functions.dates import at_minute, file_date
 from starward.functions.money import MONEY
 from starward.functions.text import first_that_holds, matches_whole
+from starward.sources.frames import stack
 
 # What each field must look like between optional spaces, in the order in which faults are named.
 _ID = "[0-9]{1,18}"
@@ -84,38 +85,68 @@ def split_visit_lines(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> Dat
     ).drop("fields")
 
 
-def well_formed_visits(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataFrame:
-    """The lines that describe a visit, with `file_date` and the six typed values. Repeats stay."""
-    hour, minute = (F.substring_index("time_text", ":", side).try_cast("int") for side in (1, -1))
-    ids = ("clinic", "patient", "doctor", "procedure")
-    return (
+def parse_visit_lines(
+    lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS, *, with_headers: bool = False
+) -> DataFrame:
+    """Each data line with `file_date`, and either the six typed values or a `reason` against it.
+
+    This is for jobs that need both kinds of line and want to parse only once. Just a malformed line
+    keeps its text. Headers, if wanted, have neither values nor a reason.
+    """
+    is_sound = F.col("is_well_formed")
+    values = {name: F.when(is_sound, value) for name, value in _typed_values().items()}
+    faults = {"reason": _first_fault(layouts), "line_text": F.col("line_text")}
+    parsed = (
         split_visit_lines(lines, layouts)
-        .where("is_well_formed")
-        .select(
-            *lines.columns,
-            "file_date",
-            at_minute("file_date", hour * 60 + minute).alias("visit_at"),
-            *(F.expr(f"try_cast({name}_text AS bigint) AS {name}_id") for name in ids),
-            F.expr(f"try_cast(charge_text AS {MONEY}) AS charge"),
-        )
+        .withColumns(values | {name: F.when(~is_sound, it) for name, it in faults.items()})
+        .select(*lines.columns, "file_date", *values, "reason", _bad_value())
     )
+    if not with_headers:
+        return parsed
+    return stack([parsed, lines.where("line_no <= 1").withColumn("file_date", file_date())])
+
+
+def well_formed_visits(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataFrame:
+    """The lines that describe a visit, with `file_date` and the six typed values. Repeats stay."""
+    values = [value.alias(name) for name, value in _typed_values().items()]
+    sound = split_visit_lines(lines, layouts).where("is_well_formed")
+    return sound.select(*lines.columns, "file_date", *values)
 
 
 def malformed_visit_lines(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataFrame:
     """The other data lines, each with its first fault as `reason` and that field as `bad_value`."""
-    faults = {
-        "folder": ~F.col("folder").isin(*layouts),
-        "file_date": F.isnull("file_date"),
-        "field_count": F.expr("NOT fits_layout"),
-        **{
-            name: ~matches_whole(f"{name}_text", f" *{pattern} *")
-            for name, pattern in FIELD_PATTERNS.items()
-        },
-    }
-    field_at_fault = " ".join(f"WHEN '{name}' THEN {name}_text" for name in FIELD_PATTERNS)
     return (
         split_visit_lines(lines, layouts)
         .where("NOT is_well_formed")
-        .withColumn("reason", first_that_holds(faults))
-        .selectExpr(*lines.columns, "reason", f"CASE reason {field_at_fault} END AS bad_value")
+        .withColumn("reason", _first_fault(layouts))
+        .select(*lines.columns, "reason", _bad_value())
     )
+
+
+def _typed_values() -> dict[str, Column]:
+    hour, minute = (F.substring_index("time_text", ":", side).try_cast("int") for side in (1, -1))
+    ids = ("clinic", "patient", "doctor", "procedure")
+    return {
+        "visit_at": at_minute("file_date", hour * 60 + minute),
+        **{f"{name}_id": F.expr(f"try_cast({name}_text AS bigint)") for name in ids},
+        "charge": F.expr(f"try_cast(charge_text AS {MONEY})"),
+    }
+
+
+def _first_fault(layouts: Layouts) -> Column:
+    return first_that_holds(
+        {
+            "folder": ~F.col("folder").isin(*layouts),
+            "file_date": F.isnull("file_date"),
+            "field_count": F.expr("NOT fits_layout"),
+            **{
+                name: ~matches_whole(f"{name}_text", f" *{pattern} *")
+                for name, pattern in FIELD_PATTERNS.items()
+            },
+        }
+    )
+
+
+def _bad_value() -> Column:
+    field_at_fault = " ".join(f"WHEN '{name}' THEN {name}_text" for name in FIELD_PATTERNS)
+    return F.expr(f"CASE reason {field_at_fault} END AS bad_value")

@@ -1,6 +1,8 @@
 """Slow, plain versions of the algorithms, to compare with."""
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -25,3 +27,52 @@ def exact_page_rank(weights: Mapping[tuple[int, int], int], damping: float = 0.8
     flow /= flow.sum(axis=0)
     scores = np.linalg.solve(np.eye(size) - damping * flow, np.full(size, (1 - damping) / size))
     return dict(zip(nodes, scores))
+
+
+def guarded_loads(tables: dict[str, list[dict]]) -> Iterator[tuple]:
+    """Each step's status, blocked ids, rows and charges when used rows can't be deleted."""
+    place = ["city", "state_code", "zip_code"]
+    required = {
+        "patient": ("patients", place),
+        "procedure": ("procedure_catalog", ["procedure_name", "procedure_desc", "charge"]),
+        "clinic": ("clinics", ["clinic_name", *place]),
+        "shift": ("shifts", ["shift_start", "shift_end"]),
+        "doctor": ("doctors", ["email", *place]),
+    }
+    names = ["visits", "doctor_shifts", *(table for table, _ in required.values())]
+    held, facts = defaultdict(set), []
+
+    def is_sound(member: str, value) -> bool:
+        if member == "shift":
+            return bool(re.fullmatch(r"([01][0-9]|2[0-3])(:[0-5][0-9]){2}", value or ""))
+        return value is not None
+
+    def qualifies(row: dict, day) -> bool:
+        ids = [(member, row[f"{member}_id"]) for member in required if f"{member}_id" in row]
+        return bool(day) and 2005 <= day.year <= 2025 and all(it in held[of] for of, it in ids)
+
+    for run in sorted({row["extract_date"] for name in names for row in tables[name]}):
+        seen = {}
+        for name in names:
+            dates = [row["extract_date"] for row in tables[name] if row["extract_date"] <= run]
+            newest = max(dates, default=None)
+            seen[name] = [row for row in tables[name] if row["extract_date"] == newest]
+        yield run, "dim_dates", 1, 0, 7670, None
+        for member, (table, columns) in required.items():
+            rows = {row[f"{member}_id"]: row for row in seen[table]}
+            used = {row.get(f"{member}_id") for row in facts if member != "patient"}
+            blocked = (held[member] - rows.keys()) & used
+            if not blocked:
+                complete = {it for it in rows if all(is_sound(member, rows[it][c]) for c in columns)}
+                held[member] = held[member] & rows.keys() | complete
+            yield run, f"dim_{member}s", -1 if blocked else 1, len(blocked), len(held[member]), None
+        variants = defaultdict(set)
+        for row in seen["doctor_shifts"]:
+            variants[row["doctor_shift_id"]].add(tuple(row.items()))
+        agreed = [dict(*rows) for rows in variants.values() if len(rows) == 1]
+        shifts = [row for row in agreed if qualifies(row, row["shift_date"])]
+        visits = [row for row in seen["visits"] if qualifies(row, row["visit_at"])]
+        visits = [row for row in visits if row["charge"] is not None]
+        facts = shifts + visits
+        yield run, "fact_doctor_shifts", 1, 0, len(shifts), None
+        yield run, "fact_visits", 1, 0, len(visits), sum(row["charge"] for row in visits)

@@ -29,7 +29,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder with the sample tables at three scales."""
+    """The folder with the sample tables at three scales. Tests that need it skip without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR isn't set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

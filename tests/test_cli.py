@@ -36,6 +36,7 @@ def test_from_landing_to_reports(spark, tmp_path, starward):
     code, output = starward("run-day --drops --data @/data --home @/home --date 2025-12-02")
     assert code == 0 and "fact_visits synced: 2 inserted" in output
     assert "clinic_reports_2025-12-02/patient_visits" in output
+    assert "etl_log: 2 folders, now 1" in starward("compact-tables --home @/home")[1]
     assert starward("check-warehouse --home @/home")[0] == 0
     assert "fact_visits synced" in starward("run-job etl_daily_status --data @/home/warehouse")[1]
 
@@ -61,8 +62,8 @@ def test_the_other_file_commands(starward):
 
 def test_the_other_warehouse_commands(starward):
     folders = "--data @/source --home @/home"
-    assert "7670 inserted" in starward(f"backfill-warehouse {folders}")[1]
-    assert "20261231" in starward(f"rebuild-warehouse --last-year 2026 {folders}")[1]
+    assert "8035 inserted" in starward(f"backfill-warehouse {folders}")[1]
+    assert "20301231" in starward(f"rebuild-warehouse --last-year 2030 {folders}")[1]
     assert "doctor_shifts" in starward("export-reports --home @/home")[1]
 
 

@@ -1,25 +1,30 @@
 """Loading files and landing extracts: reruns, failures and ids. All people are made up."""
 
 import csv
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from starward.operators.integrity import IntegrityError
 from starward.plans.intake import file_stage
+from starward.plans.intake.corrections import VisitRegister
 from starward.plans.intake.deliveries import header_verdicts, land_lines
 from starward.plans.intake.landing import land_extracts
 from starward.plans.intake.patient_files import load_patients, split_by_email
 from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt
 from starward.plans.intake.visit_files import stage_visit_files, visit_listing
 from starward.plans.intake.visit_loads import load_visits, load_whole_days, reload_visits
+from starward.sources.csv_export import CsvExport
 from starward.sources.drops import DropFolder
-from starward.sources.extracts import landed_table, read_table
+from starward.sources.extracts import Extracts, landed_table, read_table
 from starward.sources.stored import StoredTable
 from tests.support import (
     ARRIVAL,
     DAY_1,
     DAY_2,
+    DAY_3,
     delivery,
     frame,
     lines,
@@ -40,8 +45,8 @@ def started(spark, folder: Path, spec, *records: dict) -> StoredTable:
     return adopt(StoredTable(spark, folder, spec), frame(spark, spec.name, records))
 
 
-def csv_rows(table: StoredTable) -> list[dict]:
-    files = Path(table.paths()[0].removeprefix("file:")).glob("*.csv")
+def csv_rows(export: CsvExport) -> list[dict]:
+    files = Path(export.path.removeprefix("file:")).glob("*.csv")
     return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
@@ -118,8 +123,9 @@ def test_equal_patient_lines_all_load_but_no_delivery_loads_twice(spark, tmp_pat
 
 def test_the_split_writes_two_csv_outputs_with_headers(spark, tmp_path):
     file = delivery("harbor", "a.csv", GOOD_PATIENT, BAD_PATIENT, 'un"closed, line')
+    split_by_email(lines(spark, file, file), tmp_path)
     split = split_by_email(lines(spark, file), tmp_path)
-    assert (split.valid_count, split.invalid_count) == (1, 2)
+    assert (split.valid.row_count, split.invalid.row_count) == (1, 2)
     assert [row["email"] for row in csv_rows(split.valid)] == ["eva@example.com"]
     invalid = sorted((row["reason"], row["raw_text"]) for row in csv_rows(split.invalid))
     assert invalid == [("email", ""), ("malformed", 'un"closed, line')]
@@ -160,7 +166,61 @@ def test_a_failed_load_spares_the_other_and_a_restart_finishes_it(spark, tmp_pat
 
     stage = file_stage.load_files(drops, tmp_path, sources)
     assert stage.statuses == {"visits": 1, "patients": 1}
-    assert values(stage.account(), *columns) == [("patients", 2, 0, 1, 1), ("visits", 3, 1, 1, 1)]
+    assert values(stage.account(), *columns) == [("visits", 3, 1, 1, 1)]
+    assert StoredTable(spark, tmp_path, PATIENTS_TABLE).read().count() == 2
+
+
+def test_only_new_files_are_opened_and_a_touched_one_adds_nobody(spark, tmp_path, drops):
+    def loaded_names() -> list[str]:
+        load = file_stage.load_patient_files(drops, tmp_path, sound_sources(spark))
+        return values(load.appended, "first_name")
+
+    folder = Path(drops.path) / "harbor"
+    file = folder / "20251103NewPatients.csv"
+    content, before = file.read_bytes(), file.stat()
+    assert loaded_names() == ["Eva"]
+
+    # Other content under the old time would show if the file were opened again.
+    file.write_bytes(content.replace(b"Eva", b"Ida"))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_file(folder / "20251104NewPatients [2] 5%.csv", "header", f"Jo{GOOD_PATIENT[3:]}")
+    assert loaded_names() == ["Jo"]
+
+    file.write_bytes(content)
+    assert loaded_names() == []
+    write_file(folder / "20251105T020000" / file.name, "header", GOOD_PATIENT, BAD_PATIENT)
+    assert loaded_names() == ["Eva"]
+
+
+def test_a_corrected_file_withdraws_only_what_no_file_lists_any_more(spark, tmp_path):
+    def sent(day: int, name: str, *patients: int | str, hour: int = 2) -> list[dict]:
+        texts = [f"9:00,{patient},1,1,100" for patient in patients]
+        return delivery("harbor", name, *texts, received_at=datetime(2025, 12, day, hour))
+
+    other = "20251103Visits2.csv"
+    files = lines(
+        spark,
+        sent(1, STORED_DAY, 1, 2, 3, "oops"),
+        sent(1, other, 3),
+        sent(2, STORED_DAY, 9, hour=1),
+        sent(2, STORED_DAY, 1),
+        sent(3, STORED_DAY, 1, 2),
+        sent(3, other),
+    )
+    for day in (DAY_1, DAY_2, DAY_2, DAY_3):
+        register = VisitRegister(spark, tmp_path)
+        register.run(day, files)
+    stays = values(register.stays(), "loaded_on", "patient_id", "withdrawn_on", "visit_id")
+    assert [stay[:3] for stay in stays] == [
+        (DAY_1, 1, None),
+        (DAY_1, 2, DAY_2),
+        (DAY_1, 3, DAY_3),
+        (DAY_3, 2, None),
+    ]
+    first_ids = values(register.table.read(version=1), "patient_id", "visit_id")
+    assert [(stay[1], stay[3]) for stay in stays[:3]] == first_ids
+    assert stays[3][3] > max(visit_id for _, visit_id in first_ids)
+    assert values(register.table.quarantine(), "bad_value") == ["oops"]
 
 
 def test_landed_lines_are_numbered_by_arrival_and_landed_once(spark, tmp_path):
@@ -184,6 +244,11 @@ def test_landing_again_replaces_only_that_extract(spark, tmp_path):
     land_extracts(table, frame(spark, "shifts", [record("shifts", 3, extract_date=DAY_2)]))
     assert values(table.read(), "extract_date", "shift_id") == [(DAY_1, 1), (DAY_2, 3)]
 
+    # The dates come from folder names, so they are found even when the files are unreadable.
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"corrupted for the test")
+    assert Extracts.open(spark, tmp_path, "shifts").runs == [DAY_1, DAY_2]
+
 
 def test_a_copy_that_differs_from_its_source_is_not_published(spark, tmp_path, monkeypatch):
     table = landed_table(spark, tmp_path, "shifts")

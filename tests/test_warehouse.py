@@ -1,12 +1,15 @@
 """Syncing the warehouse: keys, versions, facts, failures, restarts, views and exports."""
 
+import csv
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from starward.plans.daily import run_day
+from starward.plans.intake.tables import with_stored_tables
 from starward.plans.monitoring.audit_log import load_history
+from starward.plans.warehouse.backfill import warehouse_guarded_run
 from starward.plans.warehouse.calendar import CALENDAR, Calendar, fill_calendar
 from starward.plans.warehouse.export import export_reports
 from starward.plans.warehouse.inspection import integrity_report, quarantined_rows
@@ -15,6 +18,9 @@ from starward.plans.warehouse.model import STEPS, VISITS
 from starward.plans.warehouse.sync import Policy, Warehouse
 from starward.plans.warehouse.views import create_views
 from starward.sources.drops import DropFolder
+from starward.sources.extracts import Extracts
+from tests.awkward_tables import awkward_tables
+from tests.brute_force import guarded_loads
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -216,14 +222,96 @@ def test_the_views_answer_sql_and_recreating_empties_everything(spark, loaded):
     assert all(table.exists and table.read().isEmpty() for table in loaded.tables.values())
 
 
+def plain_read(folder, column: str) -> list[str]:
+    """A column of every CSV file below a folder, as someone who knows nothing else would read."""
+    tables = (csv.DictReader(file.read_text().splitlines()) for file in folder.rglob("*.csv"))
+    return sorted(row[column] for table in tables for row in table if column in row)
+
+
 def test_an_export_replaces_only_that_of_its_own_date(spark, loaded, tmp_path):
-    monday, tuesday = (export_reports(loaded, tmp_path / "out", day) for day in (DAY_1, DAY_2))
+    for day in (DAY_1, DAY_2):
+        export_reports(loaded, tmp_path, day)
     visits = [record("visits", 1, charge=5)]
     loaded.sync(DAY_2, sound_sources(spark, visits=visits), ["fact_visits"])
-    export_reports(loaded, tmp_path / "out", DAY_2)
-    assert values(monday["patient_visits"].read(), "charge") == [100]
-    assert values(tuesday["patient_visits"].read(), "charge") == [5]
-    assert "clinic_reports_2025-12-02" in tuesday["doctor_shifts"].paths()[0]
+    export_reports(loaded, tmp_path, DAY_2)
+    assert plain_read(tmp_path / "clinic_reports_2025-12-01", "charge") == ["100.0000"]
+    assert plain_read(tmp_path / "clinic_reports_2025-12-02", "charge") == ["5.0000"]
+
+
+def test_the_views_follow_finished_runs_only_and_the_log_every_step(spark, loaded):
+    def shown() -> tuple[list, int]:
+        report = spark.table("report_patient_visits")
+        return values(report, "clinic_name", "doctor_id"), spark.table("report_etl_log").count()
+
+    create_views(loaded)
+    changed = sound_sources(
+        spark,
+        clinics=[clinic(1, clinic_name="Bay")],
+        doctors=[record("doctors", 2)],
+        visits=[record("visits", 1, doctor_id=2)],
+    )
+    Warehouse(spark, loaded.location).sync(DAY_2, changed, stop_requested=lambda: True)
+    assert shown() == ([("Harbor", 1)], 16)
+    Warehouse(spark, loaded.location).sync(DAY_2, changed, ["fact_visits"])
+    assert shown() == ([("Bay", 2)], 17)
+
+
+def test_a_stored_visit_that_comes_twice_fails_although_one_row_is_unchanged(spark, loaded):
+    twice = sound_sources(spark, visits=[record("visits", 1), record("visits", 1, charge=20)])
+    (result,) = loaded.sync(DAY_2, twice, ["fact_visits"])
+    assert result.status == -1 and "2 rows have a repeated visit_id" in result.message
+    assert values(loaded.read("fact_visits"), "charge") == [100]
+    assert values(loaded.read("etl_log").where("log_id = 9"), "log_message") == [result.message]
+
+
+def test_one_nights_sync_writes_a_small_part_of_the_facts(spark, warehouse, sample_dir):
+    extracts = Extracts.open(spark, sample_dir, *VISITS.sources)
+    facts = warehouse.tables[VISITS.name]
+    for day in extracts.runs[-2:]:
+        before = set(facts.paths())
+        warehouse.sync(day, extracts.snapshot(day), VISITS.steps)
+    written = spark.read.parquet(*set(facts.paths()) - before, recursiveFileLookup=True)
+    assert 0 < written.count() < facts.read().count() / 10
+
+
+def test_guarded_loads_equal_a_plain_simulation(spark, awkward_dir):
+    expected = sorted(guarded_loads(awkward_tables(seed=1)))
+    assert any(blocked_ids for _, _, _, blocked_ids, *_ in expected)
+    assert values(warehouse_guarded_run(spark, awkward_dir)) == expected
+
+
+def test_a_second_day_brings_its_extracts_and_keeps_the_file_rows_once(spark, tmp_path):
+    # Two new patients, made up for the test. They get the ids 2 and 3, and later 3 and 4.
+    folder, next_year = tmp_path / "drops" / "harbor", date(2026, 1, 6)
+    people = [f"{name},Falk,e@example.com,Rd,Alton,XN,4" for name in ("Eva", "Ida")]
+    write_file(folder / "20251103NewPatients.csv", "header", *people)
+    write_file(folder / "20251103Visits.csv", "header", "9:00,1,1,1,50", "9:00,3,1,1,60")
+    drops = DropFolder(spark, str(folder.parent))
+    first = sound_sources(spark, visits=[record("visits", 1), record("visits", 2, charge=2)])
+    assert not run_day(drops, first, tmp_path, DAY_1).problems
+
+    def later(table: str, row_id: int, **changes) -> dict:
+        return record(table, row_id, extract_date=next_year, **changes)
+
+    write_file(folder / "20260105Visits.csv", "header", "9:00,4,1,1,70")
+    write_file(folder / "20260105NewPatients.csv", "header", "oops")
+    second = sound_sources(
+        spark,
+        patients=[later("patients", 1, city="Brook"), later("patients", 2, city=None)],
+        visits=[later("visits", 1, charge=7), later("visits", 4, charge=50)],
+    )
+    for _ in range(2):
+        summary = run_day(drops, second, tmp_path, next_year).patient_summary().drop("run_date")
+        assert values(summary) == [
+            (1, False, next_year, "Brook", 2, 57),
+            (3, True, None, None, 1, 60),
+            (4, True, None, None, 1, 70),
+        ]
+    stored = with_stored_tables(spark, f"{tmp_path}/operational", {})
+    assert values(stored["visits"], "visit_id", "charge") == [(1, 7), (4, 50), (6, 60), (7, 70)]
+    assert values(stored["patients"], "patient_id", "first_name")[2:] == [(3, "Ida"), (4, "Eva")]
+    assert plain_read(tmp_path / "new_patients" / "2025-12-01", "first_name") == ["Eva", "Ida"]
+    assert plain_read(tmp_path / "new_patients" / "2026-01-06", "raw_text") == ["oops"]
 
 
 def test_a_day_that_failed_exports_nothing_and_can_simply_be_run_again(spark, tmp_path):
