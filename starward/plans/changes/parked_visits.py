@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starward.operators.joins import balanced_join
 from starward.scratch import scratch_folder
 from starward.session import run_together
 from starward.sources.extracts import Extracts
@@ -42,7 +43,7 @@ class WaitingRoom:
         """
         visits = visits.select("visit_id", "patient_id")
         new = visits.join(self.seen.read(), "visit_id", "left_anti")
-        unregistered = new.dropna().join(patients, "patient_id", "left_anti")
+        unregistered = _with_registration(new.dropna(), patients).where("is_registered IS NULL")
         stored = self.parked.read()
         parked = [
             stored.where("outcome <> 'waiting'"),
@@ -62,12 +63,15 @@ class WaitingRoom:
         return self.parked.read().withColumn("days_waited", F.datediff("resolved_on", "parked_on"))
 
 
+def _with_registration(visits: DataFrame, patients: DataFrame) -> DataFrame:
+    registered = patients.selectExpr("patient_id", "true AS is_registered")
+    return balanced_join(visits, registered, ["patient_id"], "left", spread_by=["visit_id"])
+
+
 def _retry(waiting: DataFrame, run_date: date, visits: DataFrame, patients: DataFrame) -> DataFrame:
-    still_there = (
-        visits.join(waiting, "visit_id", "left_semi")
-        .join(patients.selectExpr("patient_id", "true AS is_registered"), "patient_id", "left")
-        .selectExpr("visit_id", "if(is_registered, 'released', 'waiting') AS outcome")
-    )
+    retried = _with_registration(visits.join(waiting, "visit_id", "left_semi"), patients)
+    outcome = "if(is_registered, 'released', 'waiting') AS outcome"
+    still_there = retried.selectExpr("visit_id", outcome)
     return (
         waiting.drop("outcome")
         .join(still_there, "visit_id", "left")

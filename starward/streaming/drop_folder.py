@@ -15,8 +15,7 @@ def watch_drop_folder(
 ) -> StreamingQuery:
     """Load each new file for the visits or the patients table once, remembering it in `progress`.
 
-    The batch loads read the whole drop folder to find out what is new; this opens only the files
-    that it hasn't seen. Both loads can be repeated without effect, so a replayed batch is harmless.
+    Both loads can be repeated without effect, so a replayed batch is harmless.
     """
     kind = table.spec.name
 

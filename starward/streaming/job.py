@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starward.operators.joins import broadcast_if_few
+from starward.scratch import checkpoint_and_measure
 from starward.sources.schemas import TABLES, ddl
 from starward.sources.stored import StoredTable
 
@@ -68,24 +70,24 @@ def id_block(id_column: str) -> Column:
     return F.expr(f"CAST(pmod({id_column} DIV {_IDS_PER_BLOCK}, {_BLOCKS}) AS int)")
 
 
-def touched_partitions(table: StoredTable, rows: DataFrame) -> list[str]:
-    """The partitions of the table that `rows` belong in: some days, or some of the id blocks."""
-    partitions = rows.select(table.spec.partition_by).distinct()
-    return sorted(str(value) for (value,) in partitions.collect())
-
-
 def upsert(
     table: StoredTable,
     batch_id: int,
     incoming: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace the partitions that `incoming` touches by `merge(stored rows there, incoming)`.
+    """Replace the rows of the ids in `incoming` by `merge(their stored rows, incoming)`.
 
-    The table's note `touched` names those partitions, for tables that are derived from it.
+    Only the blocks of those ids are read, and only their rows are merged and written.
     """
     if has_taken(table, batch_id):
         return
-    touched = touched_partitions(table, incoming)
-    draft = table.stage(merge(table.read(touched), incoming))
-    table.replace(draft, partitions=touched, batch_id=batch_id, touched=touched)
+    row_id = table.spec.row_id
+    incoming, found = checkpoint_and_measure(
+        incoming.withColumn("block", id_block(row_id)),
+        blocks=F.collect_set("block"),
+        size=F.count("*"),
+    )
+    ids = broadcast_if_few(incoming.select(row_id), found["size"], row_bytes=32)
+    stored = table.read(found["blocks"]).join(ids, row_id, "left_semi")
+    table.append(table.stage(merge(stored, incoming), removing=stored), batch_id=batch_id)

@@ -7,7 +7,7 @@ from starward.plans.warehouse.model import PATIENTS
 from starward.sources.frames import stack
 from starward.sources.schemas import VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec
-from starward.streaming.job import StreamJob, id_block, upsert
+from starward.streaming.job import StreamJob, upsert
 
 PATIENT_HISTORY = TableSpec(
     "patient_history",
@@ -22,6 +22,7 @@ PATIENT_HISTORY = TableSpec(
         "block": "int",
     },
     partition_by="block",
+    row_id="patient_id",
 )
 VISIT_MIRROR = TableSpec(
     "visit_mirror",
@@ -33,6 +34,7 @@ VISIT_MIRROR = TableSpec(
         "block": "int",
     },
     partition_by="block",
+    row_id="visit_id",
 )
 
 
@@ -52,7 +54,6 @@ class PatientHistory(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         complete = PATIENTS.conform(batch).where("is_complete")
         sightings = complete.select("patient_id", "extract_date", *PATIENTS.attribute_names)
-        sightings = sightings.withColumn("block", id_block("patient_id"))
         upsert(self.history, batch_id, sightings, _rebuild_versions)
 
     def result(self) -> DataFrame:
@@ -89,8 +90,7 @@ class VisitMirror(StreamJob):
         self.mirror = StoredTable(spark, location, VISIT_MIRROR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        images = batch.withColumn("block", id_block("visit_id"))
-        upsert(self.mirror, batch_id, images, _keep_newest)
+        upsert(self.mirror, batch_id, batch, _keep_newest)
 
     def result(self) -> DataFrame:
         """The mirror, with `is_deleted` for the visits that the newest extract so far lacks."""

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from starward.functions.dates import hour_start
 from starward.functions.money import MONEY_TOTAL, total
 from starward.operators.integrity import lacks_any
+from starward.operators.joins import balanced_join
 from starward.plans.warehouse.model import CLINICS, DOCTORS, PATIENTS, PROCEDURES
+from starward.scratch import checkpoint_and_measure
 from starward.sources.frames import stack
 from starward.sources.schemas import TABLES, VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec, as_rejects
-from starward.sources.visit_lines import (
-    VISIT_LAYOUTS,
-    Layouts,
-    malformed_visit_lines,
-    well_formed_visits,
-)
-from starward.streaming.job import StreamJob, has_taken, touched_partitions, upsert
+from starward.sources.visit_lines import VISIT_LAYOUTS, Layouts, parse_visit_lines
+from starward.streaming.job import StreamJob, has_taken
 
 # A visit that is first reported more than this many hours after it took place is late.
 ON_TIME_HOURS = 72
@@ -64,6 +61,13 @@ LIVE_REPORT = TableSpec(
 )
 
 
+def _parse_once(batch: DataFrame, layouts: Layouts) -> tuple[DataFrame, list[str]]:
+    """The batch's parsed lines, and the days that it has visits for."""
+    days = F.expr("collect_set(string(to_date(visit_at)))")
+    parsed, found = checkpoint_and_measure(parse_visit_lines(batch, layouts), days=days)
+    return parsed, sorted(found["days"])
+
+
 class VisitPickup(StreamJob):
     """Keeps each distinct visit once, with how often and how early it was reported.
 
@@ -78,20 +82,20 @@ class VisitPickup(StreamJob):
         self.visits = StoredTable(spark, location, PICKED_UP)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reported = well_formed_visits(batch, self.layouts).selectExpr(
+        if has_taken(self.visits, batch_id):
+            return
+        parsed, days = _parse_once(batch, self.layouts)
+        reported = parsed.where("reason IS NULL").selectExpr(
             *VISIT_VALUES, "file_date", "1L AS line_count", "received_at AS first_received_at"
         )
-        rejects = as_rejects(malformed_visit_lines(batch, self.layouts), PICKED_UP)
-
-        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            per_visit = stack([stored, incoming]).groupBy(*VISIT_VALUES, "file_date")
-            visits = per_visit.agg(
-                F.sum("line_count").alias("line_count"),
-                F.min("first_received_at").alias("first_received_at"),
-            )
-            return stack([visits, rejects])
-
-        upsert(self.visits, batch_id, reported, merge)
+        per_visit = stack([self.visits.read(days), reported]).groupBy(*VISIT_VALUES, "file_date")
+        visits = per_visit.agg(
+            F.sum("line_count").alias("line_count"),
+            F.min("first_received_at").alias("first_received_at"),
+        )
+        rejects = as_rejects(parsed.where("reason IS NOT NULL"), PICKED_UP)
+        draft = self.visits.stage(stack([visits, rejects]))
+        self.visits.replace(draft, partitions=days, batch_id=batch_id, touched=days)
 
     def result(self) -> DataFrame:
         return self.visits.read().drop("file_date")
@@ -157,11 +161,12 @@ class LiveVisitReport(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_taken(self.report, batch_id):
             return
-        visits = well_formed_visits(batch, self.layouts).select(*VISIT_VALUES, "file_date")
-        reported = self.report.read(touched_partitions(self.report, visits))
-        rows = visits.distinct().join(reported, list(VISIT_VALUES), "left_anti")
-        for id_column, names in self._names.items():
-            rows = rows.join(names, id_column, "left")
+        parsed, days = _parse_once(batch, self.layouts)
+        values = list(VISIT_VALUES)
+        visits = parsed.where("reason IS NULL").select(*values, "file_date")
+        rows = visits.distinct().join(self.report.read(days), values, "left_anti")
+        for key, names in self._names.items():
+            rows = balanced_join(rows, names, [key], "left", spread_by=values, counted=visits)
         rows = rows.withColumn("is_resolved", ~F.expr(lacks_any(list(_NAMES))))
         self.report.append(self.report.stage(rows), batch_id=batch_id)
 

@@ -118,18 +118,18 @@ def test_a_late_row_splits_a_version_or_moves_its_start(spark, tmp_path):
     ]
 
 
-def test_an_older_image_never_overwrites_and_distant_ids_are_not_rewritten(spark, tmp_path):
-    distant_id = 10**9
-    newest = [record("visits", 1, extract_date=DAY_3, charge=None), record("visits", distant_id)]
+def test_an_older_image_never_overwrites_and_other_ids_are_not_rewritten(spark, tmp_path):
+    newest = [record("visits", 1, extract_date=DAY_3, charge=None), record("visits", 2)]
     job = VisitMirror(spark, tmp_path)
     job.apply(frame(spark, "visits", newest), 0)
     before = set(job.mirror.paths())
     job.apply(frame(spark, "visits", [record("visits", 1, extract_date=DAY_2)]), 1)
     assert values(job.result(), "visit_id", "charge", "first_seen", "last_seen", "is_deleted") == [
         (1, None, DAY_2, DAY_3, False),
-        (distant_id, 100, DAY_1, DAY_1, True),
+        (2, 100, DAY_1, DAY_1, True),
     ]
-    assert len(before & set(job.mirror.paths())) == 1
+    assert before < set(job.mirror.paths())
+    assert values(spark.read.parquet(*set(job.mirror.paths()) - before), "visit_id") == [1]
 
 
 def test_a_late_success_clears_only_the_failures_before_it(spark, tmp_path, monkeypatch):
