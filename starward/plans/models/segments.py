@@ -1,10 +1,12 @@
 """Five kinds of patients, by how recently, how often and how expensively they visit."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.money import total
+from starward.operators.kmeans import fit_centres, nearest_centre
 from starward.plans.analytics.scope import past_visits
 from starward.scratch import checkpoint_and_measure
 from starward.sources.extracts import latest_extract
@@ -12,23 +14,17 @@ from starward.sources.extracts import latest_extract
 SEGMENTS = 5
 
 _FEATURES = ("ln(visit_count)", "ln(1 + greatest(double(charge_total), 0))", "days_since_last")
-# Patients are counted in a grid of this many steps per feature, which bounds what is collected.
-_GRID_STEPS = 40
-_STARTS = 24
-_MAX_ITERATIONS = 100
 
 
 def segment_patients(visits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each patient's recency, frequency and charges, and a k-means segment over the three.
 
-    Spark counts the patients in a fixed grid, the centres are fitted to the weighted cells, and
-    Spark assigns each patient to the nearest. That takes two passes instead of one per iteration,
-    affords many starts, and gives the same segments however the rows are partitioned. Segments
+    The segments are fitted to all patients and don't depend on how the rows are partitioned. They
     are numbered from the rarest visitors to the most frequent.
     """
     # Decimal sums are exact, so the scaling doesn't depend on the order of the rows either.
     moments = ", ".join(
-        f"array(min({it}), max({it}), double(avg(CAST({it} AS decimal(24,9)))),"
+        f"array(max({it}) - min({it}), double(avg(CAST({it} AS decimal(24,9)))),"
         f" double(avg(CAST(pow({it}, 2) AS decimal(24,9)))))"
         for it in _FEATURES
     )
@@ -45,51 +41,12 @@ def segment_patients(visits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     )
     if not found["size"]:
         return patients.withColumn("segment_no", F.lit(0))
-
-    low, high, mean, mean_square = np.array(found["moments"], dtype=float).T
-    deviation = np.sqrt(np.maximum(mean_square - mean**2, 0))
-    scale = np.divide(1, deviation, out=np.zeros(len(mean)), where=(high > low) & (deviation > 0))
-    scaled = [F.expr(f"({it} - {m}D) * {s}D") for it, m, s in zip(_FEATURES, mean, scale)]
-    step = np.where(high > low, (high - low) / _GRID_STEPS, 1)
-    cell = [F.expr(f"floor(({it} - {a}D) / {b}D)") for it, a, b in zip(_FEATURES, low, step)]
-    means = [F.avg(value.cast("decimal(24,9)")).cast("double") for value in scaled]
-    grid = patients.groupBy(*cell).agg(F.array(*means, F.count("*")).alias("cell"))
-    cells = np.array(sorted(row.cell for row in grid.select("cell").collect()))
-
-    centres = _fit_centres(cells[:, :-1], cells[:, -1], segments)
-    return patients.withColumn("segment_no", _nearest(scaled, centres))
-
-
-def _nearest(point: list[Column], centres: np.ndarray) -> Column:
-    def option(number: int, centre: np.ndarray) -> Column:
-        distance = sum((value - float(at)) ** 2 for value, at in zip(point, centre))
-        return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
-
-    return F.array_min(F.array(*(option(*each) for each in enumerate(centres))))["number"]
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several runs of weighted k-means, each seeded as in k-means++."""
-    random = np.random.default_rng(0)
-    fits = []
-    for _ in range(_STARTS):
-        centres, chance = points[:0], weights
-        while len(centres) < count and chance.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=chance / chance.sum())])
-            chance = weights * _squared_distances(points, centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            nearest, previous = _squared_distances(points, centres).argmin(axis=1), centres.copy()
-            for number in np.unique(nearest):
-                centres[number] = np.average(points, axis=0, weights=weights * (nearest == number))
-            if np.allclose(centres, previous, atol=1e-3):
-                break
-        fits.append((weights @ _squared_distances(points, centres).min(axis=1), centres))
-    best = min(fits, key=lambda fit: fit[0])[1]
-    return best[np.argsort(best[:, 0], kind="stable")]
+    scaled = []
+    for feature, (spread, mean, mean_square) in zip(_FEATURES, found["moments"]):
+        deviation = math.sqrt(max(mean_square - mean**2, 0)) or spread
+        scaled.append((F.expr(feature) - mean) / deviation if spread else F.lit(0.0))
+    centres = fit_centres(patients, scaled, "patient_id", segments)
+    return patients.withColumn("segment_no", nearest_centre(scaled, centres))
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,14 @@ def test_segments_are_tight_and_independent_of_partitioning(visits, many_partiti
     assert again == sorted(zip(patients.patient_id, patients.segment_no))
 
 
+def test_one_outlier_does_not_squeeze_the_others_into_one_segment(spark):
+    close = [record("visits", it, patient_id=it, charge=1000 + it) for it in range(200)]
+    walk_in = [record("visits", it, patient_id=999, charge=10**9) for it in range(200, 900)]
+    sizes = segment_patients(frame(spark, "visits", close + walk_in)).groupBy("segment_no").count()
+    assert values(sizes, "segment_no") == [0, 1, 2, 3, 4]
+    assert values(sizes, "count")[0] == 1 and values(sizes, "count")[-1] < 70
+
+
 def test_equal_patients_share_a_segment_even_when_there_are_few(spark):
     rows = [record("visits", it, patient_id=it, charge=-5 if it < 3 else 500) for it in range(4)]
     patients = segment_patients(frame(spark, "visits", rows))
