@@ -1,5 +1,6 @@
 """Finding one person behind several registrations. All people are made up for the tests."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 from string import ascii_lowercase
@@ -9,6 +10,7 @@ import pytest
 from starward.plans.identity.exact import identity_clusters
 from starward.plans.identity.linkage import link_new_patients
 from starward.plans.identity.misspelt import near_duplicates
+from starward.sources.extracts import latest_extract
 from tests.brute_force import edit_distance
 from tests.support import delivery, frame, lines, record, values
 
@@ -96,7 +98,16 @@ def test_linkage_finds_returning_patients_but_not_their_relatives(spark):
         *(person() | shared for _ in range(100)),
         *(person() | {it: kin[it] for it in ("last_name", "address")} for kin in patients[:100]),
     ]
-    people = [*map(returning, patients[-300:]), *newcomers]
+    mistyped = [
+        patient
+        | {
+            "email": f"_{patient['email'][1:]}",
+            "last_name": random.choice([with_typo(patient["last_name"]), word()]),
+            "address": patient["address"] + random.choice(["", ".", "."]),
+        }
+        for patient in patients[500:650]
+    ]
+    people = [*map(returning, patients[-300:]), *newcomers, *mistyped]
     texts = [",".join(str(row[name]) for name in FIELDS) for row in people]
     new_lines = lines(spark, delivery("harbor", "a.csv", *texts))
 
@@ -109,4 +120,20 @@ def test_linkage_finds_returning_patients_but_not_their_relatives(spark):
     assert len(matched & truth) / len(matched) > 0.97
     assert len(matched & truth) / len(truth) > 0.85
     assert len(noticed & truth) / len(truth) > 0.92
-    assert model["same_person"].rates["home"]["different"] == pytest.approx(0.4, abs=0.08)
+    assert set(sorted(truth)[-len(mistyped) :]) <= noticed
+    moved = 0.4 * 300 / len(truth)
+    assert model["same_person"].rates["home"]["different"] == pytest.approx(moved, abs=0.06)
+
+
+def test_linkage_agrees_with_the_clerks_on_online_signups(spark, data_root):
+    signups, reviews = (
+        spark.read.parquet(f"{data_root}/sf0.1/signup_{name}.parquet")
+        for name in ("lines", "reviews")
+    )
+    links, _ = link_new_patients(signups, latest_extract(spark, f"{data_root}/sf0.1", "patients"))
+    judged = links.join(reviews.where("verdict IN ('known', 'new')"), "line_id")
+    counts = Counter(values(judged, "decision", "verdict"))
+    known = sum(count for (_, verdict), count in counts.items() if verdict == "known")
+    print(counts)
+    assert counts["match", "known"] / (counts["match", "known"] + counts["match", "new"]) > 0.97
+    assert counts["new", "known"] / known < 0.15
