@@ -38,6 +38,8 @@ _EXACT_AS_DOUBLE = 1e11
 
 # With this many counters, an id's count is off by less than 0.05% of the rows.
 _TRACKED_IDS = 10_000
+# Sketches are merged in so many groups, each of which passes on the ids with 0.05% of its rows.
+_SKETCH_GROUPS, _IDS_PER_GROUP = 1024, 2000
 
 
 def sketch_patients(visits: DataFrame, location: str) -> StoredTable:
@@ -108,18 +110,24 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_ids(rows: DataFrame, columns: list[str], share: float = 0.01) -> DataFrame:
     """The ids that hold at least `share` of the rows, from one pass with frequent-item sketches.
 
-    The cut is made a quarter lower, well beyond the sketches' error, so that none is missed.
+    The input splits' sketches are merged in groups, and the groups' counts summed by id, so no task
+    gets them all. The cut is made a quarter lower, well beyond the error, so that none is missed.
     """
-    cut = 0.75 * share
     sketches = [
-        F.expr(f"approx_top_k({name}, {int(1 / cut) + 1}, {_TRACKED_IDS}) AS {name}")
+        F.expr(f"approx_top_k({name}, {_IDS_PER_GROUP}, {_TRACKED_IDS}) AS {name}")
         for name in columns
     ]
+    by_group = rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+    groups, found = checkpoint_and_measure(
+        by_group.agg(F.count("*").alias("_rows"), *sketches), total=F.zeroifnull(F.sum("_rows"))
+    )
     return (
-        rows.agg(F.count("*").alias("total_rows"), *sketches)
-        .unpivot("total_rows", columns, "column_name", "top")
-        .selectExpr("column_name", "inline(top) AS (id_value, row_estimate)", "total_rows")
-        .where(f"id_value IS NOT NULL AND row_estimate >= {cut}D * total_rows")
+        groups.unpivot([], columns, "column_name", "top")
+        .selectExpr("column_name", "inline(top) AS (id_value, row_estimate)")
+        .groupBy("column_name", "id_value")
+        .agg(F.sum("row_estimate").alias("row_estimate"))
+        .withColumn("total_rows", F.lit(found["total"]).cast("bigint"))
+        .where(f"id_value IS NOT NULL AND row_estimate >= {0.75 * share}D * total_rows")
     )
 
 

@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward import scratch
-from starward.operators.joins import BROADCAST_BYTES, broadcast_if_few, splittable_join
+from starward.operators.joins import (
+    BROADCAST_BYTES,
+    balanced_join,
+    broadcast_if_few,
+    splittable_join,
+)
+from starward.operators.keys import fill_keys
 from starward.operators.ordered import last_before
-from starward.plans.analytics.estimates import visit_audit_sample
+from starward.operators.similarity import near_texts
+from starward.plans.analytics.estimates import dominant_ids, visit_audit_sample
 from starward.plans.analytics.patients import patient_cohort_retention
 from starward.plans.warehouse.model import VISITS
 from starward.plans.warehouse.qualify import qualify_visits
+from starward.plans.warehouse.sync import Warehouse
+from starward.plans.warehouse.views import patient_visits
+from tests.support import DAY_1, sound_sources, values
 
 ROWS = 60_000
 
@@ -33,6 +43,19 @@ def as_if_large(settings):
     )
 
 
+@pytest.fixture
+def unaided(settings):
+    """No broadcast, and no help from adaptive execution."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.enabled": False,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+
+
 @pytest.fixture
 def visits(spark) -> DataFrame:
     """Visits of which a third belong to one patient."""
@@ -60,14 +83,52 @@ def test_a_dominant_key_is_split_when_joined_to_its_own_summary(visits, as_if_la
     assert largest_share(splittable_join(visits, summary, ["patient_id"])) < 0.1
 
 
-def test_the_key_lookup_splits_the_walk_in_patient(spark, visits, as_if_large, capsys):
+@pytest.mark.parametrize("heavy_id", ["1", "NULL"])
+def test_a_balanced_join_spreads_a_heavy_key_and_loses_no_row(spark, unaided, heavy_id):
+    rows = spark.range(ROWS).selectExpr("id", f"if(id % 3 = 0, {heavy_id}, id) AS key")
+    lookup = spark.range(1, ROWS, 2).selectExpr("int(id) AS key", "id * 2 AS found")
+    joined = balanced_join(rows, lookup, ["key"], "left", spread_by=["id"])
+    assert largest_share(joined) < 0.1
+    assert values(joined, "id", "found") == values(rows.join(lookup, "key", "left"), "id", "found")
+
+
+def test_the_key_lookup_spreads_visits_that_are_alike(spark, visits, unaided):
+    alike = visits.withColumns({each.id: F.col("patient_id") for each in VISITS.dimensions})
     members = {
         dimension: spark.range(ROWS).selectExpr(f"id AS {dimension.id}", f"id AS {dimension.key}")
         for dimension in VISITS.dimensions
     }
-    outcomes = qualify_visits(visits, members).groupBy("reason").count()
-    assert [tuple(row) for row in outcomes.collect()] == [(None, ROWS)]
-    assert "skew=true" in plan_of(outcomes, capsys)
+    qualified = qualify_visits(alike, members)
+    assert values(qualified.groupBy("reason").count()) == [(None, ROWS)]
+    assert largest_share(qualified) < 0.1
+
+
+def test_the_report_spreads_visits_that_are_alike(spark, tmp_path, visits, request):
+    alike = visits.withColumns({each.id: F.lit(1).cast("bigint") for each in VISITS.dimensions})
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.sync(DAY_1, {**sound_sources(spark), "visits": alike}, VISITS.steps)
+    request.getfixturevalue("unaided")
+    assert 0 < largest_share(patient_visits(warehouse)) < 0.1
+
+
+def test_only_new_rows_are_shuffled_to_get_their_keys(spark, capsys):
+    rows = spark.range(9).selectExpr("id", "nullif(id, 3) AS key")
+    fill_keys(rows, "key", ["id"], 9).explain()
+    kept, _, new = capsys.readouterr().out.partition("Window")
+    assert "Exchange" not in kept and re.search(r"Exchange.*Filter _is_new", new, re.DOTALL)
+
+
+def test_repetitive_names_meet_once_per_signature(spark, capsys):
+    names = spark.range(40).selectExpr("1 AS home", "overlay(repeat('a', 50), 'b', int(id) + 1) name")
+    pairs = near_texts(names, ["home"], "name", 2)
+    assert re.search(r"Keys \[2\]: \[number#\w+, signature#", plan_of(pairs, capsys))
+    assert pairs.count() == 780
+
+
+def test_no_single_task_merges_all_sketches(visits, capsys):
+    dominant = dominant_ids(visits, ["patient_id", "doctor_id"])
+    assert "SinglePartition" not in plan_of(dominant, capsys)
+    assert values(dominant, "column_name", "id_value") == [("patient_id", 1)]
 
 
 def test_one_patients_visits_are_ordered_in_many_tasks(visits, as_if_large):
