@@ -134,6 +134,5 @@ def test_linkage_agrees_with_the_clerks_on_online_signups(spark, data_root):
     judged = links.join(reviews.where("verdict IN ('known', 'new')"), "line_id")
     counts = Counter(values(judged, "decision", "verdict"))
     known = sum(count for (_, verdict), count in counts.items() if verdict == "known")
-    print(counts)
     assert counts["match", "known"] / (counts["match", "known"] + counts["match", "new"]) > 0.97
     assert counts["new", "known"] / known < 0.15
