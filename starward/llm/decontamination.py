@@ -130,7 +130,7 @@ def _closest_passages(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each column, the passage of the window with the least edit distance to the item.
 
-    This is Sellers' algorithm. A cell holds the edits so far times `edit`, plus the passage's start.
+    In this form of Sellers' algorithm, a cell is the edits times `edit` plus the passage's start.
     """
     edit = len(windows) + 1
     ends = np.arange(edit)[:, None]

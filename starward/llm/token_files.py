@@ -3,7 +3,7 @@
 A file is a sequence of blocks of whole documents. A block has a header (`_HEADER`), a zlib table of
 its documents (`_DOCUMENT`), the range-coded ids and a CRC-32 of all that; the header also holds a
 CRC-32 of the plain ids. The coder starts afresh in each block, so blocks are read independently.
-The Parquet table `_blocks` lists them with their place in the whole stream, and is written last.
+`blocks.parquet` lists them with their place in the whole stream, and is written last.
 """
 
 import struct
@@ -36,6 +36,7 @@ from starward.operators.ordered import sum_before
 from starward.scratch import scratch_table
 from starward.sources.filesystem import Folder
 
+_INDEX = "blocks.parquet"
 _MAGIC = b"TOK1"
 # Magic, vocabulary size, bytes of the document table, bytes of code, CRC-32 of the ids.
 _HEADER = struct.Struct("<4sIIQI")
@@ -71,7 +72,7 @@ def write_token_files(
     )
     blocks = scratch_table(written, "token-blocks")
     placed = sum_before(blocks, ["name", "offset"], F.col("n_tokens"), "start")
-    placed.write.parquet(f"{folder}/_blocks")
+    placed.write.parquet(f"{folder}/{_INDEX}")
     return _blocks(spark, folder)
 
 
@@ -92,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str, *, with_ids: bool = True)
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/_blocks/*.parquet")
+    return spark.read.parquet(f"{folder}/{_INDEX}")
 
 
 def _write_file(

@@ -64,10 +64,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on all rows of `text` and `toxic` whose label is 0 or 1.
 
-    The fit sees the identity terms and the `vocabulary_size` terms most tied to toxic texts. Against
-    a weight of 1 for a labelled row, each mention of an identity carries `pairing_weight` and the L1
-    norm `sparsity`. Insults come in groups and so share their weight; to let one suffice, a second
-    fit also sees whether a text has any that the first relied on.
+    The fit sees the identity terms and the `vocabulary_size` terms most tied to toxic texts.
+    Against a weight of 1 for a labelled row, each mention of an identity carries `pairing_weight`
+    and the L1 norm `sparsity`. Insults come in groups and so share their weight; to let one
+    suffice, a second fit also sees whether a text has any that the first relied on.
 
     A null text is empty, and a repeated row counts again. With no rows, or only harmless ones, the
     model finds nothing toxic.

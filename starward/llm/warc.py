@@ -20,6 +20,8 @@ from starward.llm.warc_members import Archive, http_message
 from starward.operators.joins import balanced_join
 from starward.scratch import scratch_table
 
+# The list of archives, which is written last and so shows that they are complete.
+_INDEX = "files.parquet"
 _SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
@@ -76,8 +78,8 @@ def write_warc(
     )
     records = matched.select(_record_bytes(captured_at or datetime.now(UTC)))
     write = partial(_write_archive, folder=folder, level=compression_level)
-    map_batches(records, write, "name string, n_records long").write.parquet(f"{folder}/_files")
-    return pages.sparkSession.read.parquet(f"{folder}/_files/*.parquet")
+    map_batches(records, write, "name string, n_records long").write.parquet(f"{folder}/{_INDEX}")
+    return pages.sparkSession.read.parquet(f"{folder}/{_INDEX}")
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 16 << 20) -> DataFrame:

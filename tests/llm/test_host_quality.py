@@ -35,7 +35,8 @@ def test_counts_of_random_and_odd_texts(spark):
     texts = ["".join(random.choices(parts, k=random.randrange(80))) for _ in range(400)]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     expected = in_order((doc_id, *plain_counts(text or "")) for doc_id, text in rows)
-    assert values(measure_texts(with_clashes(documents(spark, rows))), "doc_id", *COUNTS) == expected
+    measured = measure_texts(with_clashes(documents(spark, rows)))
+    assert values(measured, "doc_id", *COUNTS) == expected
 
 
 def test_a_bad_host_takes_its_good_documents_along_but_a_small_one_does_not(spark, settings):

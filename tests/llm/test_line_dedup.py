@@ -34,7 +34,8 @@ def test_random_texts_lose_what_brute_force_cuts(spark, settings, min_lines, min
     texts = ["\n".join(random.choices(lines, k=random.randrange(14))) for _ in range(300)]
     texts += [f"page {number}\nhome\nabout\ncontact" for number in range(150)]
     cut = remove_repeated_runs(documents(spark, enumerate(texts)), min_lines, min_chars)
-    assert values(cut, "doc_id", "text") == list(enumerate(brute_force(texts, min_lines, min_chars)))
+    expected = brute_force(texts, min_lines, min_chars)
+    assert values(cut, "doc_id", "text") == list(enumerate(expected))
 
 
 def test_a_run_is_extended_both_ways_and_shorter_repeats_stay(spark):

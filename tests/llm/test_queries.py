@@ -68,7 +68,8 @@ def test_both_encodings_cover_every_document(spark, sample_dir, texts):
 
 def test_held_out_languages(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
-    held_out = queries.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
+    predictions = queries.language_predictions(spark, sample_dir)
+    held_out = predictions.where("held_out").join(docs, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.expr("avg(int(lang = lang_pred))")).first()
     assert 200 < count < 300 and accuracy > 0.98
 
@@ -78,5 +79,4 @@ def test_held_out_toxicity(spark, data_root):
     scored = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out")
     outcomes = values(scored.join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, wrong = (outcomes.count(it) for it in ((1, 1), (1, 0), (0, 1)))
-    print(caught, missed, wrong)
     assert caught / (caught + missed) > 0.9 and caught / (caught + wrong) > 0.95

@@ -9,8 +9,10 @@ from starward.llm.secret_scan import find_secrets
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashes
 from tests.support import values
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+# Each kind's pattern, the group that must be long enough, and its least length.
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
@@ -34,7 +36,8 @@ def with_crc32(prefix: str, body: str) -> str:
 def test_random_and_odd_texts_give_the_spans_of_plain_patterns(spark):
     random = Random(1)
     parts = ["ToKen", "passwd", "PASSWORD", "api_key", "apikey", "secret", "toKen", "ſecret"]
-    parts += ["=", "=", ": ", '"', " ", "\n", "😀", "AKIA", "akia", "Q7" * 6, "a1" * 8, "c0" * 8, "f"]
+    parts += ["=", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "akia", "Q7" * 6, "a1" * 8, "c0" * 8, "f"]
     texts = ["".join(random.choices(parts, k=30)) for _ in range(1500)]
     rows = [*ODD_ROWS, *enumerate([*texts, "token=token: 12345678"], 100)]
     expected = in_order((doc_id, plain_scan(text), "mine") for doc_id, text in rows)

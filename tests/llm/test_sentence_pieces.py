@@ -38,7 +38,7 @@ def test_random_and_odd_texts_equal_the_librarys(spark, tmp_path, kind):
     random = Random(2)
     parts = [*"    \n\t.,=-1aaethé漢😀▁", "the", "ing", "tion", "при", "<s>", "<0x41>", " " * 17]
     texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(1500)]
-    # The library adds scores in single precision, so a long run of one letter breaks ties by chance.
+    # A run of one letter has tied paths, among which the library's rounding picks by chance.
     odd = ODD_ROWS if kind == "bpe" else ODD_ROWS[:6]
     rows = [*odd, *enumerate((it for it in texts if kind == "bpe" or "aaa" not in it), 100)]
 

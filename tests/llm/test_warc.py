@@ -39,7 +39,8 @@ def test_gzip_magic_and_whole_archives_inside_payloads_are_no_records(split_byte
 @pytest.mark.parametrize("split_bytes", [1, 2, 50, 10**6])
 def test_damage_is_reported_once_and_costs_no_other_record(split_bytes):
     # Members corrupted on purpose: a wrong checksum, and a file that ends too early.
-    parts = [member(b"a"), member(b"b"), member(b"c")[:-8] + bytes(8), member(b"d"), member(b"e")[:-3]]
+    wrong, short = member(b"c")[:-8] + bytes(8), member(b"e")[:-3]
+    parts = [member(b"a"), member(b"b"), wrong, member(b"d"), short]
     assert blocks_by_split(b"".join(parts), split_bytes) == [b"a", b"b", None, b"d", None]
 
 
