@@ -4,8 +4,10 @@ Spark ML seeds its fit per partition and can leave a cluster empty. Here every d
 row's id, sums are exact decimals, and a cluster that empties is seeded again.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,11 +18,19 @@ Centres = list[list[float]]
 
 _STARTS = 8
 _MAX_PASSES = 40
-# The fit ends when a pass lowers the best summed squared distance by less than this share.
-_LEAST_GAIN = 0.005
+# The fit goes on while a pass cuts the best summed squared distance to this share or less.
+_ENOUGH_GAIN = 0.995
 _EXACT = "decimal(28,9)"
 
 
+class _Fit(NamedTuple):
+    """Centres that were all in use. Fits compare as tuples, and the least is the best."""
+
+    missing: int
+    cost: float
+    centres: Centres
+
+
 def fit_centres(rows: DataFrame, point: Sequence[Column], row_id: str, count: int) -> Centres:
     """Sorted centres, each the nearest for some row: `count`, if as many points differ.
 
@@ -28,21 +38,19 @@ def fit_centres(rows: DataFrame, point: Sequence[Column], row_id: str, count: in
     k-means++, until it has enough. Only a row per start and cluster is collected.
     """
     points = rows.select(F.col(row_id).alias("id"), F.array(*point).alias("point"))
-    fits, best = [[[0.0] * len(point)]] * _STARTS, (count, 0.0, [])
+    fits, best = [[[0.0] * len(point)]] * _STARTS, _Fit(count, math.inf, [])
     for number in range(_MAX_PASSES):
         previous = best
         for start, found in groupby(_clusters(points, fits, count, number), lambda row: row.start):
             clusters = list(found)
             used = [fits[start][each.cluster] for each in clusters]
-            cost = float(sum(each.cost for each in clusters))
-            best = min(best, (count - len(used), cost, used))
-            draws = sorted(each.draw for each in clusters if each.draw)
-            seeds = [draw.point for draw in draws[: min(count - len(used), 1)]]
-            fits[start] = sorted([*(each.mean for each in clusters), *seeds])
-        if number >= count and best[0] == previous[0] and best[1] >= previous[1] * (1 - _LEAST_GAIN):
-            if not best[0] or not best[1]:
-                break
-    return best[2]
+            fit = _Fit(count - len(used), float(sum(each.cost for each in clusters)), used)
+            draws = [each.draw for each in clusters if each.draw]
+            seeds = [min(draws).point] if fit.missing and draws else []
+            fits[start], best = sorted([*(each.mean for each in clusters), *seeds]), min(best, fit)
+        if not best.cost or (not previous.missing and best.cost > previous.cost * _ENOUGH_GAIN):
+            break
+    return best.centres
 
 
 def nearest_centre(point: Sequence[Column], centres: Centres) -> Column:

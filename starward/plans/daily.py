@@ -32,7 +32,7 @@ OPERATIONAL, WAREHOUSE, REPORTS = "operational", "warehouse", "reports"
 NEW_PATIENTS = "new_patients"
 
 # The new-patient lines that each day took, from which a rerun writes that day's files again.
-_DAYS_LINES = TableSpec("days_patient_lines", {**LINE, "run_date": "date"}, "run_date", gather=False)
+_DAYS_LINES = TableSpec("patient_lines", {**LINE, "run_date": "date"}, "run_date", gather=False)
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ def distinct_visits(lines: DataFrame, layouts: Layouts = VISIT_LAYOUTS) -> DataF
 
 
 class ParsedVisits(NamedTuple):
-    """Data lines as `parse_visit_lines` gives them, computed once, and the months of their files."""
+    """Data lines as `parse_visit_lines` gives them, computed once, and their files' months."""
 
     rows: DataFrame
     months: list[int]

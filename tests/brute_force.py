@@ -63,8 +63,8 @@ def guarded_loads(tables: dict[str, list[dict]]) -> Iterator[tuple]:
             used = {row.get(f"{member}_id") for row in facts if member != "patient"}
             blocked = (held[member] - rows.keys()) & used
             if not blocked:
-                complete = {it for it in rows if all(is_sound(member, rows[it][c]) for c in columns)}
-                held[member] = held[member] & rows.keys() | complete
+                sound = {it for it in rows if all(is_sound(member, rows[it][c]) for c in columns)}
+                held[member] = held[member] & rows.keys() | sound
             yield run, f"dim_{member}s", -1 if blocked else 1, len(blocked), len(held[member]), None
         variants = defaultdict(set)
         for row in seen["doctor_shifts"]:

@@ -119,7 +119,8 @@ def test_only_new_rows_are_shuffled_to_get_their_keys(spark, capsys):
 
 
 def test_repetitive_names_meet_once_per_signature(spark, capsys):
-    names = spark.range(40).selectExpr("1 AS home", "overlay(repeat('a', 50), 'b', int(id) + 1) name")
+    name = "overlay(repeat('a', 50), 'b', int(id) + 1) AS name"
+    names = spark.range(40).selectExpr("1 AS home", name)
     pairs = near_texts(names, ["home"], "name", 2)
     assert re.search(r"Keys \[2\]: \[number#\w+, signature#", plan_of(pairs, capsys))
     assert pairs.count() == 780

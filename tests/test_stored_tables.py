@@ -97,7 +97,7 @@ def test_unused_paths_leave_out_what_is_published_or_in_progress(spark, table):
 def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = [' a "b", c ', "x\r\ny", "x\ny\n", "x\ry", "back\\slash\\", "#1", '"', "\t", "é😀"]
     rows = [(text, number) for number, text in enumerate(texts)]
-    export = export_csv(small_frame(spark, rows, {"text": "string", "id": "int"}), tmp_path, "texts")
+    export = export_csv(small_frame(spark, rows, {"text": "string", "id": "int"}), tmp_path, "out")
     assert values(export.read()) == sorted(rows)
 
 

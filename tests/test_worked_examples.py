@@ -26,7 +26,7 @@ def lived_in(patient_id: int, **cities: str | None) -> list[dict]:
     ]
 
 
-# A day shift from 09:30 to 17:00, a night shift, and an early one that ends as the day shift starts.
+# A day shift from 09:30 to 17:00, a night shift, and an early one that ends at 09:30.
 SHIFTS = [
     record("shifts", 1),
     record("shifts", 2, shift_start="22:00:00", shift_end="06:00:00"),
@@ -47,7 +47,7 @@ CASES = {
     "top_procedures_per_clinic": (
         {
             "procedure_catalog": [record("procedure_catalog", it) for it in range(1, 12)],
-            "visits": [visit(it, procedure_id=it, charge=10 if it == 11 else 1) for it in range(12)],
+            "visits": [visit(it, procedure_id=it, charge=1 + it // 11 * 9) for it in range(12)],
         },
         "charge_rank procedure_id charge_share",
         [(1, 11, 0.5), *((rank, rank - 1, 0.05) for rank in range(2, 11))],
@@ -89,7 +89,13 @@ CASES = {
         [(1, 2, 200, None), (2, 1, 100, 31)],
     ),
     "patient_cohort_retention": (
-        {"visits": [visit(1, "2025-10-31"), visit(2, "2025-10-01", patient_id=7), visit(3), visit(4)]},
+        {
+            "visits": [
+                visit(1, "2025-10-31"),
+                visit(2, "2025-10-01", patient_id=7),
+                *map(visit, (3, 4)),
+            ]
+        },
         "cohort_month months_since cohort_size retention",
         [(202510, 0, 2, 1), (202510, 1, 2, 0), (202510, 2, 2, 0.5)],
     ),
@@ -137,7 +143,10 @@ CASES = {
     "doctor_double_bookings": (
         {
             "shifts": SHIFTS,
-            "doctor_shifts": [duty(1, 2), duty(2, 2), *(duty(it + 2, it, shift_date=DAY_2) for it in (1, 3))],
+            "doctor_shifts": [
+                *(duty(it, 2) for it in (1, 2)),
+                *(duty(it + 2, it, shift_date=DAY_2) for it in (1, 3)),
+            ],
         },
         "shift_date_a shift_id_a shift_date_b shift_id_b overlap_seconds",
         [(DAY_1, 2, DAY_2, 3, 900)],
@@ -162,7 +171,7 @@ CASES = {
     ),
     "required_column_profile": (
         dict.fromkeys(OPERATIONAL, [])
-        | {"shifts": [record("shifts", it, shift_start=" \t"[it], shift_end=None) for it in (0, 1)]},
+        | {"shifts": [record("shifts", n, shift_start=" \t"[n], shift_end=None) for n in (0, 1)]},
         "column_name row_count null_count blank_count passed",
         [("shift_end", 2, 2, 0, False), ("shift_start", 2, 0, 1, True)],
     ),
@@ -242,7 +251,7 @@ CASES = {
     "visits_as_of_patient_version": (
         {
             "patients": lived_in(1, first="A", third="B"),
-            "visits": [visit(1, "2025-11-30"), visit(2, "2025-12-02 23:59"), visit(3, "2025-12-03")],
+            "visits": [visit(1, "2025-11-30"), visit(2, f"{DAY_2} 23:59"), visit(3, str(DAY_3))],
         },
         "visit_id city is_current",
         [(1, None, None), (2, "A", False), (3, "B", True)],
@@ -266,10 +275,11 @@ def results(request, spark, tmp_path_factory):
 
     def run(name: str, folder) -> list[tuple]:
         tables, columns, _ = CASES[name]
-        data_dir = write_tables(folder, {table: [record(table, 1)] for table in OPERATIONAL} | tables)
+        data_dir = write_tables(folder, {it: [record(it, 1)] for it in OPERATIONAL} | tables)
         return values(named_jobs()[name](spark.newSession(), data_dir), *columns.split())
 
-    names = [it.callspec.params["name"] for it in request.session.items if it.module is request.module]
+    selected = [it for it in request.session.items if it.module is request.module]
+    names = [it.callspec.params["name"] for it in selected]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
     pool.shutdown(cancel_futures=True)
