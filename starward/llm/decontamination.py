@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where words were changed, added or dropped.
 
-The benchmark is indexed in blocks of bounded size, and each block is broadcast to a scan of all
-documents, which are never shuffled. Item-sized windows that collide with an item under the hashing
-of `walk_index` are candidates; their exact edit distance in words decides.
+The benchmark is indexed in blocks of bounded size, and one block at a time is broadcast to a scan
+of all documents. Item-sized windows that collide with an item under the hashing of `walk_index` are
+candidates; their exact edit distance in words decides.
 """
 
 from functools import partial
@@ -11,13 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starward.llm.documents import attach, document_key
 from starward.llm.tasks import even_slices, map_texts, valid_text
 from starward.llm.walk_index import WalkIndex
 from starward.llm.words import nest, plain_words, struct_array
 from starward.operators.ordered import sum_before
+from starward.scratch import scratch_table
+from starward.sources.frames import stack
 
 _LEAKS = "array<struct<item_id: long, edits: long, first_word: long, end_word: long>>"
 _CELLS_AT_ONCE = 1 << 18
@@ -47,18 +50,27 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     placed = sum_before(items, ["item_id", "text"], F.octet_length("text") + 8, "bytes_before")
     blocks = placed.withColumn("block", F.expr(f"bytes_before DIV {block_bytes}"))
-    leaks = [F.array().cast(_LEAKS)]
-    for (number,) in blocks.select("block").distinct().collect():
+    numbers = [number for (number,) in blocks.select("block").distinct().collect()]
+
+    def search(number: int) -> Column:
         block = blocks.where(F.col("block") == number).toArrow().sort_by("bytes_before")
         finder = _LeakFinder(block, edit_rate, target_recall, min_words)
         shared = docs.sparkSession.sparkContext.broadcast(finder)
-        leaks.append(map_texts(partial(_search, shared), _LEAKS, batch_bytes=1 << 20))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*leaks)))
+        return map_texts(partial(_search, shared), _LEAKS, batch_bytes=1 << 20)
+
+    if len(numbers) > 1:
+        scans = (docs.select(document_key(), F.explode(search(it)).alias("leak")) for it in numbers)
+        found = stack(scratch_table(scan, "leaks") for scan in scans)
+        searched = attach(docs, found.groupBy("document").agg(F.collect_set("leak").alias("leaks")))
+    else:
+        searched = docs.withColumn("leaks", search(*numbers) if numbers else F.lit(None))
+    leaks = F.coalesce("leaks", F.array().cast(_LEAKS))
+    return searched.withColumn("leaks", F.sort_array(F.array_distinct(leaks)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     return find_leaks(rows, benchmark, **options).where("size(leaks) = 0").select("row.*")
 
 
