@@ -32,7 +32,8 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Rule:
     """A kind of secret. Every match of `pattern` that counts starts, folded, with a keyword.
 
-    The span is that of the pattern's group `secret`, or else of the whole match.
+    None of the keywords may contain another. The span is that of the pattern's group `secret`, or
+    else of the whole match.
     """
 
     kind: str
@@ -150,7 +151,7 @@ class _Scanner:
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         narrow = text.encode("ascii", "replace")
         plain, used_until, found = narrow.decode(), [0] * len(self._rules), []
-        for hit, number in sorted(self._keyword_hits(narrow)):
+        for hit, number in self._keyword_hits(narrow):
             if hit >= used_until[number] and (match := self._patterns[number].match(plain, hit)):
                 used_until[number] = match.end()
                 if self._rules[number].is_valid(match):
