@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starward.functions.dates import file_date
 from starward.operators.integrity import id_counts, unknown_ids
 from starward.operators.joins import balanced_join
-from starward.plans.intake.inbox import new_lines
+from starward.plans.intake.inbox import NewFiles
 from starward.plans.intake.patient_files import load_patients
 from starward.plans.intake.tables import PATIENTS_TABLE, VISITS_TABLE, adopt
 from starward.plans.intake.visit_loads import ParsedVisits, append_visits
@@ -37,6 +37,18 @@ class Load:
     appended: DataFrame
 
 
+def _open(
+    drops: DropFolder, location: str, spec: TableSpec, sources: Mapping[str, DataFrame]
+) -> tuple[StoredTable, NewFiles]:
+    """The target table, brought in line with its extract, and the new files meant for it."""
+    table, files = run_together(
+        drops.spark,
+        partial(adopt, StoredTable(drops.spark, location, spec), sources[spec.name]),
+        partial(NewFiles, drops, spec.name, location),
+    )
+    return table, files
+
+
 def load_visit_files(drops: DropFolder, location: str, sources: Mapping[str, DataFrame]) -> Load:
     """Load the new visit files, and list the ids in them that nobody knows.
 
@@ -44,25 +56,21 @@ def load_visit_files(drops: DropFolder, location: str, sources: Mapping[str, Dat
     list is the table `unknown_ids` at `location`, which an id leaves once it is known.
     """
     spark = drops.spark
-    table = StoredTable(spark, location, VISITS_TABLE)
     known = {id_column(name): sources[name] for name in REFERENCES["visits"]}
     from_files = StoredTable(spark, location, PATIENTS_TABLE).read().where("file_name IS NOT NULL")
     known["patient_id"] = stack([known["patient_id"], from_files])
-    with new_lines(drops, "visits", location) as lines:
-        _, parsed = run_together(
-            spark,
-            partial(adopt, table, sources["visits"]),
-            partial(ParsedVisits.of, lines, drops.layouts),
-        )
-        report = StoredTable(spark, location, UNKNOWN_IDS)
-        uses = stack([report.read(), id_counts(parsed.visits, list(known))])
-        counted = uses.groupBy("column_name", "id").agg(F.sum("row_count").alias("row_count"))
-        appended, draft = run_together(
-            spark,
-            partial(append_visits, table, parsed),
-            partial(report.stage, unknown_ids(counted, known)),
-        )
-        report.replace(draft)
+    table, files = _open(drops, location, VISITS_TABLE, sources)
+    parsed = ParsedVisits.of(files.lines, drops.layouts)
+    report = StoredTable(spark, location, UNKNOWN_IDS)
+    uses = stack([report.read(), id_counts(parsed.visits, list(known))])
+    counted = uses.groupBy("column_name", "id").agg(F.sum("row_count").alias("row_count"))
+    appended, draft = run_together(
+        spark,
+        partial(append_visits, table, parsed),
+        partial(report.stage, unknown_ids(counted, known)),
+    )
+    report.replace(draft)
+    files.mark_taken()
     if count := draft.metrics["row_count"]:
         logger.warning("the visit files name %d unknown ids, see %s", count, report.paths()[0])
     return Load(parsed.rows, appended)
@@ -86,15 +94,12 @@ def load_patient_files(
     *further_uses: Callable[[DataFrame], object],
 ) -> Load:
     """Load the new patient files. They count as taken once `further_uses` had their lines too."""
-    table = StoredTable(drops.spark, location, PATIENTS_TABLE)
-    with new_lines(drops, "patients", location) as lines:
-        appended, *_ = run_together(
-            drops.spark,
-            lambda: load_patients(adopt(table, sources["patients"]), lines),
-            *(partial(use, lines) for use in further_uses),
-        )
+    table, files = _open(drops, location, PATIENTS_TABLE, sources)
+    uses = (partial(load_patients, table), *further_uses)
+    appended, *_ = run_together(drops.spark, *(partial(use, files.lines) for use in uses))
+    files.mark_taken()
     judged = {"file_date": file_date(), "reason": load_fault()}
-    return Load(parse_patient_lines(lines).withColumns(judged), appended)
+    return Load(parse_patient_lines(files.lines).withColumns(judged), appended)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,5 @@
 """Remembering which files a load has taken, so that its cost follows the day and not the past."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +11,29 @@ from starward.sources.stored import StoredTable, TableSpec
 _FILE = ["folder", "file_name"]
 
 
-@contextmanager
-def new_lines(drops: DropFolder, kind: str, location: str) -> Iterator[DataFrame]:
-    """The lines of the files not taken yet, which count as taken once the block has succeeded.
+class NewFiles:
+    """The `lines` of the files of one kind that no load at `location` has taken yet.
 
-    A file outside an arrival subfolder is new if its time has changed. If its content hasn't, it
-    was only touched or copied, and gives no lines. A crash can repeat the block, so what it does
-    must be safe to repeat.
+    A file outside an arrival subfolder is opened again if its time has changed. If its content
+    hasn't, it was only touched or copied, and gives no lines.
     """
-    spec = TableSpec(f"{kind}_deliveries", {**DELIVERY, "content": "bigint"})
-    ledger = StoredTable(drops.spark, location, spec)
-    lines = drops.lines(kind, ledger.read() if ledger.exists else None)
-    content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content")
-    draft = ledger.stage(lines.groupBy(*DELIVERY).agg(content))
-    if ledger.exists:
-        last = ledger.read().groupBy(*_FILE).agg(F.expr("max_by(content, received_at) AS content"))
-        unchanged = ledger.read_draft(draft).join(last, [*_FILE, "content"], "left_semi")
-        touched = unchanged.join(drops.files(kind).where("is_stamped"), list(DELIVERY), "left_anti")
-        lines = balanced_join(lines, touched, list(DELIVERY), "left_anti", spread_by=["line_no"])
-    yield lines
-    ledger.append(draft)
+
+    def __init__(self, drops: DropFolder, kind: str, location: str):
+        spec = TableSpec(f"{kind}_deliveries", {**DELIVERY, "content": "bigint"})
+        self._ledger = StoredTable(drops.spark, location, spec)
+        taken = self._ledger.read() if self._ledger.exists else None
+        self.lines = drops.lines(kind, taken)
+        content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content")
+        self._opened = self._ledger.stage(self.lines.groupBy(*DELIVERY).agg(content))
+        if taken is not None:
+            self.lines = self._without_touched(taken, drops.files(kind).where("is_stamped"))
+
+    def mark_taken(self) -> None:
+        """Call this last. A crash before it repeats the load, which must be safe to repeat."""
+        self._ledger.append(self._opened)
+
+    def _without_touched(self, taken: DataFrame, stamped: DataFrame) -> DataFrame:
+        last = taken.groupBy(*_FILE).agg(F.max_by("content", "received_at").alias("content"))
+        unchanged = self._ledger.read_draft(self._opened).join(last, [*_FILE, "content"], "semi")
+        touched = unchanged.join(stamped, list(DELIVERY), "anti")
+        return balanced_join(self.lines, touched, list(DELIVERY), "anti", spread_by=["line_no"])
