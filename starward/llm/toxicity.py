@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to react to which group a text mentions.
 
-The model is a sparse logistic regression on the terms that a text contains, fitted by Spark ML. It
+The model is a logistic regression on the terms that a text contains, fitted by Spark ML. It
 is regularised by counterfactual logit pairing (Garg et al., 2019): identity terms in the labelled
 sentences are swapped for their peers, and any change of the logit is penalised.
 
@@ -59,14 +59,14 @@ def train_toxicity_model(
     labelled: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 20.0,
-    sparsity: float = 0.5,
+    shrinkage: float = 0.5,
     vocabulary_size: int = 3000,
 ) -> ToxicityModel:
     """Fit on all rows of `text` and `toxic` whose label is 0 or 1.
 
     The fit sees the identity terms and the `vocabulary_size` terms most tied to toxic texts.
     Against a weight of 1 for a labelled row, each mention of an identity carries `pairing_weight`
-    and the L1 norm `sparsity`. Insults come in groups and so share their weight; to let one
+    and the elastic net `shrinkage`. Insults come in groups and so share their weight; to let one
     suffice, a second fit also sees whether a text has any that the first relied on.
 
     A null text is empty, and a repeated row counts again. With no rows, or only harmless ones, the
@@ -93,8 +93,8 @@ def train_toxicity_model(
     rows = stack([rows, made_up((0.0, [], total_weight))])
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=sparsity / (2 * total_weight),
-        elasticNetParam=1.0,
+        regParam=shrinkage / (2 * total_weight),
+        elasticNetParam=0.1,
         fitIntercept=False,
         standardization=False,
         maxIter=40,
@@ -185,7 +185,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[set[str], set[str]]
     counts = scratch_table(counted.where("toxic > 1"), "toxicity-terms")
     overall = counts.where(F.col("term") == _ALWAYS).first()
     if not overall or overall.toxic == overall.n:
-        return {}
+        return set(), set()
     rate, n, toxic = overall.toxic / overall.n, F.col("n"), F.col("toxic")
     cells = ((toxic, n * rate), (n - toxic, n * (1 - rate)))
     association = 2 * sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in cells)

@@ -58,4 +58,5 @@ def test_odd_rows_get_the_intercept_and_long_texts_are_read_to_the_end(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(small_frame(spark, [], LABELLED))
-    assert scores(spark, model, "", "anything") == pytest.approx([0.375] * 2, abs=0.01)
+    # The prior's one in four, shrunk towards a half.
+    assert scores(spark, model, "", "anything") == pytest.approx([0.338] * 2, abs=0.01)
