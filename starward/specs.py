@@ -15,8 +15,9 @@ _SHARED = ("sources/sql/shared_definitions.sql", "plans/warehouse/sql/shared_def
 
 def spec_sql(job: Callable, suffix: str = "") -> str | None:
     """A job's statement, preceded by the shared definitions that it needs; None if it has none."""
-    file = files(job.__module__.rpartition(".")[0]).joinpath(f"sql/{job.__name__}{suffix}.sql")
-    if not file.is_file():
+    package = job.__module__.rpartition(".")[0]
+    file = package and files(package).joinpath(f"sql/{job.__name__}{suffix}.sql")
+    if not file or not file.is_file():
         return None
     statement = file.read_text("utf-8")
     needed: list[str] = []
