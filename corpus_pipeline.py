@@ -23,7 +23,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines and update `n_chars`. A document that loses every word goes."""
-    cut = remove_repeated_runs(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_runs(docs.select(other_columns, "doc_id", "text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
