@@ -25,8 +25,8 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def select_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs` for each `document` that `chosen` names."""
-    selected = _packed(docs).join(chosen, "document", "semi")
-    return selected.dropDuplicates(["document"]).select("row.*")
+    # With `chosen` on the left, dropping repeats reuses the join's shuffle of the texts.
+    return chosen.join(_packed(docs), "document").dropDuplicates(["document"]).select("row.*")
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
