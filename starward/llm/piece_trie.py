@@ -17,7 +17,7 @@ from itertools import pairwise
 
 # How much less than the rarest piece an unknown character scores.
 _UNKNOWN_PENALTY = 10
-_MOST_REMEMBERED = 1 << 20
+_MOST_REMEMBERED = 1 << 19
 
 
 class _Memo(dict):

@@ -10,7 +10,7 @@ from starward.llm.host_quality import judge_documents
 from starward.llm.language_id import identify_languages, train_language_model
 from starward.llm.line_dedup import remove_repeated_runs
 from starward.llm.secret_scan import BASE_RULES, find_secrets
-from starward.llm.sentence_pieces import decode_pieces, encode_pieces
+from starward.llm.sentence_pieces import encode_pieces
 from starward.llm.simhash import near_duplicate_groups
 from starward.llm.token_files import read_token_files, write_token_files
 from starward.llm.toxicity import score_toxicity, train_toxicity_model
@@ -107,13 +107,8 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """`doc_id`, `piece_ids`, `n_pieces`, and `round_trip`: whether decoding gives the text back."""
-    decoded = decode_pieces(encode_pieces(docs, model_path), model_path)
-    return decoded.selectExpr(
-        "doc_id",
-        "piece_ids",
-        "size(piece_ids) AS n_pieces",
-        "decoded = coalesce(text, '') AS round_trip",
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), model_path, verify=True)
+    return encoded.selectExpr("doc_id", "piece_ids", "size(piece_ids) AS n_pieces", "round_trip")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,24 +17,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from starward.llm.documents import with_fields
 from starward.llm.piece_trie import PieceTrie
 from starward.llm.tasks import batch_udf, even_slices, map_texts
-from starward.llm.words import Words, bounds_of, cut_words, join_lists, utf8_bytes
+from starward.llm.words import Words, bounds_of, cut_words, join_lists, struct_array, utf8_bytes
 
 MARK = "▁"
-_BATCH_BYTES = 6 << 20
 _BATCH_IDS = 1 << 19
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFrame:
     """Add `piece_ids`, as the unigram or BPE model in the file `model_path` gives them.
 
+    With `verify`, the task decodes the ids again and adds `round_trip`: whether that gave the text.
     No control ids are added, and symbols that a model declares as user-defined get no priority.
     Each row is encoded whole and by itself, so ids may be null or repeated; the work is linear even
     in one very long word. A null or empty text has no pieces, and no rows give no rows.
     """
-    encode = partial(_encode, _share_model(docs, model_path))
-    return docs.withColumn("piece_ids", map_texts(encode, "array<int>", _BATCH_BYTES))
+    encode = partial(_encode, _share_model(docs, model_path), verify)
+    columns = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
+    return with_fields(docs, map_texts(encode, columns, batch_bytes=3 << 20))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -58,8 +60,11 @@ def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
 
-def _encode(model: Broadcast, texts: pa.Array) -> pa.Array:
-    return _load(model.value).encode(texts)
+def _encode(shared: Broadcast, verify: bool, texts: pa.Array) -> pa.StructArray:
+    model = _load(shared.value)
+    ids = model.encode(texts)
+    checks = {"round_trip": pc.equal(model.decode(ids), texts)} if verify else {}
+    return struct_array(piece_ids=ids, **checks)
 
 
 @lru_cache(maxsize=1)

@@ -49,6 +49,12 @@ def test_random_and_odd_texts_equal_the_librarys(spark, tmp_path, kind):
     assert values(found, "doc_id", "piece_ids", "decoded") == expected
 
 
+def test_verifying_shows_the_texts_that_do_not_come_back(spark):
+    docs = documents(spark, enumerate([None, "  two\n😀 ", "a literal ▁"]))
+    verified = encode_pieces(docs, vocabulary_file(PIECE_MODEL), verify=True)
+    assert values(verified, "doc_id", "round_trip") == [(0, True), (1, True), (2, False)]
+
+
 def test_odd_ids_decode_to_something_defined(spark):
     path = vocabulary_file(PIECE_MODEL)
     library = SentencePieceProcessor(model_file=path)
