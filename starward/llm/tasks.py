@@ -21,10 +21,19 @@ from starward.scratch import scratch_root
 from starward.sources.filesystem import Folder
 
 _PACKAGE = Path(__file__).parents[1]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _SHIPPING_LOCK = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    # By default a batch of texts has tens of megabytes, which a task holds several times over
+    # outside the heap. A session's own setting is respected.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the Python workers, once, so that they needn't have it installed."""
     folder, name = Folder(spark, scratch_root(spark)), f"{_PACKAGE.name}-tasks.zip"
     with _SHIPPING_LOCK:
@@ -54,20 +63,22 @@ def map_texts(
         for texts in batches:
             for part in even_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
                 yield function(texts[part].cast(pa.string()))
+        # The worker lives on, also through stages that need the executor's memory for the JVM.
+        pa.default_memory_pool().release_unused()
 
     return batch_udf(apply, result_type)(valid_text())
 
 
 def batch_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow function that runs once per row, even if a filter reads its result."""
-    ship_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     # The optimizer copies deterministic expressions into the filters that it pushes down.
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
