@@ -1,7 +1,7 @@
 """K-means as repeated aggregations, with a result that doesn't depend on the partitioning.
 
 Spark ML seeds its fit per partition and can leave a cluster empty. Here every draw is a hash of the
-row's id, sums are exact decimals, and a cluster that empties is seeded again.
+row's id, sums are whole numbers of a small unit, and a cluster that empties is seeded again.
 """
 
 import math
@@ -20,7 +20,8 @@ _STARTS = 8
 _MAX_PASSES = 40
 # The fit goes on while a pass cuts the best summed squared distance to this share or less.
 _ENOUGH_GAIN = 0.995
-_EXACT = "decimal(28,9)"
+# Sums count millionths. For standardised points, 64 bits hold those of 10^11 rows.
+_UNITS = 1_000_000
 
 
 class _Fit(NamedTuple):
@@ -34,19 +35,22 @@ class _Fit(NamedTuple):
 def fit_centres(rows: DataFrame, point: Sequence[Column], row_id: str, count: int) -> Centres:
     """Sorted centres, each the nearest for some row: `count`, if as many points differ.
 
-    Several starts share each pass over all rows. A start gains one centre per pass, drawn as in
-    k-means++, until it has enough. Only a row per start and cluster is collected.
+    The coordinates of `point` should be standardised. Several starts share each pass over all rows.
+    A start gains one centre per pass, drawn as in k-means++, until it has enough. Only a row per
+    start and cluster is collected.
     """
-    points = rows.select(F.col(row_id).alias("id"), F.array(*point).alias("point"))
+    points = rows.select(
+        F.col(row_id).alias("id"), *(value.alias(f"x{axis}") for axis, value in enumerate(point))
+    ).withColumn("start", F.explode(F.lit(list(range(_STARTS)))))
     fits, best = [[[0.0] * len(point)]] * _STARTS, _Fit(count, math.inf, [])
     for number in range(_MAX_PASSES):
         previous = best
         for start, found in groupby(_clusters(points, fits, count, number), lambda row: row.start):
             clusters = list(found)
             used = [fits[start][each.cluster] for each in clusters]
-            fit = _Fit(count - len(used), float(sum(each.cost for each in clusters)), used)
-            draws = [each.draw for each in clusters if each.draw]
-            seeds = [min(draws).point] if fit.missing and draws else []
+            fit = _Fit(count - len(used), sum(each.cost for each in clusters), used)
+            draws = [(each.rank, each.drawn) for each in clusters if each.rank is not None]
+            seeds = [min(draws)[1]] if fit.missing and draws else []
             fits[start], best = sorted([*(each.mean for each in clusters), *seeds]), min(best, fit)
         if not best.cost or (not previous.missing and best.cost > previous.cost * _ENOUGH_GAIN):
             break
@@ -55,36 +59,49 @@ def fit_centres(rows: DataFrame, point: Sequence[Column], row_id: str, count: in
 
 def nearest_centre(point: Sequence[Column], centres: Centres) -> Column:
     """The number of the nearest centre, and of equally near ones the first."""
-    return _nearest(point, F.lit(centres), len(centres))["number"]
+
+    def distance(centre: list[float]) -> Column:
+        return sum((value - at) * (value - at) for value, at in zip(point, centre))
+
+    distances = F.array(*map(distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _clusters(points: DataFrame, fits: list[Centres], count: int, pass_number: int) -> list[Row]:
-    """Per start and cluster: its mean, its cost, and its winner of a draw weighted by cost."""
-    columns = {"start": "int", "centres": "array<array<double>>"}
-    starts = small_frame(points.sparkSession, list(enumerate(fits)), columns)
-    coordinates = [F.col("point")[axis] for axis in range(len(fits[0][0]))]
-    distance = F.col("nearest.distance")
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", "start", "pass"), 11) + 1) / 2.0**53
-    ticket = F.struct((-F.log(uniform) / distance).alias("rank"), "point")
+    """Per start and cluster: its mean, its cost, and its winner of a draw weighted by cost.
+
+    The centres are joined as data, so all passes run the same generated code, and every aggregate
+    is of fixed width, so none needs a sort.
+    """
+    columns = {"start": "int", "pass": "int", "centres": "array<array<double>>"}
+    listed = [(start, pass_number, centres) for start, centres in enumerate(fits)]
+    axes, numbers = range(len(fits[0][0])), range(count)
+
+    def distance(number: int) -> str:
+        gaps = (f"(x{axis} - get(centres, {number})[{axis}])" for axis in axes)
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    def per_axis(template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(x=f'x{axis}') for axis in axes)})")
+
+    least = f"least({', '.join(f'd{number}' for number in numbers)}, NULL)"
+    choices = " ".join(f"WHEN d{number} THEN {number}" for number in numbers)
+    uniform = "(shiftrightunsigned(xxhash64(id, start, pass), 11) + 1) / pow(2, 53)"
     clusters = (
-        points.withColumn("start", F.explode(F.lit(list(range(len(fits))))))
-        .join(F.broadcast(starts.withColumn("pass", F.lit(pass_number))), "start")
-        .withColumn("nearest", _nearest(coordinates, F.col("centres"), count))
-        .groupBy("start", F.col("nearest.number").alias("cluster"))
+        points.join(F.broadcast(small_frame(points.sparkSession, listed, columns)), "start")
+        .selectExpr("*", *(f"{distance(number)} AS d{number}" for number in numbers))
+        .selectExpr("*", f"{least} AS distance")
+        .selectExpr(
+            "*",
+            f"CASE distance {choices} END AS cluster",
+            f"try_divide(-ln({uniform}), distance) AS rank",
+        )
+        .groupBy("start", "cluster")
         .agg(
-            F.array(*(F.avg(it.cast(_EXACT)).cast("double") for it in coordinates)).alias("mean"),
-            F.sum(distance.cast(_EXACT)).alias("cost"),
-            F.min(F.when(distance > 0, ticket)).alias("draw"),
+            per_axis(f"sum(bigint(rint({{x}} * {_UNITS}))) / count(*) / {_UNITS}").alias("mean"),
+            F.expr(f"sum(ceil(distance * {_UNITS})) AS cost"),
+            F.expr("min(rank) AS rank"),
+            per_axis("min_by({x}, rank)").alias("drawn"),
         )
     )
     return sorted(clusters.collect())
-
-
-def _nearest(point: Sequence[Column], centres: Column, count: int) -> Column:
-    def option(number: int) -> Column:
-        centre = F.get(centres, number)
-        gaps = [value - centre[axis] for axis, value in enumerate(point)]
-        distance = sum(gap * gap for gap in gaps).alias("distance")
-        return F.when(F.isnotnull(centre), F.struct(distance, F.lit(number).alias("number")))
-
-    return F.array_min(F.array(*map(option, range(count))))
