@@ -64,10 +64,11 @@ def load_visit_files(drops: DropFolder, location: str, sources: Mapping[str, Dat
     report = StoredTable(spark, location, UNKNOWN_IDS)
     uses = stack([report.read(), id_counts(parsed.visits, list(known))])
     counted = uses.groupBy("column_name", "id").agg(F.sum("row_count").alias("row_count"))
-    appended, draft = run_together(
+    appended, draft, _ = run_together(
         spark,
         partial(append_visits, table, parsed),
         partial(report.stage, unknown_ids(counted, known)),
+        files.stage_entries,
     )
     report.replace(draft)
     files.mark_taken()
@@ -95,8 +96,8 @@ def load_patient_files(
 ) -> Load:
     """Load the new patient files. They count as taken once `further_uses` had their lines too."""
     table, files = _open(drops, location, PATIENTS_TABLE, sources)
-    uses = (partial(load_patients, table), *further_uses)
-    appended, *_ = run_together(drops.spark, *(partial(use, files.lines) for use in uses))
+    uses = (partial(use, files.lines) for use in (partial(load_patients, table), *further_uses))
+    appended, *_ = run_together(drops.spark, *uses, files.stage_entries)
     files.mark_taken()
     judged = {"file_date": file_date(), "reason": load_fault()}
     return Load(parse_patient_lines(files.lines).withColumns(judged), appended)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starward.operators.joins import balanced_join
 from starward.sources.drops import DropFolder
 from starward.sources.schemas import DELIVERY
-from starward.sources.stored import StoredTable, TableSpec
+from starward.sources.stored import Draft, StoredTable, TableSpec
 
 _FILE = ["folder", "file_name"]
 
@@ -24,16 +24,22 @@ class NewFiles:
         taken = self._ledger.read() if self._ledger.exists else None
         self.lines = drops.lines(kind, taken)
         content = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("content")
-        self._opened = self._ledger.stage(self.lines.groupBy(*DELIVERY).agg(content))
+        self._opened, self._draft = self.lines.groupBy(*DELIVERY).agg(content), None
         if taken is not None:
             self.lines = self._without_touched(taken, drops.files(kind).where("is_stamped"))
 
+    def stage_entries(self) -> Draft:
+        """Write the files' ledger entries once, unpublished. This may run beside the load."""
+        self._draft = self._draft or self._ledger.stage(self._opened)
+        return self._draft
+
     def mark_taken(self) -> None:
         """Call this last. A crash before it repeats the load, which must be safe to repeat."""
-        self._ledger.append(self._opened)
+        self._ledger.append(self.stage_entries())
 
     def _without_touched(self, taken: DataFrame, stamped: DataFrame) -> DataFrame:
         last = taken.groupBy(*_FILE).agg(F.max_by("content", "received_at").alias("content"))
-        unchanged = self._ledger.read_draft(self._opened).join(last, [*_FILE, "content"], "semi")
+        opened = self._ledger.read_draft(self.stage_entries())
+        unchanged = opened.join(last, [*_FILE, "content"], "semi")
         touched = unchanged.join(stamped, list(DELIVERY), "anti")
         return balanced_join(self.lines, touched, list(DELIVERY), "anti", spread_by=["line_no"])

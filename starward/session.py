@@ -17,6 +17,8 @@ SETTINGS = {
     # Rows that share a key compress well, so their partition looks less oversized than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Listing a table's months takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load repeats a few hundred plan shapes, far more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

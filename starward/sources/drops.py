@@ -14,6 +14,7 @@ import logging
 import re
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,10 +79,9 @@ class DropFolder:
         if not root.has():
             logger.warning("the drop folder %s is missing", root.path)
             return empty_frame(self.spark, LINE)
-        new = files = self.files(kind)
-        paths = [root.path]
+        files, new, paths = cache(partial(self.files, kind)), None, [root.path]
         if taken is not None:
-            new = checkpoint(files.join(taken, list(DELIVERY), "left_anti"))
+            new = checkpoint(files().join(taken, list(DELIVERY), "left_anti"))
             paths = [_GLOB_SIGN.sub(r"\\\g<0>", path) for (path,) in new.select("path").collect()]
         if not paths:
             return empty_frame(self.spark, LINE)
@@ -89,7 +89,7 @@ class DropFolder:
         lines, _ = run_together(
             self.spark,
             lambda: self.number_lines(kind, text),
-            lambda: self._warn_about_missing(kind, files, new),
+            lambda: self._warn_about_missing(kind, files(), new or files()),
         )
         return lines
 
