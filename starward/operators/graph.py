@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starward.operators.joins import splittable_join
-from starward.scratch import checkpoint_and_measure
+from starward.operators.joins import balanced_join, splittable_join
+from starward.scratch import checkpoint_and_measure, observe, scratch_table
 
 # PageRank steps planned as one query. More save checkpoints but make the plan slow to optimize.
 _STEPS_PER_CHECKPOINT = 6
@@ -19,29 +19,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves are left out. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), so a long chain takes a
-    logarithmic number of passes. A hub's neighbours are reduced to a minimum and never gathered.
+    logarithmic number of passes. A hub's links are salted in the joins, and its neighbours are
+    reduced to a minimum and never gathered.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links, state = checkpoint_and_measure(links.distinct(), unsettled=F.count("*"))
-    while state["unsettled"]:
-        links, state = checkpoint_and_measure(
-            _small_star(_large_star(links)), unsettled=F.count_if("moved")
-        )
+    links, moved = _store_pass(links.distinct().withColumn("moved", F.lit(True)))
+    while moved:
+        links, moved = _store_pass(_small_star(_large_star(links), links))
     return links.selectExpr("high AS node", "low AS root")
 
 
+def _store_pass(links: DataFrame) -> tuple[DataFrame, int]:
+    # A table has its true size. A checkpoint keeps the estimate, which every self-join squares.
+    observed, observation = observe(links, moved=F.count_if("moved"))
+    return scratch_table(observed.drop("moved"), "links"), observation.get["moved"]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's own least neighbour."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return splittable_join(links.select("high", "low"), least, ["low"], "left").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    return balanced_join(links, least, ["low"], "left", spread_by=["high"]).selectExpr(
+        "high", "low AS origin", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Attach every node and all its lower neighbours to the least of them."""
+def _small_star(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """Attach every node and all its lower neighbours to the least of them.
+
+    The `stored` links have the same high ends, and are cheaper to count.
+    """
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    relinked = splittable_join(links, least, ["high"]).selectExpr(
+    paired = balanced_join(links, least, ["high"], spread_by=["origin"], counted=stored)
+    relinked = paired.selectExpr(
         "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
     )
     return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))

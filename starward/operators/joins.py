@@ -30,6 +30,7 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     counted: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with few rows per key, salting the keys that dominate `rows`.
 
@@ -37,11 +38,12 @@ def balanced_join(
     are counted first, in `counted` if that is a cheaper frame with the same keys as `rows`. The
     rows of a heavy key, null included, are dealt into parts by the hash of `spread_by`, and its
     lookup rows are repeated once per part. Unlike adaptive splitting, this goes by rows and not by
-    compressed bytes. `how` may be any join type that doesn't keep unmatched lookup rows.
+    compressed bytes. `how` may be any join type that doesn't keep unmatched lookup rows. Rows with
+    equal keys match only if they also meet `condition`.
     """
     parts = [] if _is_broadcastable(lookup) else _heavy_keys(counted or rows, on)
     if not parts:
-        return rows.join(lookup, list(on), how)
+        return _join(rows, lookup, on, how, condition)
     heavy = small_frame(rows.sparkSession, parts, {"_heavy_key": "bigint", "_parts": "bigint"})
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
 
@@ -52,7 +54,21 @@ def balanced_join(
     part_count = F.expr("coalesce(_parts, 1L)")
     dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), part_count))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), part_count - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return _join(dealt, repeated, [*on, "_salt"], how, condition).drop("_salt")
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return left.join(right, list(on), how)
+    aliases = _aliases(on)
+    matches = reduce(and_, [*(F.col(name) == F.col(it) for name, it in aliases.items()), condition])
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _aliases(on: Sequence[str]) -> dict[str, str]:
+    return {name: f"_joined_{name}" for name in on}
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:
@@ -74,11 +90,7 @@ def _heavy_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
 
 
 def splittable_join(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a per-key `summary` so that Spark can split a dominant key over tasks.
 
@@ -88,10 +100,4 @@ def splittable_join(
     Joining on the key's hash as well gives the join a partitioning of its own, which meets both.
     A summary that turns out small is still broadcast.
     """
-    aliases = {name: f"_joined_{name}" for name in on}
-    right = summary.withColumnsRenamed(aliases)
-    tests = [F.expr(f"{name} = {alias}") for name, alias in aliases.items()]
-    tests.append(F.hash(*aliases) == F.hash(*aliases.values()))
-    if condition is not None:
-        tests.append(condition)
-    return rows.join(right, reduce(and_, tests), how).drop(*aliases.values())
+    return _join(rows, summary, on, how, F.hash(*on) == F.hash(*_aliases(on).values()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.dates import month_id
 from starward.functions.money import ratio, total
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.plans.analytics.scope import visit_facts
 from starward.plans.warehouse.model import CLINICS, PROCEDURES, VISITS
 from starward.sources.extracts import Extracts
@@ -106,10 +106,14 @@ def against_list_price(visits: DataFrame, catalog_history: DataFrame) -> DataFra
         F.col("extract_date").alias("valid_from"),
         F.lead("extract_date").over(by_date).alias("valid_until"),
     )
-    billed = visits.selectExpr("clinic_id", "procedure_id", "charge", "to_date(visit_at) AS day")
+    billed = visits.dropna(subset=["clinic_id", "procedure_id", "charge", "visit_at"]).selectExpr(
+        "visit_id", "clinic_id", "procedure_id", "charge", "to_date(visit_at) AS day"
+    )
     in_force = F.expr("day >= valid_from AND (valid_until IS NULL OR day < valid_until)")
     return (
-        splittable_join(billed.dropna(), prices, ["procedure_id"], "left", in_force)
+        balanced_join(
+            billed, prices, ["procedure_id"], "left", spread_by=["visit_id"], condition=in_force
+        )
         .groupBy("clinic_id", "procedure_id")
         .agg(
             F.expr("count(*) AS visit_count"),

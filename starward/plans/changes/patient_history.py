@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.text import fold
 from starward.operators.history import versions
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.plans.warehouse.model import PATIENTS
 from starward.sources.extracts import Extracts, read_table
 from starward.sources.frames import small_frame
@@ -50,7 +50,7 @@ def restated_visits(extracts: Extracts) -> DataFrame:
     in_run = visits.join(runs, "extract_date")
     before = visits.selectExpr("visit_id", "patient_id", "extract_date AS extract_before")
     return (
-        splittable_join(in_run, replacements, ["run_date", "patient_id"])
+        balanced_join(in_run, replacements, ["run_date", "patient_id"], spread_by=["visit_id"])
         .join(before, before.columns)
         .select("run_date", "visit_id", *replacements.columns[1:], "charge")
     )
@@ -68,7 +68,10 @@ def with_version_of_the_day(visits: DataFrame, history: DataFrame) -> DataFrame:
     """
     dated = visits.selectExpr("visit_id", "patient_id", "to_date(visit_at) AS visit_date")
     covers = F.expr("visit_date >= start_date AND (end_date IS NULL OR visit_date < end_date)")
-    return splittable_join(dated, history, ["patient_id"], "left", covers).selectExpr(
+    versioned = balanced_join(
+        dated, history, ["patient_id"], "left", spread_by=["visit_id"], condition=covers
+    )
+    return versioned.selectExpr(
         *dated.columns,
         "start_date",
         "city",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.dates import file_date
 from starward.functions.text import ascii_lower, first_that_holds
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.operators.ordered import number_rows
 from starward.sources.extracts import landed_table, read_table
 from starward.sources.frames import stack
@@ -30,7 +30,7 @@ def land_lines(lines: DataFrame, data_dir: str, kind: str) -> StoredTable:
     """
     table = landed_table(lines.sparkSession, data_dir, LINE_TABLES[kind])
     landed = table.read().select(*DELIVERY).distinct()
-    fresh = splittable_join(lines, landed, list(DELIVERY), "left_anti")
+    fresh = balanced_join(lines, landed, list(DELIVERY), "left_anti", spread_by=["line_no"])
     last_id = table.notes.get("last_id", 0)
     order = ["received_at", "folder", "file_name", "line_no"]
     draft = table.stage(number_rows(fresh, order, "line_id", after=last_id))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.dates import file_date
 from starward.functions.text import zip_number
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.operators.ordered import number_rows
 from starward.scratch import checkpoint
 from starward.session import run_together
@@ -79,7 +79,8 @@ def load_patients(table: StoredTable, lines: DataFrame) -> DataFrame:
     or its quarantine is not read again.
     """
     seen = stack([table.read().select(*DELIVERY), table.quarantine().select(*DELIVERY)])
-    fresh = splittable_join(lines, seen.dropna().distinct(), list(DELIVERY), "left_anti")
+    loaded = seen.dropna().distinct()
+    fresh = balanced_join(lines, loaded, list(DELIVERY), "left_anti", spread_by=["line_no"])
     converted = {"reason": load_fault(), "zip_code": zip_number("zip_text")}
     judged = checkpoint(parse_patient_lines(fresh).withColumns(converted))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.dates import file_date, month_id
 from starward.functions.money import total
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.operators.ordered import number_rows
 from starward.plans.intake.tables import VISITS_TABLE, adopt, with_month
 from starward.scratch import checkpoint_and_measure, scratch_folder
@@ -147,7 +147,7 @@ def reload_visits(
     dated in are rewritten. Returns the table per day and clinic, before and after.
     """
     newest = lines.groupBy("folder", "file_name").agg(F.max("received_at").alias("received_at"))
-    lines = splittable_join(lines, newest, list(DELIVERY), "left_semi")
+    lines = balanced_join(lines, newest, list(DELIVERY), "left_semi", spread_by=["line_no"])
     parsed = ParsedVisits.of(lines, layouts)
     supplied = parsed.visits.distinct()
     group = ["visit_date", "clinic_id"]

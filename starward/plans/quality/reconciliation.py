@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starward.functions.dates import month_id
 from starward.functions.money import total
-from starward.operators.joins import splittable_join
+from starward.operators.joins import balanced_join
 from starward.plans.intake.visit_loads import distinct_visits
 from starward.plans.warehouse.model import VISITS
 from starward.plans.warehouse.qualify import members_of, qualify_visits
@@ -81,7 +81,8 @@ def remove_duplicates(visits: DataFrame, location: str) -> StoredTable:
         .where("copy_count > 1")
     )
     removed = F.when(F.expr("visit_id > kept_visit_id"), F.struct(*CLEAN_VISITS.reject_columns))
-    marked = splittable_join(visits, sets, list(VISIT_VALUES), "left").withColumn("reject", removed)
+    matched = balanced_join(visits, sets, list(VISIT_VALUES), "left", spread_by=["visit_id"])
+    marked = matched.withColumn("reject", removed)
     table = StoredTable(visits.sparkSession, location, CLEAN_VISITS)
     table.replace(table.stage(marked), load_name="cleanup")
     return table

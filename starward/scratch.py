@@ -53,6 +53,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate small aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    observed, observation = observe(rows, **metrics)
     return checkpoint(observed), observation.get
+
+
+def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and small aggregates over them that are ready once the rows have been computed."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in metrics.items())
+    return rows.observe(observation, *named), observation

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starward import scratch
+from starward.operators import graph
 from starward.operators.joins import (
     BROADCAST_BYTES,
     balanced_join,
@@ -19,6 +20,7 @@ from starward.operators.ordered import last_before
 from starward.operators.similarity import near_texts
 from starward.plans.analytics.estimates import dominant_ids, visit_audit_sample
 from starward.plans.analytics.patients import patient_cohort_retention
+from starward.plans.changes.patient_history import with_version_of_the_day
 from starward.plans.warehouse.model import VISITS
 from starward.plans.warehouse.qualify import qualify_visits
 from starward.plans.warehouse.sync import Warehouse
@@ -92,6 +94,39 @@ def test_a_balanced_join_spreads_a_heavy_key_and_loses_no_row(spark, unaided, he
     assert values(joined, "id", "found") == values(rows.join(lookup, "key", "left"), "id", "found")
 
 
+def test_one_patients_visits_meet_their_versions_in_many_tasks(spark, visits, unaided):
+    history = spark.sql("""
+        SELECT 1L AS patient_id, 'WA' AS state_code, 1 AS zip_code, * FROM VALUES
+            (DATE '2024-01-01', DATE '2024-06-01', 'old'), (DATE '2024-06-01', NULL, 'new')
+            AS versions(start_date, end_date, city)""")
+    versioned = with_version_of_the_day(visits, history)
+    assert largest_share(versioned) < 0.1
+    own = ROWS // 3 + 1
+    assert values(versioned.groupBy("city").count()) == [("new", own), (None, ROWS - own)]
+
+
+@pytest.mark.parametrize("hub", [-1, ROWS * 2])
+def test_a_hubs_links_are_joined_in_many_tasks(spark, unaided, monkeypatch, hub):
+    shares = []
+
+    def measured_join(*sides, **options) -> DataFrame:
+        joined = balanced_join(*sides, **options)
+        shares.append(largest_share(joined))
+        return joined
+
+    monkeypatch.setattr(graph, "balanced_join", measured_join)
+    edges = spark.range(ROWS).selectExpr("id AS a", f"if(id % 3 = 0, {hub}, id + {ROWS}) AS b")
+    roots = graph.connected_components(edges)
+    assert roots.where(F.col("root") == min(hub, 0)).count() == ROWS // 3
+    assert max(shares) < 0.1
+
+
+def test_few_components_are_known_to_be_few_after_many_passes(spark, capsys):
+    roots = graph.connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    nodes = spark.range(10**9).toDF("node")
+    assert "BroadcastHashJoin" in plan_of(nodes.join(roots, "node", "left"), capsys)
+
+
 def test_the_key_lookup_spreads_visits_that_are_alike(spark, visits, unaided):
     alike = visits.withColumns({each.id: F.col("patient_id") for each in VISITS.dimensions})
     members = {
