@@ -1,9 +1,11 @@
 """Each stage of the pipeline removes what was planted for it, and clean documents get through."""
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from starward.llm.queries import PIECE_MODEL
+from starward.llm.stages import run_stages
 from starward.scratch import scratch_table
 from starward.sources.frames import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary_file, with_clashes
@@ -48,6 +50,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert values(docs.where("doc_id = 101"), "piece_ids", "round_trip") == [(ids, True)]
 
 
+def test_a_failed_run_goes_on_with_the_stage_that_failed(spark, tmp_path):
+    folder, out = data_folder(spark, tmp_path, list(enumerate("abcdef"))), f"{tmp_path}/out"
+    started = []
+
+    def keeping(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, folder: started.append(name) or docs.where(condition)
+
+    first = keeping("first", "doc_id > 0")
+    with pytest.raises(Exception, match="lost"):
+        failing = keeping("second", "if(doc_id = 4, raise_error('lost'), true)")
+        run_stages(spark, [first, failing], folder, out)
+    result = run_stages(spark, [first, keeping("second", "doc_id < 5")], folder, out)
+    assert values(result, "doc_id") == [1, 2, 3, 4] and started == ["first", "second", "second"]
+    with pytest.raises(FileExistsError):
+        run_stages(spark, [first], folder, out)
+
+
 def test_no_documents_give_no_ids(spark, tmp_path):
     vocabulary_file(PIECE_MODEL)
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
