@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever those are called.
 empty, ids may be null or repeated, texts are read whole, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from starward.llm.host_quality import keep_good_documents
 from starward.llm.line_dedup import remove_repeated_runs
 from starward.llm.queries import PIECE_MODEL, checked_pieces, read_table, tokenizer_path
 from starward.llm.simhash import drop_near_duplicates
-from starward.scratch import scratch_table
+from starward.llm.stages import run_stages
+from starward.scratch import scratch_folder
+from starward.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, keeping each one's result as Parquet on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Keep every stage's result in a lasting folder. After a failure, call it again."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0], epilog=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results")
+    options = parser.parse_args(arguments)
+    run_stages(build_session(), STAGES, options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
