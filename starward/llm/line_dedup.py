@@ -1,8 +1,10 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing.
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting"
-(2003). The *window* of a line is the shortest run from it that is long enough to delete. Its least
-line hash is its fingerprint, so equal windows are guaranteed to select the same one.
+(2003). A *window* is a run that is just long enough to delete: a line that is so by itself, or the
+shortest such run of two or more lines that starts or ends at a line. Any two neighbours in a run
+that is long enough share a window inside that run. A window's least line hash is its fingerprint,
+so equal windows are guaranteed to select the same one.
 
 Positions that share a fingerprint are joined as a class, never pair by pair. Every position is then
 extended to the left and right as far as each window that selected it, and those that still agree
@@ -24,7 +26,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 2
 
     A run counts if it has `min_lines` lines or `min_chars` characters. Lines end at `\\n` and are
     compared without surrounding white space, by 128 bits of hash. Blank lines don't count or break
-    a run, and go only from inside a window. The first occurrence of a line is never deleted.
+    a run, and go only from inside one. A run is cut as far as it agrees with an earlier occurrence,
+    in both directions. The first occurrence of a line is never deleted.
 
     Adds `removed_runs` (`first_line` and `last_line`, from 0) and `n_removed_lines`. Null and empty
     texts stay as they are, and a text that loses every line becomes empty. Documents are ordered
@@ -70,13 +73,22 @@ def _hashed_lines() -> Column:
 def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """One row per selected line, with its neighbours and the windows among them that chose it."""
     lines, windows = F.col("lines"), F.col("windows")
+    longest = max(min_lines, 2)
 
-    def window_size(_: Column, start: Column) -> Column:
-        chars, sizes = F.lit(0), []
-        for size in range(1, min_lines + 1):
-            chars += F.get(lines, start + size - 1)["chars"]
-            sizes.append(F.when(chars >= (min_chars if size < min_lines else 0), size))
-        return F.coalesce(*sizes)
+    def long_enough(size: int, start: Column) -> Column:
+        """Null if the text ends before the run does."""
+        chars = sum(F.get(lines, start + offset)["chars"] for offset in range(size))
+        return chars >= (min_chars if size < min_lines else 0)
+
+    def is_window(size: int, start: Column) -> Column:
+        if size <= 2:
+            return long_enough(size, start)
+        spares_either_end = long_enough(size - 1, start) & long_enough(size - 1, start + 1)
+        return long_enough(size, start) & ~spares_either_end
+
+    def windows_from(_: Column, start: Column) -> Column:
+        sizes = F.array(*(F.when(is_window(size, start), size) for size in range(1, longest + 1)))
+        return F.transform(F.filter(sizes, F.isnotnull), lambda size: window(size, start))
 
     def window(size: Column, start: Column) -> Column:
         hashes = F.slice(lines, start + 1, size)["hash"]
@@ -84,9 +96,10 @@ def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         return F.struct(start.alias("start"), size.alias("size"), least.alias("least"))
 
     def position(least: Column) -> Column:
-        left = F.greatest(least - min_lines + 1, F.lit(0))
-        around = F.slice(lines, left + 1, least + min_lines - left)
-        choosers = F.filter(F.slice(windows, left + 1, min_lines), lambda w: w["least"] == least)
+        left = F.greatest(least - longest + 1, F.lit(0))
+        around = F.slice(lines, left + 1, least + longest - left)
+        nearby = F.flatten(F.slice(windows, left + 1, longest))
+        choosers = F.filter(nearby, lambda w: w["least"] == least)
         return F.struct(
             lines[least]["hash"].alias("fingerprint"),
             around["number"].alias("numbers"),
@@ -97,8 +110,8 @@ def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             ).alias("windows"),
         )
 
-    windowed = hashed.withColumn("windows", F.transform(F.transform(lines, window_size), window))
-    selected = F.array_distinct(F.array_compact(windows["least"]))
+    windowed = hashed.withColumn("windows", F.transform(lines, windows_from))
+    selected = F.array_distinct(F.flatten(windows)["least"])
     return windowed.select("document", F.inline(F.transform(selected, position)))
 
 
@@ -115,7 +128,7 @@ def _extend(matches: DataFrame) -> DataFrame:
 
 def _all_but_first(windows: DataFrame) -> DataFrame:
     # Joining on the place, which is unique, keeps a very common window from crowding one task.
-    place = ["document", "first_line"]
+    place = ["document", "first_line", "last_line"]
     firsts = windows.groupBy("fingerprint", "content").agg(F.min(F.struct(*place)).alias("first"))
     return windows.join(firsts.select("first.*"), place, "anti")
 

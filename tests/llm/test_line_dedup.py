@@ -1,5 +1,7 @@
-"""Winnowing deletes exactly the runs that comparing every window would."""
+"""Winnowing deletes exactly the runs that extending every pair of equal lines would."""
 
+from collections import defaultdict
+from itertools import takewhile
 from random import Random
 
 import pytest
@@ -11,22 +13,24 @@ from tests.support import values
 
 
 def brute_force(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
-    seen, results = set(), []
+    """Follow each line and each of its earlier occurrences for as long as the two agree."""
+    places, results = defaultdict(list), []
     for text in texts:
         lines, cut = text.split("\n"), set()
-        filled = [(no, bare) for no, line in enumerate(lines) if (bare := line.strip(WHITESPACE))]
-        for start in range(len(filled)):
-            for end in range(start + 1, len(filled) + 1):
-                numbers, window = zip(*filled[start:end])
-                if len(window) == min_lines or sum(map(len, window)) >= min_chars:
-                    cut.update(range(numbers[0], numbers[-1] + 1) if window in seen else ())
-                    seen.add(window)
-                    break
+        numbers = [no for no, line in enumerate(lines) if line.strip(WHITESPACE)]
+        filled = [lines[no].strip(WHITESPACE) for no in numbers]
+        for start, line in enumerate(filled):
+            for other, other_start in places[line]:
+                pairs = zip(filled[start:], other[other_start:])
+                run = [own for own, _ in takewhile(lambda pair: pair[0] == pair[1], pairs)]
+                if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
+                    cut.update(range(numbers[start], numbers[start + len(run) - 1] + 1))
+            places[line].append((filled, start))
         results.append("\n".join(line for no, line in enumerate(lines) if no not in cut))
     return results
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (3, 200), (5, 12)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 200), (2, 200), (3, 200), (5, 12)])
 def test_random_texts_lose_what_brute_force_cuts(spark, settings, min_lines, min_chars):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     random = Random(min_lines)
@@ -50,6 +54,30 @@ def test_a_run_is_extended_both_ways_and_shorter_repeats_stay(spark):
     ]
 
 
+def test_a_copy_goes_whole_wherever_its_short_and_blank_lines_are(spark):
+    texts = [
+        f"{prose(1, 60)}\nend",
+        f"{prose(2, 60)}\nthe\nend",
+        f"title\n{prose(3, 60)}\n\nend",
+        f"{prose(4, 60)}\n\n{prose(5, 60)}\n\n{prose(6, 60)}",
+    ]
+    cut = remove_repeated_runs(documents(spark, enumerate(texts * 2)))
+    assert values(cut) == [
+        *((number, text, [], 0) for number, text in enumerate(texts)),
+        (4, "", [(0, 1)], 2),
+        (5, "", [(0, 2)], 3),
+        (6, "", [(0, 3)], 4),
+        (7, "", [(0, 4)], 5),
+    ]
+
+
+def test_a_run_ends_where_no_single_earlier_occurrence_agrees(spark):
+    passage = prose(1, 60)
+    texts = [f"{passage}\na", f"{passage}\nb", f"{passage}\nb\na", f"{passage}\nb\na\nc"]
+    cut = remove_repeated_runs(documents(spark, enumerate(texts)))
+    assert values(cut, "doc_id", "text") == [(0, texts[0]), (1, "b"), (2, "a"), (3, "c")]
+
+
 def test_odd_rows_and_columns(spark):
     rows = [*ODD_ROWS, (None, prose(3, 60))]
     cut = remove_repeated_runs(with_clashes(documents(spark, rows)))
