@@ -50,6 +50,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert values(docs.where("doc_id = 101"), "piece_ids", "round_trip") == [(ids, True)]
 
 
+def test_no_part_of_an_exact_copy_reaches_the_result(spark, tmp_path):
+    vocabulary_file(PIECE_MODEL)
+    texts = [
+        f"{prose(60, 60)}\n{prose(61, 4)}",
+        f"{prose(62, 60)}\n{prose(63, 5)}\n\n{prose(64, 3)}",
+        prose(52, 22),
+    ]
+    folder = data_folder(spark, tmp_path, list(enumerate(texts * 2)))
+    assert values(corpus_pipeline.run(spark, folder), "doc_id") == [0, 1, 2]
+
+
 def test_a_failed_run_goes_on_with_the_stage_that_failed(spark, tmp_path):
     folder, out = data_folder(spark, tmp_path, list(enumerate("abcdef"))), f"{tmp_path}/out"
     started = []
