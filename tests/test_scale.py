@@ -21,6 +21,7 @@ from starward.operators.similarity import near_texts
 from starward.plans.analytics.estimates import dominant_ids, visit_audit_sample
 from starward.plans.analytics.patients import patient_cohort_retention
 from starward.plans.changes.patient_history import with_version_of_the_day
+from starward.plans.identity.candidates import compared_candidates
 from starward.plans.warehouse.model import VISITS
 from starward.plans.warehouse.qualify import qualify_visits
 from starward.plans.warehouse.sync import Warehouse
@@ -161,6 +162,20 @@ def test_repetitive_names_meet_once_per_signature(spark, capsys):
     assert pairs.count() == 780
 
 
+def test_linkage_broadcasts_nothing_that_only_looks_small(spark, capsys):
+    # People made up for the test.
+    people = spark.range(20).selectExpr(
+        "id",
+        "concat('p', id, '@example.com') AS email",
+        "concat(id, ' elm st') AS home",
+        *(f"md5(string(id)) AS {name}" for name in ("name", "first_name", "last_name")),
+    )
+    sides = (people.withColumnRenamed("id", name) for name in ("line_id", "patient_id"))
+    candidates = compared_candidates(*sides, 20)
+    assert "Broadcast" not in plan_of(candidates, capsys)
+    assert values(candidates, "line_id", "patient_id") == [(it, it) for it in range(20)]
+
+
 def test_no_single_task_merges_all_sketches(visits, capsys):
     dominant = dominant_ids(visits, ["patient_id", "doctor_id"])
     assert "SinglePartition" not in plan_of(dominant, capsys)
