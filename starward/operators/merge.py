@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starward.sources.frames import stack
+
 
 class MergeCounts(NamedTuple):
     """What a merge did. Closing a version counts as an update."""
@@ -22,8 +24,18 @@ class MergeCounts(NamedTuple):
 
 def pair_rows(old: DataFrame, new: DataFrame, on: Sequence[str], how: str = "full") -> DataFrame:
     """One row per value of `on`, with each side's row as the struct `old` or `new`, or null."""
-    old_rows = old.selectExpr(*on, "struct(*) AS old")
-    return old_rows.join(new.selectExpr(*on, "struct(*) AS new"), list(on), how)
+
+    def flat(rows: DataFrame, side: str) -> DataFrame:
+        others = (f"`{name}` AS `_{side}_{name}`" for name in rows.columns if name not in on)
+        return rows.selectExpr(f"true AS _{side}", *on, *others)
+
+    def packed(rows: DataFrame, side: str) -> str:
+        fields = (name if name in on else f"`_{side}_{name}` AS `{name}`" for name in rows.columns)
+        return f"if(_{side}, struct({', '.join(fields)}), NULL) AS {side}"
+
+    # Packing after the join keeps a second copy of `on` out of its shuffles.
+    joined = flat(old, "old").join(flat(new, "new"), list(on), how)
+    return joined.selectExpr(*on, packed(old, "old"), packed(new, "new"))
 
 
 def differs(columns: Sequence[str], *, null_is_value: bool = True) -> Column:
@@ -109,13 +121,17 @@ def fact_changes(
     fact_id: str,
     keys: Sequence[str],
     values: Sequence[str],
+    greatest_id: int | None,
 ) -> DataFrame:
     """The paired rows that a fact merge must act on, flagged `deletes`, `inserts` and `updates`.
 
     A fact is matched on its id and all dimension keys, so one whose key changed is deleted and
     inserted again, while changed `values` are updated in place. A source row whose `reject` is set
     matches nothing; it is passed on so that it can be quarantined. So is every source row whose id
-    `is_repeated`, changed or not; counting them uses the shuffle and sort of the join.
+    is repeated, changed or not; counting them uses the shuffle and sort of the join.
+
+    Source rows above the `greatest_id` stored, or all if that is None, have nothing to be matched
+    with. They are all passed on, without a shuffle.
     """
     is_wanted = F.expr("new IS NOT NULL AND new.reject IS NULL")
     is_stored = F.isnotnull("old")
@@ -124,8 +140,12 @@ def fact_changes(
         "deletes": is_stored & ~is_matched,
         "inserts": is_wanted & ~is_matched,
         "updates": is_matched & differs(values),
-        "is_repeated": F.expr("(new.copies > 1) IS TRUE"),
     }
-    counted = source.withColumn("copies", F.count("*").over(Window.partitionBy(fact_id)))
-    pairs = pair_rows(stored, counted, [fact_id]).withColumns(flags)
-    return pairs.where("deletes OR inserts OR updates OR is_repeated OR new.reject IS NOT NULL")
+    is_later = F.expr(
+        "true" if greatest_id is None else f"{fact_id} IS NOT NULL AND {fact_id} > {greatest_id}L"
+    )
+    later = source.where(is_later).selectExpr(fact_id, "struct(*) AS new")
+    copies = F.count("*").over(Window.partitionBy(fact_id))
+    counted = source.where(~is_later).withColumn("copies", copies)
+    pairs = stack([pair_rows(stored, counted, [fact_id]), later]).withColumns(flags)
+    return pairs.where("deletes OR inserts OR updates OR new.copies > 1 OR new.reject IS NOT NULL")

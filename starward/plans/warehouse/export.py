@@ -4,23 +4,28 @@ from datetime import date
 from functools import partial
 
 from starward.plans.warehouse.sync import Warehouse
-from starward.plans.warehouse.views import create_views
+from starward.plans.warehouse.views import VIEWS, create_views
 from starward.session import run_together
 from starward.sources.csv_export import CsvExport, export_csv
 
 REPORTS = ("patient_visits", "doctor_shifts")
+# A report with more rows than this, some 20 MB of text, is compressed.
+PLAIN_ROWS = 100_000
 
 
 def export_reports(warehouse: Warehouse, folder: str, run_date: date) -> dict[str, CsvExport]:
     """Write each report view to `<folder>/clinic_reports_<run_date>/<report>`.
 
     Exporting again on the same date replaces that date's export and no other, so whoever opens a
-    dated folder finds each row once.
+    dated folder finds each row once. Every export is a full copy that repeats names and
+    descriptions in each row, so the files of a report with over `PLAIN_ROWS` rows are gzipped.
     """
 
     def export(report: str) -> CsvExport:
-        (rows,) = create_views(warehouse, f"report_{report}").values()
-        return export_csv(rows, folder, f"clinic_reports_{run_date}/{report}")
+        view = f"report_{report}"
+        rows = create_views(warehouse, view)[view]
+        is_large = warehouse.read(VIEWS[view][1]).count() > PLAIN_ROWS
+        return export_csv(rows, folder, f"clinic_reports_{run_date}/{report}", compress=is_large)
 
     exports = run_together(warehouse.spark, *(partial(export, report) for report in REPORTS))
     return dict(zip(REPORTS, exports))

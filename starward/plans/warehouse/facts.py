@@ -1,6 +1,7 @@
 """Syncing one stored fact table with its qualified source rows."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from typing import Any
 
@@ -15,6 +16,9 @@ from starward.scratch import checkpoint_and_measure
 from starward.session import run_together
 from starward.sources.stored import StoredTable
 
+# Changes that give files of this many rows on average are written by the tasks that hold them.
+_LEAST_FILE_ROWS = 2_000
+
 
 def sync_fact(
     table: StoredTable,
@@ -31,33 +35,43 @@ def sync_fact(
     anything is published, together with `notes`. An id that the source has twice fails the sync.
     """
     stored, wanted = table.read().drop("month_id"), _fact_rows(fact, qualified, run_date)
-    differences = fact_changes(stored, wanted, fact.id, fact.keys, ["date_key", fact.measure])
+    compared, greatest_id = ["date_key", fact.measure], stored.agg(F.max(fact.id)).first()[0]
+    differences = fact_changes(stored, wanted, fact.id, fact.keys, compared, greatest_id)
     new_month = F.expr("if(inserts OR updates, new.date_key DIV 100, NULL)")
     changes, measured = checkpoint_and_measure(
         differences.withColumn("month_id", new_month),
         inserted=F.count_if("inserts"),
         updated=F.count_if("updates"),
         deleted=F.count_if("deletes"),
-        repeated=F.count_if("is_repeated"),
+        months=F.collect_set("month_id"),
     )
-    if measured["repeated"]:
-        raise IntegrityError(f"{measured['repeated']} rows have a repeated {fact.id}")
     has_outgoing = measured["updated"] + measured["deleted"] > 0
     outgoing = changes.where("old IS NOT NULL") if has_outgoing else None
     incoming = changes.where("new IS NOT NULL").selectExpr(
         "new.*", f"if(inserts, DATE '{run_date}', old.inserted_on) AS inserted_on", "month_id"
     )
 
-    draft, _ = run_together(
+    most_files = changes.rdd.getNumPartitions() * max(len(measured["months"]), 1)
+    is_gathered = measured["inserted"] + measured["updated"] >= most_files * _LEAST_FILE_ROWS
+    other_rules = replace(fact.constraints(dimensions), unique={})
+    _, draft, _ = run_together(
         table.spark,
-        lambda: table.stage(incoming, removing=outgoing),
-        lambda: fact.constraints(dimensions).enforce(incoming.where("reject IS NULL")),
+        lambda: _require_unique(incoming, fact.id),
+        lambda: table.stage(incoming, removing=outgoing, is_gathered=is_gathered),
+        lambda: other_rules.enforce(incoming.where("reject IS NULL")),
     )
     table.replace(draft, partitions=(), load_name=str(run_date), run_date=str(run_date), **notes)
     rejected = draft.metrics["reject_count"]
     return MergeCounts(measured["inserted"], measured["updated"], measured["deleted"], rejected)
 
 
+def _require_unique(incoming: DataFrame, fact_id: str) -> None:
+    """Unlike the table's other rules, this one holds for the rejected rows too."""
+    copies = incoming.groupBy(fact_id).count().where("count > 1")
+    if repeated := copies.agg(F.sum("count")).first()[0]:
+        raise IntegrityError(f"{repeated} rows have a repeated {fact_id}")
+
+
 def _fact_rows(fact: Fact, qualified: DataFrame, run_date: date) -> DataFrame:
     reject = F.when(F.isnotnull("reason"), quarantine_entry(fact.source, run_date))
     return (

@@ -136,6 +136,11 @@ class Fact:
         """The columns that point at dimensions, besides the date."""
         return [dimension.key for dimension in self.dimensions]
 
+    @property
+    def join_order(self) -> list[Dimension]:
+        """Dimensions that may be too large to broadcast go first, while the rows are narrow."""
+        return sorted(self.dimensions, key=lambda each: each not in (PATIENTS, DOCTORS))
+
     @property
     def sources(self) -> list[str]:
         """The operational tables behind the fact table and its dimensions."""

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starward.functions.ids import id_bit, id_word
 from starward.functions.money import MONEY, total
 from starward.plans.warehouse.export import export_reports
 from starward.plans.warehouse.log import require_success
@@ -57,12 +58,15 @@ def _clinic_totals(
         for run_date, reports in exports.items()
         for report, export in reports.items()
     ]
-    return (
+    # A row per mask of doctors, instead of one per doctor, leaves each task little to shuffle.
+    parts = (
         stack([empty_frame(spark, {**_GROUP, "doctor_id": "bigint", "amount": MONEY}), *rows])
-        .groupBy(*_GROUP)
+        .groupBy(*_GROUP, id_word("doctor_id"))
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("doctor_id").alias("doctor_count"),
-            total("amount").alias("total"),
+            F.bit_count(F.bit_or(id_bit("doctor_id"))).alias("doctor_count"),
+            F.sum("amount").alias("amount"),
         )
     )
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "doctor_count"))
+    return parts.groupBy(*_GROUP).agg(*counts, total("amount").alias("total"))

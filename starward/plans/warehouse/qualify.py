@@ -28,7 +28,7 @@ def _look_up_keys(rows: DataFrame, fact: Fact, members: Members, source: DataFra
     Only the id and key are joined. For a dimension too large to broadcast, the ids that dominate
     the `source` of the rows are spread over many tasks.
     """
-    for dimension in fact.dimensions:
+    for dimension in fact.join_order:
         times = SHIFTS.attribute_names if dimension is SHIFTS else []
         lookup = members[dimension].select(dimension.id, dimension.key, *times)
         rows = balanced_join(
@@ -47,9 +47,9 @@ def _key_faults(fact: Fact) -> dict[str, Column]:
 
 def qualify_visits(visits: DataFrame, members: Members, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every visit with its `day`, its four keys, and the first `reason` against it or null."""
-    dated = visits.selectExpr(VISITS.id, *value_columns("visits"), "to_date(visit_at) AS day")
+    rows = visits.select(VISITS.id, *value_columns("visits"))
     faults = {**_date_faults(calendar), "no_charge": F.isnull("charge"), **_key_faults(VISITS)}
-    keyed = _look_up_keys(dated, VISITS, members, visits)
+    keyed = _look_up_keys(rows, VISITS, members, visits).withColumn("day", F.to_date("visit_at"))
     return keyed.withColumn("reason", first_that_holds(faults))
 
 

@@ -51,6 +51,8 @@ class Warehouse:
         self.policy = policy
         specs = [DIM_DATES, *(table.spec for table in (*DIMENSIONS, *FACTS)), LOG]
         self.tables = {spec.name: StoredTable(spark, location, spec) for spec in specs}
+        # Each view as it was last defined, after the state of the tables that it shows.
+        self.views: dict[str, tuple[str, DataFrame]] = {}
 
     def read(self, table: str) -> DataFrame:
         """A table as it is published now."""

@@ -11,23 +11,23 @@ from starward.functions.dates import clock_text, second_of_day
 from starward.operators.joins import balanced_join
 from starward.plans.warehouse.calendar import DIM_DATES
 from starward.plans.warehouse.log import LOG
-from starward.plans.warehouse.model import DOCTOR_SHIFTS, DOCTORS, PATIENTS, VISITS, Fact
+from starward.plans.warehouse.model import DOCTOR_SHIFTS, VISITS, Fact
 
 if TYPE_CHECKING:
     from starward.plans.warehouse.sync import Warehouse
 
 
-def star(warehouse: Warehouse, fact: Fact) -> DataFrame:
+def star(warehouse: Warehouse, fact: Fact, days: DataFrame | None = None) -> DataFrame:
     """A fact table joined to its dimensions, whose columns go by `patient.city` and so on.
 
     The dimensions are read as they were when the facts were last synced. So a run that has stored
-    its dimensions but not yet its facts changes nothing here.
+    its dimensions but not yet its facts changes nothing here. `days` are columns of the calendar.
     """
     table = warehouse.tables[fact.name]
     facts, versions = table.read(), table.notes.get("synced_with", {})
-    rows = facts.alias("fact")
-    # Dimensions that may be too large to broadcast go first, while the rows are still narrow.
-    for dimension in sorted(fact.dimensions, key=lambda each: each not in (PATIENTS, DOCTORS)):
+    dated = facts if days is None else facts.join(F.broadcast(days), ["date_key", "month_id"])
+    rows = dated.alias("fact")
+    for dimension in fact.join_order:
         members = warehouse.tables[dimension.name].read(version=versions.get(dimension.name))
         lookup = members.alias(dimension.member)
         rows = balanced_join(rows, lookup, [dimension.key], spread_by=[fact.id], counted=facts)
@@ -37,7 +37,7 @@ def star(warehouse: Warehouse, fact: Fact) -> DataFrame:
 def _dated_star(warehouse: Warehouse, fact: Fact) -> DataFrame:
     # One row per day. Joining on the month too lets a filter on the date skip other months' files.
     days = warehouse.read(DIM_DATES.name).select("date_key", "month_id", "full_date")
-    return star(warehouse, fact).join(F.broadcast(days), ["date_key", "month_id"])
+    return star(warehouse, fact, days)
 
 
 def patient_visits(warehouse: Warehouse) -> DataFrame:
@@ -102,7 +102,7 @@ VIEWS = {
 
 def create_views(warehouse: Warehouse, *names: str) -> dict[str, DataFrame]:
     """Offer the named views, or all, to SQL in this session, where they follow every later sync."""
-    views = {name: VIEWS[name][0](warehouse) for name in names or VIEWS}
+    views = {name: _view(warehouse, name) for name in names or VIEWS}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
         warehouse.spark.conf.set(f"starward.views.{name}", _shown(warehouse, name))
@@ -117,5 +117,13 @@ def refresh_views(warehouse: Warehouse) -> None:
             create_views(warehouse, name)
 
 
+def _view(warehouse: Warehouse, name: str) -> DataFrame:
+    """Defining a report counts the keys of all its facts, so that is done once per state."""
+    state = _shown(warehouse, name)
+    if name not in warehouse.views or warehouse.views[name][0] != state:
+        warehouse.views[name] = state, VIEWS[name][0](warehouse)
+    return warehouse.views[name][1]
+
+
 def _shown(warehouse: Warehouse, view: str) -> str:
     return f"{warehouse.location}@{warehouse.tables[VIEWS[view][1]].version}"

@@ -10,6 +10,7 @@ dies halfway leaves no trace in either. No file is ever overwritten or removed.
 
 A table with a `row_id` can also change without being rewritten: a write appends the changed rows
 and lists the ids whose earlier rows are gone. Readers leave those out, until `compact` drops them.
+The ids are listed as bit masks, which readers can still broadcast when many rows have changed.
 """
 
 import json
@@ -22,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starward.functions.ids import id_bit, id_word
 from starward.operators.joins import broadcast_if_few
 from starward.session import run_together
 from starward.sources.filesystem import Folder
@@ -76,7 +78,7 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     rejects: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    # The folders of removed ids, and how many each has.
+    # The folders of removed ids, and how many masks each has.
     removals: dict[str, int] = field(default_factory=dict)
 
 
@@ -149,16 +151,24 @@ class StoredTable:
         reader = self.spark.read.schema(f"reject struct<{ddl(columns)}>")
         return reader.parquet(*self._absolute(folders), recursiveFileLookup=True).select("reject.*")
 
-    def stage(self, rows: DataFrame, removing: DataFrame | None = None, **metrics: Column) -> Draft:
+    def stage(
+        self,
+        rows: DataFrame,
+        removing: DataFrame | None = None,
+        *,
+        is_gathered: bool = False,
+        **metrics: Column,
+    ) -> Draft:
         """Write `rows` where no reader looks yet, measuring them in the same pass.
 
         A row whose struct column `reject` is set goes to the quarantine instead of the table.
         Earlier rows whose `row_id` is in `removing` go when the draft is published. Besides
-        `metrics`, the draft reports `row_count` and `reject_count`.
+        `metrics`, the draft reports `row_count` and `reject_count`. `is_gathered` says that the
+        rows make large files as they lie, which spares the shuffle that the spec asks for.
         """
         number = self.version + 1
         write = f"write=v{number:06d}-{uuid4().hex[:8]}"
-        jobs = [partial(self._write_rows, rows, write, metrics)]
+        jobs = [partial(self._write_rows, _arrange(rows, self.spec, is_gathered), write, metrics)]
         if removing is not None:
             jobs.append(partial(self._write_ids, removing, f"removed/{write}"))
         measured, *removed = run_together(self.spark, *jobs)
@@ -210,7 +220,7 @@ class StoredTable:
 
     def _write_rows(self, rows: DataFrame, write: str, metrics: Mapping[str, Column]) -> dict:
         spec, observation = self.spec, Observation()
-        observed = _arrange(rows, spec).observe(
+        observed = rows.observe(
             observation,
             F.expr("count_if(NOT rejected) AS row_count"),
             F.expr("count_if(rejected) AS reject_count"),
@@ -223,17 +233,29 @@ class StoredTable:
         return observation.get
 
     def _write_ids(self, rows: DataFrame, folder: str) -> int:
-        observation = Observation()
-        ids = rows.selectExpr(f"bigint({self.spec.row_id}) AS removed_id")
-        counted = ids.observe(observation, F.count("*").alias("ids"))
+        row_id, observation = self.spec.row_id, Observation()
+        masks = rows.groupBy(id_word(row_id).alias("word")).agg(
+            F.expr(f"bigint(min({row_id})) AS removed_id"),
+            F.bit_or(id_bit(row_id)).alias("removed_bits"),
+        )
+        counted = masks.drop("word").observe(observation, F.count("*").alias("masks"))
         counted.write.parquet(f"{self._folder.path}/{folder}")
-        return observation.get["ids"]
+        return observation.get["masks"]
 
     def _without_removed(self, rows: DataFrame, removals: Mapping[str, int]) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self._folder.path}/removed")
-        ids = reader.schema("removed_id bigint").parquet(*self._absolute(removals))
-        removed = ids.selectExpr("removed_id", f"{_WRITTEN_IN} AS removed_in")
-        is_gone = F.expr(f"{self.spec.row_id} = removed_id AND {_WRITTEN_IN} < removed_in")
+        reader = reader.schema("removed_id bigint, removed_bits bigint")
+        # Lists written without masks have a row for each id.
+        removed = reader.parquet(*self._absolute(removals)).select(
+            id_word("removed_id").alias("removed_word"),
+            F.coalesce("removed_bits", id_bit("removed_id")).alias("removed_bits"),
+            F.expr(f"{_WRITTEN_IN} AS removed_in"),
+        )
+        is_gone = (
+            (id_word(self.spec.row_id) == F.col("removed_word"))
+            & (id_bit(self.spec.row_id).bitwiseAND(F.col("removed_bits")) != 0)
+            & F.expr(f"{_WRITTEN_IN} < removed_in")
+        )
         removed = broadcast_if_few(removed, sum(removals.values()), row_bytes=32)
         return rows.join(removed, is_gone, "left_anti")
 
@@ -280,14 +302,14 @@ class StoredTable:
         return reader.schema(ddl(self.spec.columns)).parquet(*self._absolute(folders))
 
 
-def _arrange(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _arrange(rows: DataFrame, spec: TableSpec, is_gathered: bool) -> DataFrame:
     """Mark each row as `rejected` or not, and bring the rows of one folder together."""
     if "reject" not in rows.columns:
         no_reject = F.expr(f"CAST(NULL AS struct<{ddl(spec.reject_columns or {})}>)")
         rows = rows.withColumn("reject", no_reject)
     rows = rows.withColumn("rejected", F.isnotnull("reject"))
-    is_gathered = spec.partition_by and spec.gather
-    return rows.hint("rebalance", *spec.folder_levels) if is_gathered else rows
+    needs_shuffle = spec.partition_by and spec.gather and not is_gathered
+    return rows.hint("rebalance", *spec.folder_levels) if needs_shuffle else rows
 
 
 def _version_file(number: int) -> str:

@@ -140,3 +140,21 @@ def test_scratch_data_lies_below_the_configured_folder(spark):
     assert (measured, kept.count()) == ({"total": 10}, 5)
     assert any(Path(configured).glob("*/rdd-*"))
     assert scratch_folder(spark, "job").startswith(f"file:{configured}/")
+
+
+def test_neighbouring_removed_ids_share_a_row(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, replace(NUMBERS, row_id="id"))
+    table.append(table.stage(spark.range(-128, 128)))
+    draft = table.stage(spark.range(0), removing=table.read().where("id % 3 = 0"))
+    table.append(draft)
+    assert list(draft.removals.values()) == [4]
+    assert values(table.read(), "id") == [it for it in range(-128, 128) if it % 3]
+
+
+def test_removed_ids_may_be_listed_without_masks(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, replace(NUMBERS, row_id="id"))
+    table.append(table.stage(spark.range(4)))
+    folder = "removed/write=v000002-plain"
+    spark.range(1, 3).toDF("removed_id").write.parquet(f"{tmp_path}/numbers/{folder}")
+    table.append(replace(table.stage(spark.range(0)), removals={folder: 2}))
+    assert values(table.read(), "id") == [0, 3]

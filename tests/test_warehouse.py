@@ -1,6 +1,7 @@
 """Syncing the warehouse: keys, versions, facts, failures, restarts, views and exports."""
 
 import csv
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -238,6 +239,25 @@ def test_an_export_replaces_only_that_of_its_own_date(spark, loaded, tmp_path):
     assert plain_read(tmp_path / "clinic_reports_2025-12-02", "charge") == ["5.0000"]
 
 
+def test_a_large_report_is_compressed_and_reads_back_whole(spark, loaded, tmp_path):
+    sources, count = sound_sources(spark), 100_001
+    visits = spark.range(count).toDF("visit_id").crossJoin(sources["visits"].drop("visit_id"))
+    loaded.sync(DAY_2, {**sources, "visits": visits}, ["fact_visits"])
+    export = export_reports(loaded, tmp_path, DAY_2)["patient_visits"]
+    files = (tmp_path / "clinic_reports_2025-12-02" / "patient_visits").glob("part-*")
+    texts = [gzip.decompress(file.read_bytes()).decode() for file in files]
+    charges = [row["charge"] for text in texts for row in csv.DictReader(text.splitlines())]
+    assert charges == ["100.0000"] * count
+    assert values(export.read().groupBy("charge").count()) == [(100, count)]
+
+
+def test_a_new_visit_that_comes_twice_fails_although_one_row_is_rejected(spark, loaded):
+    visits = [record("visits", 1), record("visits", 2), record("visits", 2, charge=None)]
+    (result,) = loaded.sync(DAY_2, sound_sources(spark, visits=visits), ["fact_visits"])
+    assert result.status == -1 and "2 rows have a repeated visit_id" in result.message
+    assert values(loaded.read("fact_visits"), "visit_id") == [1]
+
+
 def test_the_views_follow_finished_runs_only_and_the_log_every_step(spark, loaded):
     def shown() -> tuple[list, int]:
         report = spark.table("report_patient_visits")
