@@ -17,9 +17,14 @@ _PART_SHARE = 0.25
 _LEAST_PART_ROWS = 50
 
 
+def are_few(row_count: int, *, row_bytes: int) -> bool:
+    """Whether so many rows may be broadcast."""
+    return row_count * row_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int, *, row_bytes: int) -> DataFrame:
     """Mark counted rows for broadcast if they are small; else leave the join to shuffle."""
-    return F.broadcast(rows) if row_count * row_bytes <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if are_few(row_count, row_bytes=row_bytes) else rows
 
 
 def balanced_join(

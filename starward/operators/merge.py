@@ -10,6 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starward.functions.ids import id_word
+from starward.operators.joins import are_few
+from starward.scratch import checkpoint_and_measure
 from starward.sources.frames import stack
 
 
@@ -38,6 +41,30 @@ def pair_rows(old: DataFrame, new: DataFrame, on: Sequence[str], how: str = "ful
     return joined.selectExpr(*on, packed(old, "old"), packed(new, "new"))
 
 
+def without_equal_runs(
+    old: DataFrame, new: DataFrame, row_id: str, columns: Sequence[str]
+) -> list[DataFrame]:
+    """Both tables without the runs of 64 ids in which their `columns` agree, by a 64-bit checksum.
+
+    Tasks shuffle a sum per run instead of its rows. If more runs differ than can be broadcast,
+    picking them out would cost as much as pairing all rows, and the tables are returned whole.
+    """
+    run = F.zeroifnull(id_word(row_id))
+    # The hash skips nulls, so their places are hashed too.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    signed = stack(
+        rows.select(run.alias("_run"), digest.alias("digest"), F.lit(sign).alias("sign"))
+        for rows, sign in ((old, -1), (new, 1))
+    )
+    # Summed in halves, which can't overflow.
+    is_changed = "sum(sign * shiftright(digest, 32)) <> 0 OR sum(sign * (digest & 4294967295)) <> 0"
+    runs = signed.groupBy("_run").agg(F.expr(is_changed).alias("is_changed")).where("is_changed")
+    changed, found = checkpoint_and_measure(runs.select("_run"), size=F.count("*"))
+    if not are_few(found["size"], row_bytes=32):
+        return [old, new]
+    return [rows.join(F.broadcast(changed), run == F.col("_run"), "semi") for rows in (old, new)]
+
+
 def differs(columns: Sequence[str], *, null_is_value: bool = True) -> Column:
     """For paired rows: whether any of the columns changed. Never null.
 

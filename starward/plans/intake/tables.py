@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starward.functions.dates import month_id
-from starward.operators.merge import differs, pair_rows
+from starward.operators.merge import differs, pair_rows, without_equal_runs
 from starward.scratch import checkpoint
 from starward.sources.frames import empty_frame, stack
 from starward.sources.schemas import DELIVERY, LINE, PATIENT_VALUES, VISIT_VALUES
@@ -41,6 +41,13 @@ def with_month(visits: DataFrame) -> DataFrame:
     return visits.withColumn("month_id", month_id("visit_at"))
 
 
+def visits_on_days_of(sought: DataFrame, visits: DataFrame) -> DataFrame:
+    """The distinct values of the `visits` that share their day with a `sought` one."""
+    day = F.unix_date(F.to_date("visit_at"))
+    days = sought.agg(F.collect_set(day)).first()[0]
+    return visits.where(day.isin(days)).select(*VISIT_VALUES).distinct()
+
+
 def adopt(table: StoredTable, extract: DataFrame) -> StoredTable:
     """Make the visits or patients table hold `extract`, beside its rows from files.
 
@@ -71,7 +78,8 @@ def adopt(table: StoredTable, extract: DataFrame) -> StoredTable:
         from_files, last_id = _file_patients(table, found["last_id"])
     wanted = stack([rows.select(*table.spec.columns), from_files])
     compared = [name for name in table.spec.columns if name != "reassigned_on"]
-    changes = checkpoint(pair_rows(table.read(), wanted, [row_id]).where(differs(compared)))
+    stored, wanted = without_equal_runs(table.read(), wanted, row_id, compared)
+    changes = checkpoint(pair_rows(stored, wanted, [row_id]).where(differs(compared)))
     incoming = F.col("new")
     if not is_visits:
         is_reassigned = F.isnotnull("old") & differs(list(DELIVERY))
@@ -90,8 +98,8 @@ def _file_visits(
 ) -> tuple[DataFrame, int]:
     """The file visits that the extract lacks, all above its `greatest` id, and the last id used."""
     last_id = table.notes.get("last_id", 0)
-    known = extract.select(*VISIT_VALUES).distinct()
-    kept = table.read().where(f"visit_id > {old_greatest}").join(known, list(VISIT_VALUES), "anti")
+    from_files = table.read().where(f"visit_id > {old_greatest}")
+    kept = from_files.join(visits_on_days_of(from_files, extract), list(VISIT_VALUES), "anti")
     # The ids that the extract has reached move, in order, behind all ids in use.
     overtaken, in_use = max(min(greatest, last_id) - old_greatest, 0), max(greatest, last_id)
     moved = F.expr(f"if(visit_id <= {greatest}, visit_id + {in_use - old_greatest}L, visit_id)")

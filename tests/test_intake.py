@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from starward.operators.integrity import IntegrityError
+from starward.operators.merge import pair_rows
 from starward.plans.intake import file_stage
 from starward.plans.intake.corrections import VisitRegister
 from starward.plans.intake.deliveries import header_verdicts, land_lines
@@ -258,3 +259,23 @@ def test_a_copy_that_differs_from_its_source_is_not_published(spark, tmp_path, m
     with pytest.raises(IntegrityError, match="differ"):
         land_extracts(table, source)
     assert not table.exists
+
+
+def test_a_newer_extract_is_paired_only_where_it_differs(spark, tmp_path, monkeypatch):
+    paired = []
+
+    def counted_pairs(old, new, on):
+        paired.extend([old.count(), new.count()])
+        return pair_rows(old, new, on)
+
+    stored = {it: record("visits", it) for it in range(1, 2000)}
+    stored[700] = record("visits", 700, clinic_id=None)
+    table = started(spark, tmp_path, VISITS_TABLE, *stored.values())
+    newer = stored | {700: record("visits", 700, patient_id=None), 2000: record("visits", 2000)}
+    del newer[70]
+    extract = frame(spark, "visits", [row | {"extract_date": DAY_2} for row in newer.values()])
+    monkeypatch.setattr("starward.plans.intake.tables.pair_rows", counted_pairs)
+    assert values(adopt(table, extract).read().drop("month_id")) == values(
+        extract.drop("extract_date")
+    )
+    assert 0 < max(paired) < 200
