@@ -10,7 +10,7 @@ from starward.operators.keys import fill_keys
 from starward.scratch import checkpoint_and_measure, scratch_folder
 from starward.sources.extracts import read_table
 from starward.sources.frames import stack
-from starward.sources.schemas import LINE, VISIT_VALUES
+from starward.sources.schemas import DELIVERY, LINE, VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec, as_rejects
 from starward.sources.visit_lines import VISIT_LAYOUTS, Layouts, parse_visit_lines
 
@@ -27,8 +27,12 @@ STAYS = TableSpec(
         "file_date": "date",
     },
     partition_by="file_date",
+    # A night brings few days, so gathering each would leave the writing to a task or two.
+    gather=False,
     reject_columns={**LINE, "reason": "string", "bad_value": "string"},
 )
+# The lines by the date of their arrival, so that a night doesn't scan those of all the others.
+_ARRIVALS = TableSpec("visit_lines", {**LINE, "received_on": "date"}, partition_by="received_on")
 
 
 class VisitRegister:
@@ -49,18 +53,21 @@ class VisitRegister:
             f"received_at > TIMESTAMP_NTZ '{notes['taken_until']}'"
             f" AND received_at < TIMESTAMP_NTZ '{run_date}' + INTERVAL 1 DAY"
         )
+        # A night's lines lie together in a file or two, and parsing them is most of the work.
+        spread = unseen.repartition(*DELIVERY, "line_no")
         parsed, found = checkpoint_and_measure(
-            parse_visit_lines(unseen, self.layouts, with_headers=True).withColumn(
+            parse_visit_lines(spread, self.layouts, with_headers=True).withColumn(
                 "file", F.struct("folder", "file_name")
             ),
             days=F.collect_set("file_date"),
             line_count=F.count("*"),
+            file_count=F.approx_count_distinct(F.xxhash64("file")),
             newest=F.max("received_at").cast("string"),
         )
         if not found["line_count"]:
             return
         in_force = parsed.groupBy("file").agg(F.max("received_at").alias("received_at"))
-        in_force = broadcast_if_few(in_force, found["line_count"], row_bytes=512)
+        in_force = broadcast_if_few(in_force, found["file_count"], row_bytes=512)
         stored = self.table.read(found["days"])
         stays = _revised(stored.where("withdrawn_on IS NULL"), parsed, in_force, run_date)
         keyed = fill_keys(stays, "visit_id", list(VISIT_VALUES), notes["last_id"])
@@ -100,7 +107,11 @@ def _revised(held: DataFrame, parsed: DataFrame, in_force: DataFrame, run_date:
 def visit_corrections_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the visit files night by night; list when each visit was loaded and withdrawn."""
     lines = read_table(spark, data_dir, "visit_lines")
+    arrivals = StoredTable(spark, scratch_folder(spark, "arrivals"), _ARRIVALS)
+    dated = lines.withColumn("received_on", F.to_date("received_at"))
+    draft = arrivals.stage(dated, nights=F.collect_set("received_on"))
+    arrivals.replace(draft)
     register = VisitRegister(spark, scratch_folder(spark, "operational"))
-    for run_date in sorted(lines.agg(F.collect_set(F.to_date("received_at"))).first()[0]):
-        register.run(run_date, lines)
+    for run_date in sorted(draft.metrics["nights"]):
+        register.run(run_date, arrivals.read([run_date]))
     return register.stays()

@@ -10,7 +10,7 @@ import pytest
 from starward.operators.integrity import IntegrityError
 from starward.operators.merge import pair_rows
 from starward.plans.intake import file_stage
-from starward.plans.intake.corrections import VisitRegister
+from starward.plans.intake.corrections import VisitRegister, visit_corrections_nightly
 from starward.plans.intake.deliveries import header_verdicts, land_lines
 from starward.plans.intake.landing import land_extracts
 from starward.plans.intake.patient_files import load_patients, split_by_email
@@ -21,6 +21,7 @@ from starward.sources.csv_export import CsvExport
 from starward.sources.drops import DropFolder
 from starward.sources.extracts import Extracts, landed_table, read_table
 from starward.sources.stored import StoredTable
+from starward.sources.visit_lines import parse_visit_lines
 from tests.support import (
     ARRIVAL,
     DAY_1,
@@ -33,6 +34,7 @@ from tests.support import (
     sound_sources,
     values,
     write_file,
+    write_tables,
 )
 
 # The day of the stored visit, and that visit as a line of harbor's.
@@ -279,3 +281,23 @@ def test_a_newer_extract_is_paired_only_where_it_differs(spark, tmp_path, monkey
         extract.drop("extract_date")
     )
     assert 0 < max(paired) < 200
+
+
+def test_each_night_parses_its_own_files_in_many_tasks(
+    spark, tmp_path, many_partitions, monkeypatch
+):
+    files, tasks = [], []
+
+    def watched_parse(rows, *layouts, **options):
+        files.append(set(rows.inputFiles()))
+        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+        return parse_visit_lines(rows, *layouts, **options)
+
+    texts = [f"9:00,{patient},1,1,100" for patient in range(100)]
+    first = delivery("harbor", STORED_DAY, *texts)
+    corrected = delivery("harbor", STORED_DAY, *texts[1:], received_at=LATER)
+    data_dir = write_tables(tmp_path, {"visit_lines": first + corrected})
+    monkeypatch.setattr("starward.plans.intake.corrections.parse_visit_lines", watched_parse)
+    stays = visit_corrections_nightly(spark, data_dir)
+    assert values(stays.groupBy("withdrawn_on").count()) == [(LATER.date(), 1), (None, 99)]
+    assert min(tasks) > 1 and not files[0] & files[1]
