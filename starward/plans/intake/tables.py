@@ -64,7 +64,8 @@ def adopt(table: StoredTable, extract: DataFrame) -> StoredTable:
     no_origin = empty_frame(table.spark, PATIENT_ORIGIN)
     rows = with_month(extract) if is_visits else stack([extract, no_origin])
     if not table.exists:
-        draft = table.stage(rows, extract=summary)
+        # A whole extract gives each task enough rows to write its own file per month.
+        draft = table.stage(rows, is_gathered=True, extract=summary)
         found = draft.metrics["extract"].asDict()
         table.replace(draft, last_id=found["last_id"], extract=found)
         return table

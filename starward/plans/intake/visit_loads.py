@@ -10,7 +10,7 @@ from starward.functions.dates import file_date, month_id
 from starward.functions.money import total
 from starward.operators.joins import balanced_join
 from starward.operators.ordered import number_rows
-from starward.plans.intake.tables import VISITS_TABLE, adopt, with_month
+from starward.plans.intake.tables import VISITS_TABLE, adopt, visits_on_days_of, with_month
 from starward.scratch import checkpoint_and_measure, scratch_folder
 from starward.sources.extracts import latest_extract, read_table
 from starward.sources.frames import stack
@@ -71,7 +71,7 @@ def _stage(
 
 def append_visits(table: StoredTable, parsed: ParsedVisits) -> DataFrame:
     """`load_visits` for lines that are parsed already."""
-    stored = table.read(parsed.months).select(*VISIT_VALUES).distinct()
+    stored = visits_on_days_of(parsed.visits, table.read(parsed.months))
     new = parsed.visits.distinct().join(stored, list(VISIT_VALUES), "left_anti")
     draft, last_id = _stage(table, new, parsed.malformed)
     table.append(draft, last_id=last_id)

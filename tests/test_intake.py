@@ -301,3 +301,16 @@ def test_each_night_parses_its_own_files_in_many_tasks(
     stays = visit_corrections_nightly(spark, data_dir)
     assert values(stays.groupBy("withdrawn_on").count()) == [(LATER.date(), 1), (None, 99)]
     assert min(tasks) > 1 and not files[0] & files[1]
+
+
+def test_the_first_extract_is_stored_without_a_shuffle(spark, tmp_path):
+    context, group = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        table = started(spark, tmp_path, VISITS_TABLE, record("visits", 1), record("visits", 2))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values(table.read(), "visit_id", "month_id") == [(1, 202511), (2, 202511)]
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    assert [len(job.stageIds) for job in jobs] == [1]
