@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starward.operators.joins import broadcast_if_few
-from starward.scratch import checkpoint_and_measure
+from starward.operators.joins import are_few
 from starward.sources.schemas import TABLES, ddl
 from starward.sources.stored import StoredTable
 
@@ -17,6 +16,7 @@ SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 1000}
 
 _IDS_PER_BLOCK = 1 << 22
 _BLOCKS = 1024
+_STRIPES = 64
 
 
 def start_stream(
@@ -70,6 +70,11 @@ def id_block(id_column: str) -> Column:
     return F.expr(f"CAST(pmod({id_column} DIV {_IDS_PER_BLOCK}, {_BLOCKS}) AS int)")
 
 
+def id_stripe(id_column: str) -> Column:
+    """A run of neighbouring ids within their block: a share for one task, and then for one file."""
+    return F.expr(f"CAST(pmod({id_column} DIV {_IDS_PER_BLOCK // _STRIPES}, {_STRIPES}) AS int)")
+
+
 def upsert(
     table: StoredTable,
     batch_id: int,
@@ -78,16 +83,19 @@ def upsert(
 ) -> None:
     """Replace the rows of the ids in `incoming` by `merge(their stored rows, incoming)`.
 
-    Only the blocks of those ids are read, and only their rows are merged and written.
+    Only the blocks of those ids are read. If the ids are few enough to broadcast, only their rows
+    are merged and written. Otherwise picking those out would shuffle the blocks, now and at every
+    later read, so the blocks are merged and replaced whole: `merge` must give back the rows of an
+    id that has nothing incoming. `incoming` is read more than once.
     """
     if has_taken(table, batch_id):
         return
     row_id = table.spec.row_id
-    incoming, found = checkpoint_and_measure(
-        incoming.withColumn("block", id_block(row_id)),
-        blocks=F.collect_set("block"),
-        size=F.count("*"),
-    )
-    ids = broadcast_if_few(incoming.select(row_id), found["size"], row_bytes=32)
-    stored = table.read(found["blocks"]).join(ids, row_id, "left_semi")
-    table.append(table.stage(merge(stored, incoming), removing=stored), batch_id=batch_id)
+    incoming = incoming.withColumn("block", id_block(row_id))
+    blocks, size = incoming.agg(F.collect_set("block"), F.count("*")).first()
+    stored = table.read(blocks)
+    if are_few(size, row_bytes=32):
+        stored = stored.join(F.broadcast(incoming.select(row_id)), row_id, "left_semi")
+        table.append(table.stage(merge(stored, incoming), removing=stored), batch_id=batch_id)
+    else:
+        table.replace(table.stage(merge(stored, incoming)), partitions=blocks, batch_id=batch_id)

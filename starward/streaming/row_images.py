@@ -7,7 +7,7 @@ from starward.plans.warehouse.model import PATIENTS
 from starward.sources.frames import stack
 from starward.sources.schemas import VISIT_VALUES
 from starward.sources.stored import StoredTable, TableSpec
-from starward.streaming.job import StreamJob, upsert
+from starward.streaming.job import StreamJob, id_stripe, upsert
 
 PATIENT_HISTORY = TableSpec(
     "patient_history",
@@ -34,6 +34,7 @@ VISIT_MIRROR = TableSpec(
         "block": "int",
     },
     partition_by="block",
+    gather=False,
     row_id="visit_id",
 )
 
@@ -100,11 +101,15 @@ class VisitMirror(StreamJob):
 
 
 def _keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """A visit has one stored row and one image per extract at most, which bounds the window."""
+    """A visit has one stored row and one image per extract at most, which bounds the window.
+
+    The window's shuffle keeps each stripe of ids together, so the rows are written without another.
+    """
     images = incoming.selectExpr("*", "extract_date AS first_seen", "extract_date AS last_seen")
-    newest_first = Window.partitionBy("visit_id").orderBy(F.desc("last_seen"))
+    newest_first = Window.partitionBy("block", "stripe", "visit_id").orderBy(F.desc("last_seen"))
     all_images = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = stack([stored, images.drop("extract_date")]).withColumns(
+    rows = stack([stored, images.drop("extract_date")]).withColumn("stripe", id_stripe("visit_id"))
+    ranked = rows.repartition("block", "stripe").withColumns(
         {
             "age": F.row_number().over(newest_first),
             "first_seen": F.min("first_seen").over(all_images),

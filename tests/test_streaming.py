@@ -165,3 +165,40 @@ def test_dropped_files_are_picked_up_once_however_old_they_are(spark, tmp_path,
     write_file(second, "header", text)
     os.utime(second, (0, 10**9))
     assert row_count_after_run() == 2
+
+
+def test_a_large_batch_replaces_its_blocks_and_leaves_readers_nothing_to_join(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("starward.operators.joins.BROADCAST_BYTES", 0)
+    far = 10**8
+    first = [record("visits", 1, extract_date=DAY_3, charge=None), record("visits", 2)]
+    second = [record("visits", 1, extract_date=DAY_2), record("visits", 3, extract_date=DAY_3)]
+    job = VisitMirror(spark, tmp_path)
+    batches = ([*first, record("visits", far)], second)
+    apply_twice(job, *(frame(spark, "visits", rows) for rows in batches))
+    assert values(job.result(), "visit_id", "charge", "first_seen", "last_seen", "is_deleted") == [
+        (1, None, DAY_2, DAY_3, False),
+        (2, 100, DAY_1, DAY_1, True),
+        (3, 100, DAY_3, DAY_3, False),
+        (far, 100, DAY_1, DAY_1, True),
+    ]
+    files = spark.read.parquet(*job.mirror.paths(), recursiveFileLookup=True)
+    assert values(files, "visit_id") == [1, 2, 3, far]
+
+
+def test_a_large_batch_keeps_the_versions_of_patients_that_it_lacks(spark, tmp_path, monkeypatch):
+    def seen(patient_id: int, day, city: str):
+        row = record("patients", patient_id, extract_date=day, city=city)
+        return frame(spark, "patients", [row])
+
+    job = PatientHistory(spark, tmp_path)
+    job.apply(seen(1, DAY_1, "A"), 0)
+    job.apply(seen(1, DAY_2, "B"), 1)
+    monkeypatch.setattr("starward.operators.joins.BROADCAST_BYTES", 0)
+    job.apply(seen(2, DAY_3, "C"), 2)
+    assert values(job.result(), "patient_id", "start_date", "end_date", "city") == [
+        (1, DAY_1, DAY_2, "A"),
+        (1, DAY_2, None, "B"),
+        (2, DAY_3, None, "C"),
+    ]
